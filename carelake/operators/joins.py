@@ -1,0 +1,19 @@
+"""Joins against dimension tables with a checked size.
+
+A dimension is broadcast only after its row count has been measured under a
+limit; above the limit the join stays a shuffle join, which Spark's adaptive
+execution may still turn into a broadcast once it sees the real sizes.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest dimension (rows) that is broadcast to every task.
+BROADCAST_MAX_ROWS = 1_000_000
+
+
+def sized_broadcast(df: DataFrame, rows: int, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """Mark ``df`` for broadcast when its measured row count is within the limit."""
+    return F.broadcast(df) if rows <= max_rows else df
