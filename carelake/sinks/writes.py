@@ -42,7 +42,7 @@ def audit_frame(
     audit_id: Column,
     actor: Column,
     table_name: str,
-    action_type: str,
+    action_type: str | Column,
     old_value: Column | None,
     new_value: Column | None,
     at: Column,
@@ -52,7 +52,7 @@ def audit_frame(
         audit_id.cast("bigint").alias("audit_id"),
         actor.cast("bigint").alias("performed_by_user_id"),
         F.lit(table_name).alias("table_name"),
-        F.lit(action_type).alias("action_type"),
+        (F.lit(action_type) if isinstance(action_type, str) else action_type).alias("action_type"),
         at.cast("timestamp_ntz").alias("action_date"),
         (old_value if old_value is not None else F.lit(None)).cast("string").alias("old_value"),
         (new_value if new_value is not None else F.lit(None)).cast("string").alias("new_value"),
