@@ -21,6 +21,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
+from carelake.session import ship_library
+
 Step = Callable[[Any, dict], tuple[Any, dict]]
 Init = Callable[[dict], Any]
 
@@ -55,6 +57,7 @@ def fold_in_order(
                 out.append(emitted)
             yield pd.DataFrame(out, columns=names)
 
+    ship_library(df.sparkSession)
     shuffled = df.repartition(partitions, key) if partitions else df.repartition(key)
     ordered = shuffled.sortWithinPartitions(key, *order)
     return ordered.mapInPandas(run, out_schema)

@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from carelake.session import ensure_checkpoint_dir
+from carelake.session import ensure_checkpoint_dir, ship_library
 
 
 def top_with_ties(df: DataFrame, value: str, n: int, rank_col: str = "rank") -> DataFrame:
@@ -74,6 +74,7 @@ def _global_number(
 ) -> DataFrame:
     spark = df.sparkSession
     ensure_checkpoint_dir(spark)
+    ship_library(spark)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     order: list[Column] = [F.col(value).desc_nulls_last()] + [F.col(c).asc() for c in tie_cols]
     ranged = (
