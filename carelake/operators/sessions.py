@@ -19,6 +19,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from carelake.session import ensure_checkpoint_dir
+
 
 def gap_sessions(
     events: DataFrame,
@@ -26,13 +28,23 @@ def gap_sessions(
     ts: str,
     gap_seconds: int,
     bucket: str = "hour",
+    unique_by: str | None = None,
 ) -> DataFrame:
-    """One row per session: key, session_start, session_end, actions."""
-    e = events.select(F.col(key).alias("_k"), F.col(ts).alias("_t")).withColumn(
-        "_b", F.date_trunc(bucket, F.col("_t"))
-    )
+    """One row per session: key, session_start, session_end, actions.
+
+    ``unique_by`` names an id whose resent copies (identical rows) count
+    once; they are dropped inside the (key, bucket) shuffle, which copies
+    always share, so no separate shuffle is needed for them.
+    """
+    ensure_checkpoint_dir(events.sparkSession)
+    cols = [F.col(key).alias("_k"), F.col(ts).alias("_t")] + ([F.col(unique_by).alias("_id")] if unique_by else [])
+    e = events.select(*cols).withColumn("_b", F.date_trunc(bucket, F.col("_t"))).repartition("_k", "_b")
+    if unique_by:
+        e = e.dropDuplicates(["_k", "_b", "_id"]).drop("_id")
     in_bucket = Window.partitionBy("_k", "_b").orderBy("_t")
-    e = e.withColumn("_prev", F.lag("_t").over(in_bucket))
+    # The slim bucketed rows feed three branches; the checkpoint keeps their
+    # (key, bucket) partitioning, so no branch shuffles them again.
+    e = e.withColumn("_prev", F.lag("_t").over(in_bucket)).checkpoint(eager=True)
 
     summary = e.groupBy("_k", "_b").agg(F.max("_t").alias("_last"))
     per_key = Window.partitionBy("_k").orderBy("_b")

@@ -28,7 +28,7 @@ from carelake.functions.semantics import (
 from carelake.functions.sqltext import div_sql, pct_sql
 from carelake.operators.grouping import modal, share_of_total
 from carelake.operators.ranking import dense_rank_desc, top_with_ties
-from carelake.plans.common import bill_departments, payments, payments_by_bill, visit_departments
+from carelake.plans.common import payments, payments_by_bill, visit_departments, with_department
 from carelake.sources.tables import Tables
 
 D14 = "decimal(14,2)"
@@ -138,10 +138,11 @@ LEFT JOIN pb ON pb.bill_id = b.bill_id
 # ---------------------------------------------------------------- payment detail
 def payment_detail(t: Tables, start=None, end=None, method: str | None = None) -> DataFrame:
     """Every payment with its bill, patient name and department."""
-    p = payments(t)
-    p = where_opt(p, within_days(F.col("payment_date"), start, end))
+    pred = within_days(F.col("payment_date"), start, end)
     if method is not None:
-        p = p.where(F.col("payment_method") == method)
+        by_method = F.col("payment_method") == method
+        pred = by_method if pred is None else pred & by_method
+    p = payments(t, pred)
     bills = t.bills.select("bill_id", "patient_id", "appointment_id")
     pats = t.patients.select("patient_id", full_name(F.col("first_name"), F.col("last_name")).alias("patient_name"))
     depts = visit_departments(t).select("appointment_id", "department_name")
@@ -183,12 +184,11 @@ def _collected(paid, line, total):
 
 def revenue_lines(t: Tables) -> DataFrame:
     """Each bill line with service, department, period and collected share."""
-    bills = t.bills.select("bill_id", "total_amount", "paid_amount", "created_date")
+    bills = with_department(t, t.bills.select("bill_id", "appointment_id", "total_amount", "paid_amount", "created_date"))
     services = t.dim("price_list", "item_code", "name").withColumnRenamed("item_code", "service_id")
     return (
         t.bill_items.select("bill_item_id", "bill_id", "service_id", "line_total")
         .join(bills, "bill_id", "left")
-        .join(bill_departments(t), "bill_id", "left")
         .join(services, "service_id", "left")
         .select(
             "bill_item_id",
@@ -224,11 +224,10 @@ LEFT JOIN price_list pl ON pl.item_code = i.service_id
 def revenue_summary(t: Tables) -> DataFrame:
     """Revenue per department plus a grand-total row: lines, billed,
     collected, outstanding, collection rate and share of billed."""
-    bills = t.bills.select("bill_id", "total_amount", "paid_amount")
+    bills = with_department(t, t.bills.select("bill_id", "appointment_id", "total_amount", "paid_amount"))
     lines = (
         t.bill_items.select("bill_id", "line_total")
         .join(bills, "bill_id", "left")
-        .join(bill_departments(t), "bill_id", "left")
         .withColumn("collected", _collected(F.col("paid_amount"), F.col("line_total"), F.col("total_amount")))
     )
     g = lines.rollup("department_name").agg(
@@ -276,14 +275,14 @@ def monthly_revenue(t: Tables, year: int = 2025, department: str | None = None)
     distinct patients, billed, collected, outstanding, insurance and
     out-of-pocket payments."""
     start, stop = dt.datetime(year, 1, 1), dt.datetime(year + 1, 1, 1)
-    bills = t.bills.where((F.col("created_date") >= ts_lit(start)) & (F.col("created_date") < ts_lit(stop)))
-    bills = bills.join(bill_departments(t), "bill_id", "left")
+    in_year = (F.col("created_date") >= ts_lit(start)) & (F.col("created_date") < ts_lit(stop))
+    bills = with_department(t, t.bills.where(in_year))
     if department is not None:
         bills = bills.where(F.col("department_name") == department)
     ins = F.col("payment_method") == "Insurance"
     pay = (
         payments(t)
-        .join(bills.select("bill_id"), "bill_id", "left_semi")
+        .join(t.bills.where(in_year).select("bill_id"), "bill_id", "left_semi")
         .groupBy("bill_id")
         .agg(
             F.sum(F.when(ins, F.col("amount"))).alias("ins"),
@@ -407,9 +406,10 @@ FROM m
 
 # ---------------------------------------------------------------- lifetime value
 def _patient_bill_facts(t: Tables) -> DataFrame:
-    """Bills with their payment totals and visit time (one row per bill)."""
+    """Bills with their payment totals, visit time and department (one row per bill)."""
     pay = payments_by_bill(t).select("bill_id", "payments_total")
-    visits = t.appointments.select("appointment_id", "appointment_date")
+    docs = t.dim("doctors", "doctor_id", "department_name")
+    visits = t.appointments.select("appointment_id", "appointment_date", "doctor_id").join(docs, "doctor_id", "left")
     return (
         t.bills.select("bill_id", "patient_id", "appointment_id", "total_amount")
         .join(pay, "bill_id", "left")
@@ -427,12 +427,7 @@ def patient_ltv(t: Tables) -> DataFrame:
         F.min("appointment_date").alias("first_visit"),
         F.max("appointment_date").alias("last_visit"),
     )
-    fav = modal(
-        t.bills.select("bill_id", "patient_id").join(bill_departments(t), "bill_id", "left"),
-        ["patient_id"],
-        "department_name",
-        "top_department",
-    )
+    fav = modal(facts, ["patient_id"], "department_name", "top_department")
     per = per.join(fav, "patient_id", "left")
     ranked = dense_rank_desc(per, "total_paid", "ltv_rank", ["patient_id"])
     return ranked.select(
@@ -464,7 +459,7 @@ FROM per LEFT JOIN fav ON fav.patient_id = per.patient_id
 # ---------------------------------------------------------------- top patients
 def top_patients(t: Tables, top_n: int = 10, start=None, end=None) -> DataFrame:
     """The top-N patients by amount paid in a period; ties at the cut are kept."""
-    p = where_opt(payments(t), within_days(F.col("payment_date"), start, end))
+    p = payments(t, within_days(F.col("payment_date"), start, end))
     p = p.join(t.bills.select("bill_id", "patient_id"), "bill_id", "inner")
     per = p.groupBy("patient_id").agg(
         F.sum("amount").cast(D14).alias("total_paid"),

@@ -24,9 +24,14 @@ def bill_departments(t: Tables) -> DataFrame:
     )
 
 
-def payments(t: Tables) -> DataFrame:
-    """Payments with resent copies removed."""
-    return t.unique("payments")
+def payments(t: Tables, where=None) -> DataFrame:
+    """Payments with resent copies removed (``where`` filters first)."""
+    return t.unique("payments", where)
+
+
+def with_department(t: Tables, rows: DataFrame) -> DataFrame:
+    """``rows`` (holding appointment_id) plus the department of the visit's doctor."""
+    return rows.join(visit_departments(t).select("appointment_id", "department_name"), "appointment_id", "left")
 
 
 def payments_by_bill(t: Tables) -> DataFrame:

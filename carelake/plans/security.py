@@ -334,7 +334,9 @@ FROM a GROUP BY 1, 2, 3
 def audit_user_sessions(t: Tables, gap_minutes: int = 30) -> DataFrame:
     """Work sessions per user: runs of actions with gaps of at most
     ``gap_minutes`` (a gap of exactly that length continues the session)."""
-    s = gap_sessions(audit_rows(t), "performed_by_user_id", "action_date", gap_minutes * 60)
+    s = gap_sessions(
+        t.read("audit_logs"), "performed_by_user_id", "action_date", gap_minutes * 60, unique_by="audit_id"
+    )
     return s.select(
         F.col("performed_by_user_id").alias("user_id"), "session_start", "session_end", "actions"
     )

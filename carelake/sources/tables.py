@@ -81,9 +81,15 @@ class Tables:
             return self.read(name)
         raise AttributeError(name)
 
-    def unique(self, name: str) -> DataFrame:
-        """The table with resent copies removed (one row per key)."""
+    def unique(self, name: str, where=None) -> DataFrame:
+        """The table with resent copies removed (one row per key).
+
+        ``where`` filters rows first: copies are identical, so filtering before
+        de-duplication gives the same rows and lets the filter reach the scan.
+        """
         df = self.read(name)
+        if where is not None:
+            df = df.where(where)
         if name in REPLAYED or name not in SCHEMAS:
             return df.dropDuplicates([KEYS.get(name, df.columns[0])])
         return df
