@@ -18,12 +18,18 @@ _EXACT = "decimal(24,4)"
 
 
 def ts_lit(value: dt.datetime | dt.date | str) -> Column:
-    """A timestamp-without-zone literal."""
+    """A timestamp-without-zone literal, built from its wall-clock text so that
+    neither the machine's nor the session's time zone can shift it."""
     if isinstance(value, str):
         value = dt.datetime.fromisoformat(value)
     elif not isinstance(value, dt.datetime):
         value = dt.datetime(value.year, value.month, value.day)
-    return F.lit(value).cast("timestamp_ntz")
+    return F.lit(value.replace(tzinfo=None).isoformat(" ")).cast("timestamp_ntz")
+
+
+def now_lit() -> Column:
+    """The current wall-clock second as a timestamp-without-zone literal."""
+    return ts_lit(dt.datetime.now().replace(microsecond=0))
 
 
 def date_lit(value: dt.datetime | dt.date | str) -> Column:

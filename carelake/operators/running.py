@@ -25,8 +25,9 @@ def prior_counts(
 ) -> DataFrame:
     """``events`` plus ``prior_n``, ``prior_<flag>`` sums and ``prior_last`` (time
     of the latest earlier event) per row; ``flags`` are 0/1 integer columns."""
+    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
     e = events.withColumn("_b", F.date_trunc(bucket, F.col(ts))).withColumn(
-        "_us", F.unix_micros(F.col(ts).cast("timestamp"))
+        "_us", F.timestamp_diff("MICROSECOND", epoch, F.col(ts))
     )
     earlier = Window.partitionBy(key, "_b").orderBy("_us").rangeBetween(Window.unboundedPreceding, -1)
     e = e.withColumn("_in_n", F.count(F.lit(1)).over(earlier)).withColumn("_in_last", F.max(ts).over(earlier))

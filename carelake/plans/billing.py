@@ -221,25 +221,57 @@ LEFT JOIN price_list pl ON pl.item_code = i.service_id
 
 
 # ---------------------------------------------------------------- revenue summary
-def revenue_summary(t: Tables) -> DataFrame:
-    """Revenue per department plus a grand-total row: lines, billed,
-    collected, outstanding, collection rate and share of billed."""
-    bills = with_department(t, t.bills.select("bill_id", "appointment_id", "total_amount", "paid_amount"))
+# The dimensions a revenue summary can be grouped by, and their column names.
+REVENUE_DIMENSIONS = {"Department": "department_name", "Service": "service_name", "Month": "period"}
+
+
+def revenue_summary(
+    t: Tables,
+    group_by: str = "Department",
+    year: int | None = None,
+    month: int | None = None,
+    department: str | None = None,
+    min_collected=None,
+) -> DataFrame:
+    """Revenue per department, service or month plus a grand-total row:
+    lines, billed, collected, outstanding, collection rate and share of billed.
+
+    ``year``, ``month`` (of the bill's creation) and ``department`` narrow the
+    scope; shares are taken over that scope. ``min_collected`` then drops
+    detail rows that collected less; the grand total stays.
+    """
+    dim = REVENUE_DIMENSIONS[group_by]
+    bills = t.bills.select("bill_id", "appointment_id", "total_amount", "paid_amount", "created_date")
+    if year is not None:
+        bills = bills.where(
+            (F.col("created_date") >= ts_lit(dt.datetime(year, 1, 1))) & (F.col("created_date") < ts_lit(dt.datetime(year + 1, 1, 1)))
+        )
+    if month is not None:
+        bills = bills.where(F.month("created_date") == month)
+    bills = with_department(t, bills)
+    if department is not None:
+        bills = bills.where(F.col("department_name") == department)
+    narrowed = year is not None or month is not None or department is not None
     lines = (
-        t.bill_items.select("bill_id", "line_total")
-        .join(bills, "bill_id", "left")
+        t.bill_items.select("bill_id", "service_id", "line_total")
+        .join(bills, "bill_id", "inner" if narrowed else "left")
         .withColumn("collected", _collected(F.col("paid_amount"), F.col("line_total"), F.col("total_amount")))
     )
-    g = lines.rollup("department_name").agg(
-        F.grouping("department_name").cast("int").alias("is_total"),
+    if group_by == "Service":
+        names = t.dim("price_list", "item_code", "name").withColumnRenamed("item_code", "service_id")
+        lines = lines.join(names, "service_id", "left").withColumnRenamed("name", dim)
+    elif group_by == "Month":
+        lines = lines.withColumn(dim, F.date_format("created_date", "yyyy-MM"))
+    g = lines.rollup(dim).agg(
+        F.grouping(dim).cast("int").alias("is_total"),
         F.count(F.lit(1)).alias("line_count"),
         F.sum("line_total").cast(D14).alias("billed"),
         F.sum("collected").cast(D14).alias("collected"),
     )
-    # A handful of rows (departments + total): the grand total is read from them.
+    # One row per dimension value plus the total: the grand total is read from them.
     grand = F.max(F.when(F.col("is_total") == 1, F.col("billed"))).over(Window.partitionBy())
-    return g.select(
-        "department_name",
+    out = g.select(
+        dim,
         "is_total",
         "line_count",
         "billed",
@@ -248,6 +280,31 @@ def revenue_summary(t: Tables) -> DataFrame:
         pct(F.col("collected"), F.col("billed")).alias("collection_rate_pct"),
         pct(F.col("billed"), grand).alias("share_pct"),
     )
+    if min_collected is not None:
+        out = out.where((F.col("is_total") == 1) | (F.col("collected") >= F.lit(min_collected)))
+    return out
+
+
+def _revenue_sql(dim_expr: str, dim: str, joins: str = "") -> str:
+    return f"""
+WITH l AS (
+  SELECT {dim_expr} AS {dim}, i.line_total, {_COLLECTED_SQL} AS collected
+  FROM bill_items i
+  LEFT JOIN bills b ON b.bill_id = i.bill_id{joins}),
+g AS (
+  SELECT {dim}, CAST(grouping({dim}) AS INTEGER) AS is_total, count(*) AS line_count,
+         CAST(sum(line_total) AS DECIMAL(14,2)) AS billed, CAST(sum(collected) AS DECIMAL(14,2)) AS collected
+  FROM l GROUP BY ROLLUP ({dim}))
+SELECT {dim}, is_total, line_count, billed, collected,
+       CAST(billed - collected AS DECIMAL(14,2)) AS outstanding,
+       {pct_sql('collected', 'billed', 2)} AS collection_rate_pct,
+       {pct_sql('billed', 'max(CASE WHEN is_total = 1 THEN billed END) OVER ()', 2)} AS share_pct
+FROM g
+"""
+
+
+REVENUE_BY_SERVICE_SQL = _revenue_sql("pl.name", "service_name", "\n  LEFT JOIN price_list pl ON pl.item_code = i.service_id")
+REVENUE_BY_MONTH_SQL = _revenue_sql("strftime(b.created_date, '%Y-%m')", "period")
 
 
 REVENUE_SUMMARY_SQL = f"""
@@ -595,6 +652,14 @@ def revenue_summary_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return revenue_summary(Tables(spark, data_dir))
 
 
+def revenue_by_service_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return revenue_summary(Tables(spark, data_dir), group_by="Service")
+
+
+def revenue_by_month_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return revenue_summary(Tables(spark, data_dir), group_by="Month")
+
+
 def monthly_revenue_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return monthly_revenue(Tables(spark, data_dir))
 

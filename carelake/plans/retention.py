@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from carelake.functions.semantics import DEFAULT_AS_OF, OPEN_LAB_STATUSES, TERMINAL_STATUSES, ts_lit
+from carelake.functions.semantics import DEFAULT_AS_OF, OPEN_LAB_STATUSES, TERMINAL_STATUSES, now_lit, ts_lit
 from carelake.session import new_run_dir
 from carelake.sources.schemas import AGE_COLUMNS, KEYS, SCHEMAS
 from carelake.sources.tables import Tables
@@ -233,7 +233,7 @@ def archive_log(
     except Exception:
         archived = None
     moving = old_log_rows(log, key, date_col, as_of, archived)
-    stamp = F.lit(dt.datetime.now().replace(microsecond=0)).cast("timestamp_ntz")
+    stamp = now_lit()
     moving.withColumn("archived_date", stamp).withColumn("archive_batch_id", F.lit(run_id)).write.mode(
         "append"
     ).partitionBy("archive_batch_id").parquet(archive_path)
@@ -336,7 +336,7 @@ def run_policy(
             total = source.unique(name).select(key).distinct().count()
             counts.append((name, moved, total - moved))
     else:
-        stamp = F.lit(run_date).cast("timestamp_ntz")
+        stamp = ts_lit(run_date)
         for name in WRITE_ORDER:
             began = time.monotonic()
             (
@@ -441,6 +441,12 @@ def retention_run_policy_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_policy(Tables(spark, data_dir), store)
 
 
+def retention_dry_run_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counts a retention run would move and leave, writing nothing."""
+    store = RetentionStore(new_run_dir(spark, "retention_dry_run"))
+    return run_policy(Tables(spark, data_dir), store, dry_run=True)
+
+
 def retention_stats_job(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
     store = RetentionStore(new_run_dir(spark, "retention"))

@@ -7,13 +7,13 @@ Nothing here deletes or overwrites a path it did not create in this run.
 
 from __future__ import annotations
 
-import datetime as dt
 import os
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from carelake.functions.semantics import now_lit
 from carelake.sources.schemas import SCHEMAS
 
 
@@ -68,4 +68,4 @@ def next_ids(existing: DataFrame, key: str) -> Column:
 
 
 def run_instant() -> Column:
-    return F.lit(dt.datetime.now().replace(microsecond=0)).cast("timestamp_ntz")
+    return now_lit()
