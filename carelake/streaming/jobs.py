@@ -162,26 +162,53 @@ FROM p GROUP BY bill_id
 
 
 # ---------------------------------------------------------------- change-request inbox
-def _latest(delta: DataFrame | None, key: str, before: int) -> DataFrame | None:
-    if delta is None:
-        return None
-    d = delta.where(F.col("batch_id") < before)
-    cols = [c for c in d.columns if c not in (key, "batch_id")]
+# Every this many batches the per-key state is compacted, so a batch reads one
+# compacted snapshot plus the deltas written since, not every delta ever written.
+COMPACT_EVERY = 10
+
+
+def _latest_rows(d: DataFrame, key: str) -> DataFrame:
+    cols = [c for c in d.columns if c not in (key, "batch_id", "upto")]
     return d.groupBy(key).agg(F.max_by(F.struct(*cols), "batch_id").alias("v")).select(key, "v.*")
 
 
+def _state(spark: SparkSession, root: str, table: str, key: str, before: int) -> DataFrame | None:
+    """The latest change per key made by batches before ``before``."""
+    deltas = _read_or_none(spark, os.path.join(root, "state", table))
+    if deltas is None:
+        return None
+    compact = _read_or_none(spark, os.path.join(root, "state_compact", table))
+    upto = 0
+    if compact is not None:
+        # One row per compaction: a handful of small values.
+        found = compact.where(F.col("upto") <= before).agg(F.max("upto")).collect()[0][0]
+        upto = found or 0
+    recent = deltas.where((F.col("batch_id") >= upto) & (F.col("batch_id") < before))
+    if upto:
+        base = compact.where(F.col("upto") == upto).drop("upto").withColumn("batch_id", F.lit(-1))
+        recent = base.unionByName(recent)
+    return _latest_rows(recent, key)
+
+
+def _compact(spark: SparkSession, root: str, table: str, key: str, batch_id: int) -> None:
+    """Write the latest change per key made by batches before ``batch_id``."""
+    latest = _state(spark, root, table, key, batch_id)
+    if latest is not None:
+        _overwrite_partitions(latest.withColumn("upto", F.lit(batch_id)), os.path.join(root, "state_compact", table), "upto")
+
+
 def _current_state(t: Tables, root: str, batch_id: int) -> Tables:
     """The tables as left by every earlier batch: stored rows with the
     latest change of each bill and appointment applied."""
     spark = t.spark
     frames = {}
-    bills = _latest(_read_or_none(spark, os.path.join(root, "state", "bills")), "bill_id", batch_id)
+    bills = _state(spark, root, "bills", "bill_id", batch_id)
     if bills is not None:
         b = t.bills.join(bills.select("bill_id", *[F.col(c).alias(f"_{c}") for c in bills.columns if c != "bill_id"]), "bill_id", "left")
         frames["bills"] = b.select(
             *[F.coalesce(f"_{c}", c).alias(c) if f"_{c}" in b.columns else F.col(c) for c in t.bills.columns]
         )
-    visits = _latest(_read_or_none(spark, os.path.join(root, "state", "appointments")), "appointment_id", batch_id)
+    visits = _state(spark, root, "appointments", "appointment_id", batch_id)
     if visits is not None:
         a = t.appointments.join(
             visits.select("appointment_id", *[F.col(c).alias(f"_{c}") for c in visits.columns if c != "appointment_id"]),
@@ -203,6 +230,9 @@ def route_batch(t: Tables, batch: DataFrame, root: str, batch_id: int) -> None:
     from carelake.plans.changes import appointments, payments, records
 
     spark = t.spark
+    if batch_id and batch_id % COMPACT_EVERY == 0:
+        _compact(spark, root, "bills", "bill_id", batch_id)
+        _compact(spark, root, "appointments", "appointment_id", batch_id)
     batch = batch.withColumn("valid_json", valid_json(F.col("payload"))).persist()
     stamp = F.lit(batch_id).alias("batch_id")
     _overwrite_partitions(batch.select("request_id", "kind", "received_at", "valid_json", stamp), os.path.join(root, "ledger"), "batch_id")

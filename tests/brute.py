@@ -41,12 +41,17 @@ def money(x) -> Decimal | None:
     return Decimal(str(x)).quantize(Decimal("0.01"), rounding=ROUND_HALF_UP)
 
 
-def payments_apply(data_dir: str) -> dict[int, tuple]:
+def payments_apply(data_dir: str, batch_of: dict[int, int] | None = None) -> dict[int, tuple]:
+    """Decisions in request order; with ``batch_of`` (request id -> batch),
+    batches apply one after another, each in request order."""
     users = {r[0] for r in table(data_dir, "SELECT user_id FROM staff_users")}
     bills = {r[0]: {"balance": r[1], "paid": r[2], "status": r[3]} for r in table(
         data_dir, "SELECT bill_id, balance, paid_amount, bill_status FROM bills")}
     out = {}
-    for r in load_requests(data_dir, "payment"):
+    requests = load_requests(data_dir, "payment")
+    if batch_of is not None:
+        requests.sort(key=lambda r: (batch_of[r["request_id"]], r["received_at"], r["request_id"]))
+    for r in requests:
         b = r["body"]
         bill_id = b.get("bill_id")
         amount = money(b.get("amount"))

@@ -83,3 +83,30 @@ def test_request_ledger_once_per_id(spark, request, folder, scratch_dir):
     assert_same(jobs.ledger(spark, root), jobs.CHANGE_REQUEST_STREAM_SQL, data_dir)
     decided = spark.read.parquet(os.path.join(root, "decisions", "payment"))
     assert decided.count() == decided.select("request_id").distinct().count()
+
+
+def test_router_state_carries_across_many_batches(spark, sf01, scratch_dir):
+    """Twelve micro-batches (state compacted once on the way): each batch's
+    payments start from the balances the earlier batches left."""
+    from tests import brute
+
+    table = pq.read_table(os.path.join(sf01, "change_requests.parquet"))
+    inbox = os.path.join(scratch_dir, "inbox")
+    os.makedirs(inbox)
+    parts = 12
+    size = table.num_rows // parts + 1
+    batch_of: dict[int, int] = {}
+    for i in range(parts):
+        chunk = table.slice(i * size, size)
+        for rid in chunk.column("request_id").to_pylist():
+            batch_of.setdefault(rid, i)
+        pq.write_table(chunk, os.path.join(inbox, f"part-{i:03d}.parquet"))
+    root = os.path.join(scratch_dir, "job")
+    t = Tables(spark, sf01)
+    jobs._run(jobs.start_change_requests(t, jobs.table_stream(spark, inbox, "change_requests", files_per_batch=1), root))
+    assert os.path.isdir(os.path.join(root, "state_compact", "bills"))
+    got = {
+        r.request_id: (r.bill_id, r.amount, r.accepted, r.reason_code, r.new_balance, r.new_status)
+        for r in spark.read.parquet(os.path.join(root, "decisions", "payment")).collect()
+    }
+    assert got == brute.payments_apply(sf01, batch_of)
