@@ -15,14 +15,12 @@ from pyspark.sql import functions as F
 from carelake.functions.labels import aging_bucket, collection_risk
 from carelake.functions.semantics import (
     DEFAULT_AS_OF,
-    as_date,
     bill_status_norm,
     date_lit,
     full_name,
     pct,
     ratio,
     ts_lit,
-    where_opt,
     within_days,
 )
 from carelake.functions.sqltext import div_sql, pct_sql

@@ -15,15 +15,6 @@ def visit_departments(t: Tables) -> DataFrame:
     return t.appointments.select("appointment_id", "doctor_id").join(docs, "doctor_id", "left")
 
 
-def bill_departments(t: Tables) -> DataFrame:
-    """bill_id -> department_name: a bill reaches a department only through
-    the doctor of its visit."""
-    visits = visit_departments(t).select("appointment_id", "department_name")
-    return t.bills.select("bill_id", "appointment_id").join(visits, "appointment_id", "left").drop(
-        "appointment_id"
-    )
-
-
 def payments(t: Tables, where=None) -> DataFrame:
     """Payments with resent copies removed (``where`` filters first)."""
     return t.unique("payments", where)
