@@ -12,7 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from carelake.functions.labels import aging_bucket, collection_risk
+from carelake.functions.labels import aging_bucket, aging_order, collection_risk
 from carelake.functions.semantics import (
     DEFAULT_AS_OF,
     bill_status_norm,
@@ -25,6 +25,7 @@ from carelake.functions.semantics import (
 )
 from carelake.functions.sqltext import div_sql, pct_sql
 from carelake.operators.grouping import modal, share_of_total
+from carelake.operators.paging import paginate
 from carelake.operators.ranking import dense_rank_desc, top_with_ties
 from carelake.plans.common import payments, payments_by_bill, visit_departments, with_department
 from carelake.sources.tables import Tables
@@ -84,9 +85,12 @@ def unpaid_bills(
     aging: str | None = None,
     department: str | None = None,
     min_balance=None,
+    page: int | None = None,
+    page_size: int | None = None,
 ) -> DataFrame:
     """Every open bill (Unpaid or partly paid) with days outstanding, aging
-    bucket, payment count and last payment."""
+    bucket, payment count and last payment. With ``page``, one page ordered
+    by aging bucket (oldest first), days outstanding and bill id."""
     bills = t.bills.where(F.col("bill_status").isin("Unpaid", "Partially Paid", "Partial"))
     if min_balance is not None:
         bills = bills.where(F.col("balance") >= F.lit(min_balance))
@@ -113,6 +117,8 @@ def unpaid_bills(
         out = out.where(F.col("aging_bucket") == aging)
     if department is not None:
         out = out.where(F.col("department_name") == department)
+    if page is not None:
+        out = paginate(out, [aging_order(F.col("aging_bucket")).desc(), F.col("days_outstanding").desc()], ["bill_id"], page, page_size)
     return out
 
 
@@ -541,10 +547,13 @@ FROM r LEFT JOIN fav ON fav.patient_id = r.patient_id WHERE rank <= 10
 
 
 # ---------------------------------------------------------------- patient financials
-def patient_financials(t: Tables, min_balance=0, bill_status: str | None = None) -> DataFrame:
+def patient_financials(
+    t: Tables, min_balance=0, bill_status: str | None = None, page: int | None = None, page_size: int | None = None
+) -> DataFrame:
     """Per patient account: bills, billed, paid, balance, payments, last
     payment, favourite method and collection risk tier. Bills and payments
-    are summed separately so a bill counts once."""
+    are summed separately so a bill counts once. With ``page``, one page
+    (at most 100 rows) by balance, highest first."""
     bills = t.bills
     if bill_status is not None:
         # Patients with at least one bill in the given (normalised) status.
@@ -567,7 +576,7 @@ def patient_financials(t: Tables, min_balance=0, bill_status: str | None = None)
         .join(per_pay, "patient_id", "left")
         .join(fav, "patient_id", "left")
     )
-    return out.select(
+    out = out.select(
         "patient_id",
         "bill_count",
         "total_billed",
@@ -578,6 +587,9 @@ def patient_financials(t: Tables, min_balance=0, bill_status: str | None = None)
         "top_method",
         collection_risk(F.col("balance")).alias("risk_tier"),
     )
+    if page is not None:
+        out = paginate(out, [F.col("balance").desc()], ["patient_id"], page, page_size, cap=100)
+    return out
 
 
 PATIENT_FINANCIALS_SQL = """

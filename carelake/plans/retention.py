@@ -412,6 +412,16 @@ def retention_stats(t: Tables, store: RetentionStore) -> DataFrame:
     return out
 
 
+def job_log_report(spark: SparkSession, store: RetentionStore, last: int = 20) -> DataFrame:
+    """The latest ``last`` job-log rows, newest first, with OK or FAILED."""
+    log = store.job_log(spark)
+    return (
+        log.withColumn("outcome", F.when(F.col("error_message").isNull(), "OK").otherwise("FAILED"))
+        .orderBy(F.col("run_date").desc(), F.col("phase"), F.col("table_name"))
+        .limit(last)
+    )
+
+
 def read_through(t: Tables, store: RetentionStore) -> DataFrame:
     """Appointments across active and archived storage, each visit once,
     flagged when it lives in the archive."""

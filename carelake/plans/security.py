@@ -16,6 +16,7 @@ from carelake.functions.semantics import DEFAULT_AS_OF, date_lit, pct, ts_lit, w
 from carelake.functions.sqltext import pct_sql
 from carelake.operators.components import connected_components
 from carelake.operators.grouping import count_where, duplicate_groups, modal
+from carelake.operators.paging import paginate
 from carelake.operators.ranking import row_number_desc, top_with_ties
 from carelake.operators.sessions import gap_sessions
 from carelake.sources.tables import Tables
@@ -31,9 +32,11 @@ def _users(t: Tables, *cols: str) -> DataFrame:
 
 # ---------------------------------------------------------------- audit detail
 def audit_detail(
-    t: Tables, start=None, end=None, user_id=None, table_name=None, action_type=None
+    t: Tables, start=None, end=None, user_id=None, table_name=None, action_type=None,
+    page: int | None = None, page_size: int | None = None,
 ) -> DataFrame:
-    """Audit rows with user, role, day, hour and an outside-hours flag."""
+    """Audit rows with user, role, day, hour and an outside-hours flag. With
+    ``page``, one page, newest first."""
     a = t.read("audit_logs")
     a = where_opt(a, within_days(F.col("action_date"), start, end))
     if user_id is not None:
@@ -43,7 +46,7 @@ def audit_detail(
     if action_type is not None:
         a = a.where(F.col("action_type") == action_type)
     a = a.dropDuplicates(["audit_id"]).withColumnRenamed("performed_by_user_id", "user_id")
-    return a.join(_users(t, "username", "role_name"), "user_id", "left").select(
+    out = a.join(_users(t, "username", "role_name"), "user_id", "left").select(
         "audit_id",
         "user_id",
         "username",
@@ -55,6 +58,9 @@ def audit_detail(
         F.hour("action_date").alias("action_hour"),
         outside_hours(F.col("action_date")).alias("outside_hours"),
     )
+    if page is not None:
+        out = paginate(out, [F.col("action_date").desc()], ["audit_id"], page, page_size)
+    return out
 
 
 AUDIT_DETAIL_SQL = """

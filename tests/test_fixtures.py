@@ -5,6 +5,8 @@ from __future__ import annotations
 import datetime as dt
 from decimal import Decimal as D
 
+from pyspark.sql import functions as F
+
 from carelake.plans import billing, scheduling, security
 from carelake.plans.changes import payments as pay
 from carelake.sources.schemas import SCHEMAS
@@ -171,3 +173,22 @@ def test_sessions_split_on_gaps_over_thirty_minutes(spark):
     t = Tables(spark, frames={"audit_logs": frame(spark, "audit_logs", rows)})
     got = sorted((r.session_start, r.session_end, r.actions) for r in security.audit_user_sessions(t).collect())
     assert got == [(times[0], times[1], 2), (times[2], times[2], 1), (times[3], times[3], 1)]
+
+
+def test_pages_are_clamped_and_stable(spark):
+    from carelake.operators.paging import clamp_page, paginate
+
+    assert clamp_page(0, 0) == (1, 50)
+    assert clamp_page(-3, 500) == (1, 200)
+    assert clamp_page(2, 500, cap=100) == (2, 100)
+    df = spark.createDataFrame([(i, i % 3) for i in range(1, 11)], "id long, v long")
+    pages = [[r.id for r in paginate(df, ["v"], ["id"], p, 4).collect()] for p in (1, 2, 3, 4)]
+    assert pages == [[3, 6, 9, 1], [4, 7, 10, 2], [5, 8], []]
+
+
+def test_unpaid_bills_page(spark, sf01):
+    t = Tables(spark, sf01)
+    page = billing.unpaid_bills(t, page=2, page_size=5).collect()
+    assert len(page) == 5
+    everything = billing.unpaid_bills(t).orderBy(F.desc("days_outstanding"), "bill_id").collect()
+    assert [r.bill_id for r in page] == [r.bill_id for r in everything[5:10]]

@@ -38,6 +38,9 @@ def test_run_stats_and_read_through(spark, request, folder, scratch_dir):
     assert set(again.values()) == {0}
     arch = store.archived(spark, "appointments")
     assert arch.count() == arch.select("appointment_id").distinct().count()
+    log = r.job_log_report(spark, store).collect()
+    assert 0 < len(log) <= 20 and {row.outcome for row in log} == {"OK"}
+    assert len(store.committed_runs(spark)) == 2
 
 
 def test_interrupted_run_is_invisible(spark, sf01, scratch_dir):
