@@ -28,6 +28,7 @@ from carelake.operators.grouping import modal, share_of_total
 from carelake.operators.paging import paginate
 from carelake.operators.ranking import dense_rank_desc, top_with_ties
 from carelake.plans.common import payments, payments_by_bill, visit_departments, with_department
+from carelake.session import ensure_checkpoint_dir
 from carelake.sources.tables import Tables
 
 D14 = "decimal(14,2)"
@@ -519,15 +520,28 @@ FROM per LEFT JOIN fav ON fav.patient_id = per.patient_id
 
 # ---------------------------------------------------------------- top patients
 def top_patients(t: Tables, top_n: int = 10, start=None, end=None) -> DataFrame:
-    """The top-N patients by amount paid in a period; ties at the cut are kept."""
+    """The top-N patients by amount paid in a period; ties at the cut are kept.
+
+    Payments are read once, folded to one row per (patient, method), and
+    that compact table (checkpointed) gives totals, ranks and favourite
+    methods.
+    """
+    ensure_checkpoint_dir(t.spark)
     p = payments(t, within_days(F.col("payment_date"), start, end))
     p = p.join(t.bills.select("bill_id", "patient_id"), "bill_id", "inner")
-    per = p.groupBy("patient_id").agg(
-        F.sum("amount").cast(D14).alias("total_paid"),
-        F.count(F.lit(1)).alias("payment_count"),
+    by_method = (
+        p.groupBy("patient_id", "payment_method")
+        .agg(F.sum("amount").alias("_paid"), F.count(F.lit(1)).alias("_n"))
+        .checkpoint(eager=True)
+    )
+    per = by_method.groupBy("patient_id").agg(
+        F.sum("_paid").cast(D14).alias("total_paid"),
+        F.sum("_n").cast("bigint").alias("payment_count"),
     )
     ranked = top_with_ties(per, "total_paid", top_n)
-    fav = modal(p.join(ranked.select("patient_id"), "patient_id", "left_semi"), ["patient_id"], "payment_method", "top_method")
+    chosen = by_method.join(ranked.select("patient_id"), "patient_id", "left_semi")
+    best = F.min(F.struct((-F.col("_n")).alias("_neg"), F.col("payment_method").alias("_m")))
+    fav = chosen.groupBy("patient_id").agg(best["_m"].alias("top_method"))
     return ranked.join(fav, "patient_id", "left").select(
         "patient_id", "total_paid", "payment_count", "top_method", "rank"
     )

@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from carelake.functions.semantics import DEFAULT_AS_OF, OPEN_LAB_STATUSES, TERMINAL_STATUSES, now_lit, ts_lit
-from carelake.session import new_run_dir
+from carelake.session import ensure_checkpoint_dir, new_run_dir
 from carelake.sources.schemas import AGE_COLUMNS, KEYS, SCHEMAS
 from carelake.sources.tables import Tables
 
@@ -80,10 +80,16 @@ def eligible_visits(t: Tables, as_of: dt.datetime = DEFAULT_AS_OF, archived: Dat
 
 
 def chain_rows(t: Tables, visits: DataFrame) -> dict[str, DataFrame]:
-    """Full rows of every table in the chain of the given visits."""
-    ids = visits.select("appointment_id")
-    bills = t.unique("bills").join(ids, "appointment_id", "left_semi")
-    bill_ids = bills.select("bill_id")
+    """Full rows of every table in the chain of the given visits.
+
+    The visit ids and the ids of their bills are computed once and
+    checkpointed: six tables are closed over them, and every table must see
+    the same set.
+    """
+    ensure_checkpoint_dir(t.spark)
+    ids = visits.select("appointment_id").checkpoint(eager=True)
+    bill_ids = t.unique("bills").join(ids, "appointment_id", "left_semi").select("bill_id").checkpoint(eager=True)
+    bills = t.unique("bills").join(bill_ids, "bill_id", "left_semi")
     return {
         "appointments": t.unique("appointments").join(ids, "appointment_id", "left_semi"),
         "bills": bills,

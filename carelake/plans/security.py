@@ -15,10 +15,11 @@ from carelake.functions.labels import inactivity_tier, outside_hours
 from carelake.functions.semantics import DEFAULT_AS_OF, date_lit, pct, ts_lit, where_opt, within_days
 from carelake.functions.sqltext import pct_sql
 from carelake.operators.components import connected_components
-from carelake.operators.grouping import count_where, duplicate_groups, modal
+from carelake.operators.grouping import count_where, duplicate_groups
 from carelake.operators.paging import paginate
 from carelake.operators.ranking import row_number_desc, top_with_ties
 from carelake.operators.sessions import gap_sessions
+from carelake.session import ensure_checkpoint_dir
 from carelake.sources.tables import Tables
 
 
@@ -269,16 +270,37 @@ FROM w
 # ---------------------------------------------------------------- top users
 def top_users(t: Tables, top_n: int = 10) -> DataFrame:
     """The most active users by audit actions (ties at the cut kept), with
-    active days and their dominant table and action."""
-    a = audit_rows(t).withColumnRenamed("performed_by_user_id", "user_id")
-    per = a.groupBy("user_id").agg(
-        F.count(F.lit(1)).alias("actions"), F.countDistinct(F.to_date("action_date")).alias("active_days")
+    active days and their dominant table and action.
+
+    The audit trail is read once and folded to one row per (user, table,
+    action, day); that compact table (checkpointed) gives every figure.
+    """
+    ensure_checkpoint_dir(t.spark)
+    grain = (
+        audit_rows(t)
+        .groupBy(
+            F.col("performed_by_user_id").alias("user_id"),
+            "table_name",
+            "action_type",
+            F.to_date("action_date").alias("day"),
+        )
+        .agg(F.count(F.lit(1)).alias("_n"))
+        .checkpoint(eager=True)
+    )
+    per = grain.groupBy("user_id").agg(
+        F.sum("_n").cast("bigint").alias("actions"), F.countDistinct("day").alias("active_days")
     )
     ranked = top_with_ties(per, "actions", top_n)
-    chosen = a.join(ranked.select("user_id"), "user_id", "left_semi")
+    chosen = grain.join(ranked.select("user_id"), "user_id", "left_semi")
+
+    def dominant(col: str, out: str) -> DataFrame:
+        totals = chosen.groupBy("user_id", col).agg(F.sum("_n").alias("_c"))
+        best = F.min(F.struct((-F.col("_c")).alias("_neg"), F.col(col).alias("_v")))
+        return totals.groupBy("user_id").agg(best["_v"].alias(out))
+
     return (
-        ranked.join(modal(chosen, ["user_id"], "table_name", "top_table"), "user_id", "left")
-        .join(modal(chosen, ["user_id"], "action_type", "top_action"), "user_id", "left")
+        ranked.join(dominant("table_name", "top_table"), "user_id", "left")
+        .join(dominant("action_type", "top_action"), "user_id", "left")
         .join(_users(t, "username"), "user_id", "left")
         .select("user_id", "username", "actions", "active_days", "top_table", "top_action", "rank")
     )
