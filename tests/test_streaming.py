@@ -100,7 +100,10 @@ def test_router_state_carries_across_many_batches(spark, sf01, scratch_dir):
         chunk = table.slice(i * size, size)
         for rid in chunk.column("request_id").to_pylist():
             batch_of.setdefault(rid, i)
-        pq.write_table(chunk, os.path.join(inbox, f"part-{i:03d}.parquet"))
+        name = os.path.join(inbox, f"part-{i:03d}.parquet")
+        pq.write_table(chunk, name)
+        # The file stream takes files in modification-time order.
+        os.utime(name, (1_700_000_000 + i, 1_700_000_000 + i))
     root = os.path.join(scratch_dir, "job")
     t = Tables(spark, sf01)
     jobs._run(jobs.start_change_requests(t, jobs.table_stream(spark, inbox, "change_requests", files_per_batch=1), root))
