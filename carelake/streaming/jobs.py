@@ -208,9 +208,14 @@ def _current_state(t: Tables, root: str, batch_id: int) -> Tables:
         frames["bills"] = b.select(
             *[F.coalesce(f"_{c}", c).alias(c) if f"_{c}" in b.columns else F.col(c) for c in t.bills.columns]
         )
+    appts = t.appointments
+    booked = _read_or_none(spark, os.path.join(root, "state", "appointments_added"))
+    if booked is not None:
+        appts = appts.unionByName(booked.where(F.col("batch_id") < batch_id).drop("batch_id"))
+        frames["appointments"] = appts
     visits = _state(spark, root, "appointments", "appointment_id", batch_id)
     if visits is not None:
-        a = t.appointments.join(
+        a = appts.join(
             visits.select("appointment_id", *[F.col(c).alias(f"_{c}") for c in visits.columns if c != "appointment_id"]),
             "appointment_id",
             "left",
@@ -246,11 +251,13 @@ def route_batch(t: Tables, batch: DataFrame, root: str, batch_id: int) -> None:
         "clinical_record": records.clinical_record_intake(state),
         "policy": records.insurance_policy_changes(state),
     }
+    # Kept for this batch only: each is written, then read again for the state.
+    decided = {kind: df.persist() for kind, df in decided.items()}
     for kind, df in decided.items():
         _overwrite_partitions(df.select("*", stamp), os.path.join(root, "decisions", kind), "batch_id")
 
     # State the next batches start from.
-    pay = spark.read.parquet(os.path.join(root, "decisions", "payment")).where(F.col("batch_id") == batch_id)
+    pay = decided["payment"]
     amounts = payments.payment_requests(state).select("request_id", "received_at")
     last = pay.where(F.col("accepted")).join(amounts, "request_id").groupBy("bill_id").agg(
         F.max_by(F.struct("new_balance", "new_status"), F.struct("received_at", "request_id")).alias("v"),
@@ -266,9 +273,7 @@ def route_batch(t: Tables, batch: DataFrame, root: str, batch_id: int) -> None:
     )
     _overwrite_partitions(bill_delta, os.path.join(root, "state", "bills"), "batch_id")
 
-    moves = spark.read.parquet(os.path.join(root, "decisions", "status_change")).where(
-        (F.col("batch_id") == batch_id) & F.col("accepted")
-    )
+    moves = decided["status_change"].where(F.col("accepted"))
     req = appointments.status_requests(state).select("request_id", "received_at")
     visits_now = state.appointments.select("appointment_id", "appointment_date")
     visit_delta = (
@@ -283,11 +288,16 @@ def route_batch(t: Tables, batch: DataFrame, root: str, batch_id: int) -> None:
     )
     _overwrite_partitions(visit_delta, os.path.join(root, "state", "appointments"), "batch_id")
 
-    recs = spark.read.parquet(os.path.join(root, "decisions", "clinical_record")).where(
-        (F.col("batch_id") == batch_id) & F.col("accepted")
-    )
+    recs = decided["clinical_record"].where(F.col("accepted"))
     clinical = records.requests_of(state, "clinical_record").select("request_id", F.col("p.appointment_id").alias("appointment_id"))
     _overwrite_partitions(recs.join(clinical, "request_id").select("appointment_id", stamp), os.path.join(root, "state", "records"), "batch_id")
+
+    # Visits booked in this batch exist for the batches after it.
+    new_visits = records.booked_rows(state, decided["booking"], ids_from=t)
+    booked_now = new_visits["appointments"].withColumn("batch_id", F.lit(batch_id))
+    _overwrite_partitions(booked_now, os.path.join(root, "state", "appointments_added"), "batch_id")
+    for df in decided.values():
+        df.unpersist()
     batch.unpersist()
 
 

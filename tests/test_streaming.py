@@ -113,3 +113,43 @@ def test_router_state_carries_across_many_batches(spark, sf01, scratch_dir):
         for r in spark.read.parquet(os.path.join(root, "decisions", "payment")).collect()
     }
     assert got == brute.payments_apply(sf01, batch_of)
+
+
+def test_visit_booked_in_one_batch_moves_in_the_next(spark, sf001, scratch_dir):
+    import datetime as dt
+    import json
+
+    import pyarrow as pa
+
+    t = Tables(spark, sf001)
+    patient = t.patients.agg({"patient_id": "min"}).collect()[0][0]
+    doctor = t.doctors.agg({"doctor_id": "min"}).collect()[0][0]
+    user = t.staff_users.agg({"user_id": "max"}).collect()[0][0]
+    service = t.price_list.where("kind = 'service'").agg({"item_code": "min"}).collect()[0][0]
+    next_visit = t.appointments.agg({"appointment_id": "max"}).collect()[0][0] + 900001
+    received = dt.datetime(2026, 6, 1, 9, 0)
+    # Made-up requests for the test: a booking, then a status change of the booked visit.
+    booking = {"patient_id": patient, "doctor_id": doctor, "appointment_date": "2026-06-10 10:00:00",
+               "reason": "Check-up", "services": [{"service_id": service, "quantity": 1}]}
+    move = {"appointment_id": next_visit, "new_status": "in progress", "new_date": None, "reason": "Check-up"}
+    inbox = os.path.join(scratch_dir, "inbox")
+    os.makedirs(inbox)
+    for i, (rid, kind, body) in enumerate([(900001, "booking", booking), (900002, "status_change", move)]):
+        part = pa.table({
+            "request_id": pa.array([rid], pa.int64()),
+            "received_at": pa.array([received + dt.timedelta(minutes=i)], pa.timestamp("us")),
+            "kind": [kind],
+            "actor_user_id": pa.array([user], pa.int64()),
+            "payload": [json.dumps(body)],
+        })
+        name = os.path.join(inbox, f"part-{i}.parquet")
+        pq.write_table(part, name)
+        os.utime(name, (1_700_000_000 + i, 1_700_000_000 + i))
+    root = os.path.join(scratch_dir, "job")
+    jobs._run(jobs.start_change_requests(t, jobs.table_stream(spark, inbox, "change_requests", files_per_batch=1), root))
+    booked = spark.read.parquet(os.path.join(root, "decisions", "booking")).collect()
+    assert [(r.request_id, r.accepted) for r in booked] == [(900001, True)]
+    moved = spark.read.parquet(os.path.join(root, "decisions", "status_change")).collect()
+    assert [(r.appointment_id, r.from_status, r.to_status, r.accepted) for r in moved] == [
+        (next_visit, "Scheduled", "In Progress", True)
+    ]
