@@ -294,3 +294,41 @@ def insurance_policy_changes(data_dir: str) -> dict[int, tuple]:
         if reason is None and primary:
             last[pid] = rid
     return {rid: (pid, reason is None, reason, reason is None and primary and last.get(pid) == rid) for rid, pid, reason, primary in rows}
+
+
+def schedule_with_eligibility(data_dir: str, self_pay: bool = False) -> dict[int, tuple]:
+    import datetime as dt
+
+    users = {r[0] for r in table(data_dir, "SELECT user_id FROM staff_users")}
+    docs = {r[0] for r in table(data_dir, "SELECT doctor_id FROM doctors")}
+    live = {}
+    for pid, coverage in table(data_dir, "SELECT patient_id, coverage FROM patients"):
+        live[pid] = any(p["expiry_date"] >= dt.date(2026, 7, 1) for p in coverage or [])
+    owed = dict(table(data_dir, "SELECT patient_id, sum(balance) FROM bills WHERE bill_status <> 'Paid' GROUP BY 1"))
+    out = {}
+    for r in load_requests(data_dir, "booking"):
+        b = r["body"]
+        pid, did = b.get("patient_id"), b.get("doctor_id")
+        when = _ts(b.get("appointment_date"))
+        reason = b.get("reason")
+        balance = owed.get(pid, Decimal(0)) if pid in live else None
+        if pid is None or pid <= 0 or did is None or did <= 0:
+            code = 52006
+        elif when is None or when < r["received_at"]:
+            code = 52008
+        elif reason is None or reason.strip() == "":
+            code = 52009
+        elif r["actor"] not in users:
+            code = 52010
+        elif did not in docs:
+            code = 52007
+        elif pid not in live:
+            code = 52001
+        elif not live[pid] and not self_pay:
+            code = 52002
+        elif balance >= 1000:
+            code = 52003
+        else:
+            code = None
+        out[r["request_id"]] = (code is None, code)
+    return out

@@ -98,3 +98,14 @@ def test_csv_round_trip_is_identical(spark, request, folder, scratch_dir):
     for r in rows:
         assert r.identical, r
         assert r.rows_written == r.rows_read
+
+
+from carelake.plans.changes import eligibility as elig
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+@pytest.mark.parametrize("self_pay", [False, True])
+def test_schedule_with_eligibility_matches_rules(spark, request, folder, self_pay):
+    data_dir = request.getfixturevalue(folder)
+    got = {r.request_id: (r.accepted, r.reason_code) for r in elig.schedule_with_eligibility(Tables(spark, data_dir), self_pay=self_pay).collect()}
+    assert got == brute.schedule_with_eligibility(data_dir, self_pay)
