@@ -1,0 +1 @@
+"""Column expressions: labels, masks, percentages and policy look-ups."""

@@ -1,0 +1 @@
+"""The reports and jobs, one module per area."""

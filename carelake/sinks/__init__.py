@@ -1,0 +1 @@
+"""Writers for snapshots, appends and audit rows."""

@@ -1,0 +1 @@
+"""Structured Streaming jobs over the clinic tables read as streams."""
