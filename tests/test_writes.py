@@ -12,6 +12,7 @@ from carelake.plans.changes import accounts, appointments, payments, records
 from carelake.sinks.writes import ChangeOutputs
 from carelake.sources.schemas import SCHEMAS
 from carelake.sources.tables import Tables
+from tests.compare import assert_same
 
 
 def test_payment_outputs_are_consistent(spark, sf01, scratch_dir):
@@ -68,7 +69,9 @@ def test_policy_changes_leave_one_primary(spark, sf01, scratch_dir):
 
 def test_curated_tables_and_quarantine(spark, odd_dir, scratch_dir):
     t = Tables(spark, odd_dir)
-    counts = {r.table_name: r for r in quality.write_curated(t, scratch_dir).collect()}
+    written = quality.write_curated(t, scratch_dir)
+    assert_same(written, quality.CURATE_TABLES_SQL, odd_dir)
+    counts = {r.table_name: r for r in written.collect()}
     for name, r in counts.items():
         kept = spark.read.parquet(os.path.join(scratch_dir, "curated", f"{name}.parquet"))
         held = spark.read.parquet(os.path.join(scratch_dir, "quarantine", f"{name}.parquet"))
