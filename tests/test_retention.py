@@ -55,3 +55,16 @@ def test_interrupted_run_is_invisible(spark, sf01, scratch_dir):
     counts = {row.table_name: row.archived_rows for row in r.run_policy(t, store).collect()}
     assert counts["appointments"] == moving["appointments"].count()
     assert store.archived(spark, "appointments").select("archive_batch_id").distinct().count() == 1
+
+
+def test_audit_archive_runs_once(spark, sf01, scratch_dir):
+    t = Tables(spark, sf01)
+    store = r.RetentionStore(scratch_dir)
+    first = r.archive_audit_run(t, store)
+    assert_same(first, r.RETENTION_ARCHIVE_AUDIT_LOGS_SQL, sf01)
+    assert r.archive_audit_run(t, store).count() == 0
+    active = store.active_tables(t).read("audit_logs")
+    assert active.count() + first.count() == t.read("audit_logs").select("audit_id").distinct().count()
+    # A later full run starts from the audit rows left active and moves no audit row again.
+    counts = {row.table_name: row.archived_rows for row in r.run_policy(t, store).collect()}
+    assert counts["audit_logs"] == 0 and counts["appointments"] > 0
