@@ -324,12 +324,13 @@ def run_policy(
     as_of: dt.datetime = DEFAULT_AS_OF,
     dry_run: bool = False,
     run_id: str | None = None,
+    tables: tuple[str, ...] = ALL_TABLES,
 ) -> DataFrame:
     """Archive everything the policy moves and rewrite the active tables.
 
     Returns one row per table: archived_rows (moved now) and active_rows
     (left), both over distinct keys. A dry run computes the same counts and
-    writes nothing.
+    writes nothing. ``tables`` limits the run, e.g. to the visit chain.
     """
     spark = t.spark
     run_id = run_id or uuid.uuid4().hex
@@ -342,14 +343,14 @@ def run_policy(
     log: list[tuple] = []
 
     if dry_run:
-        for name in ALL_TABLES:
+        for name in tables:
             key = KEYS[name]
             moved = moving[name].select(key).distinct().count()
             total = source.unique(name).select(key).distinct().count()
             counts.append((name, moved, total - moved))
     else:
         stamp = ts_lit(run_date)
-        for name in WRITE_ORDER:
+        for name in [n for n in WRITE_ORDER if n in tables]:
             began = time.monotonic()
             (
                 moving[name]
@@ -362,15 +363,15 @@ def run_policy(
             log.append((name, "archive", int((time.monotonic() - began) * 1000)))
         written = {
             name: spark.read.parquet(store.archive_path(name)).where(F.col("archive_batch_id") == run_id)
-            for name in ALL_TABLES
+            for name in tables
         }
-        for name in ALL_TABLES:
+        for name in tables:
             key = KEYS[name]
             began = time.monotonic()
             keep = source.unique(name).join(written[name].select(key), key, "left_anti")
             keep.write.mode("overwrite").parquet(store.active_path(name, run_id))
             log.append((name, "active", int((time.monotonic() - began) * 1000)))
-        for name in ALL_TABLES:
+        for name in tables:
             moved = written[name].select(KEYS[name]).distinct().count()
             left = spark.read.parquet(store.active_path(name, run_id)).count()
             counts.append((name, moved, left))
@@ -486,8 +487,26 @@ def retention_eligible_visits_job(spark: SparkSession, data_dir: str) -> DataFra
     return eligible_visits(Tables(spark, data_dir)).orderBy("appointment_date", "appointment_id")
 
 
+def archived_in_run(spark: SparkSession, store: RetentionStore, run_id: str, tables=CHAIN_TABLES) -> DataFrame:
+    """(table_name, row_id) of every row a run archived."""
+    parts = [
+        spark.read.parquet(store.archive_path(name))
+        .where(F.col("archive_batch_id") == run_id)
+        .select(F.lit(name).alias("table_name"), F.col(KEYS[name]).alias("row_id"))
+        for name in tables
+    ]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
 def retention_archive_chain_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return archive_chain(Tables(spark, data_dir))
+    """Archive the chain of every eligible visit and list the rows moved."""
+    store = RetentionStore(new_run_dir(spark, "chain_retention"))
+    run_id = uuid.uuid4().hex
+    run_policy(Tables(spark, data_dir), store, run_id=run_id, tables=CHAIN_TABLES).collect()
+    return archived_in_run(spark, store, run_id)
 
 
 def retention_archive_audit_logs_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -104,3 +104,14 @@ def test_inactivity_dry_run_writes_nothing(spark, sf01, scratch_dir):
     hit = accounts.inactivity_policy(t).select("user_id")
     assert users.join(hit, "user_id", "left_semi").where("is_active").count() == 0
     assert spark.read.parquet(out.path("audit")).count() == real.accounts
+
+
+def test_bill_validation_writes(spark, sf01, scratch_dir):
+    t = Tables(spark, sf01)
+    decisions = records.bills_validate(t)
+    paths = records.write_bill_validation(t, decisions, ChangeOutputs(scratch_dir))
+    bills = spark.read.parquet(paths["bills"])
+    assert bills.count() == t.bills.count()
+    assert spark.read.parquet(paths["audit"]).count() == decisions.where("accepted").count()
+    again = records.bills_validate(Tables(spark, frames={"bills": bills}))
+    assert again.where("accepted and corrected").count() == 0
