@@ -279,6 +279,8 @@ class RetentionStore:
 
     def committed_runs(self, spark: SparkSession) -> list[str]:
         """Committed run ids in commit order (a handful of rows: one per run)."""
+        if not self._exists(spark, self.log_path):
+            return []
         log = self.job_log(spark).where(F.col("phase") == "commit")
         return [r.run_id for r in log.orderBy("run_date", "run_id").select("run_id").collect()]
 
@@ -301,6 +303,8 @@ class RetentionStore:
 
     def latest_snapshots(self, spark: SparkSession) -> dict[str, str]:
         """table -> the committed run that last rewrote it (one row per table)."""
+        if not self._exists(spark, self.log_path):
+            return {}
         log = self.job_log(spark)
         committed = log.where(F.col("phase") == "commit").select("run_id")
         rewrites = log.where(F.col("phase") == "active").join(committed, "run_id", "left_semi")
@@ -372,7 +376,8 @@ def run_policy(
             keep.write.mode("overwrite").parquet(store.active_path(name, run_id))
             log.append((name, "active", int((time.monotonic() - began) * 1000)))
         for name in tables:
-            moved = written[name].select(KEYS[name]).distinct().count()
+            # Archived rows come from de-duplicated tables: one row per key.
+            moved = written[name].count()
             left = spark.read.parquet(store.active_path(name, run_id)).count()
             counts.append((name, moved, left))
         by_name = {c[0]: c for c in counts}
