@@ -330,3 +330,13 @@ def appointment_deletes_job(spark: SparkSession, data_dir: str) -> DataFrame:
     decisions = appointment_deletes(t).checkpoint(eager=True)
     write_deletes(t, decisions, ChangeOutputs(new_run_dir(spark, "appointment_deletes")), spark.sparkContext.sparkUser())
     return decisions
+
+
+def deleted_appointments_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Apply every allowed delete and return the deleted-visits set as
+    written: each removed visit's own values with deletion time and actor."""
+    ensure_checkpoint_dir(spark)
+    t = Tables(spark, data_dir)
+    decisions = appointment_deletes(t).checkpoint(eager=True)
+    paths = write_deletes(t, decisions, ChangeOutputs(new_run_dir(spark, "deleted_appointments")), spark.sparkContext.sparkUser())
+    return spark.read.parquet(paths["deleted_appointments"])
