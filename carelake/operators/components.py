@@ -1,12 +1,12 @@
-"""Connected components of records linked through shared keys.
-
-Records and keys form a bipartite graph (record -- key). Labels start as the
-record id; each round every key takes the smallest label of its records and
-every record the smallest label of its keys. Rounds repeat until no label
-changes, so the label of a record ends as the smallest id of its component.
-Each round is two aggregations that combine partially before shuffling; the
-label table is checkpointed into the shared work folder every round, which
-keeps the plan short and lets a lost executor resume from the last round.
+"""Connected components of records linked by edges or through shared keys.
+
+Every node starts with its own id as label. In each round a node, and the node
+that its label names, take the smallest label among the neighbours; then every
+label is replaced by its label's label. Labels therefore travel along a chain
+in jumps that double, so the number of rounds grows with the logarithm of the
+longest chain. Rounds go on until no label changes. Each round's labels are
+checkpointed into the shared work folder, which keeps the plan short and lets
+a lost executor resume from the last round.
 """
 
 from __future__ import annotations
@@ -17,32 +17,37 @@ from pyspark.sql import functions as F
 from carelake.session import ensure_checkpoint_dir
 
 
-def connected_components(links: DataFrame, node: str, key: str, max_rounds: int = 100) -> DataFrame:
+def components_of_edges(edges: DataFrame, a: str, b: str) -> DataFrame:
+    """Label every node named in ``edges`` with the smallest node it can reach.
+
+    Returns (node, component). Repeated edges and loops are allowed; edges with
+    a null end are ignored. No edges give an empty result.
+    """
+    ensure_checkpoint_dir(edges.sparkSession)
+    pairs = edges.select(F.col(a).alias("u"), F.col(b).alias("v")).where("u is not null and v is not null")
+    both = pairs.unionByName(pairs.select(F.col("v").alias("u"), F.col("u").alias("v"))).distinct().checkpoint()
+    labels = both.groupBy("u").agg(F.least("u", F.min("v")).alias("label")).withColumnRenamed("u", "node").checkpoint()
+    while True:
+        seen = both.join(labels.select(F.col("node").alias("v"), F.col("label").alias("near")), "v").groupBy("u").agg(F.min("near").alias("near"))
+        own = labels.join(seen.withColumnRenamed("u", "node"), "node")
+        offers = own.select("node", "near").unionByName(own.select(F.col("label").alias("node"), "near")).groupBy("node").agg(F.min("near").alias("near"))
+        lowered = labels.join(offers, "node").select("node", F.col("label").alias("before"), F.least("label", "near").alias("label")).checkpoint()
+        jumped = lowered.join(lowered.select(F.col("node").alias("label"), F.col("label").alias("next")), "label")
+        updated = jumped.select("node", "before", F.least("label", "next").alias("label")).checkpoint()
+        labels = updated.select("node", "label")
+        if updated.where("label <> before").isEmpty():
+            return labels.withColumnRenamed("label", "component")
+
+
+def connected_components(links: DataFrame, node: str, key: str) -> DataFrame:
     """Label every node that shares a key with another node.
 
-    ``links`` holds (node, key) pairs. Keys held by a single node link nothing
-    and are dropped first. Returns (node, component) with component = the
-    smallest node id reachable through shared keys.
+    ``links`` holds (node, key) pairs. Every key links its nodes to the smallest
+    of them, so a key held by very many nodes adds one edge for each. Returns
+    (node, component) with component = the smallest node id reachable through
+    shared keys; nodes that share no key are left out.
     """
-    spark = links.sparkSession
-    ensure_checkpoint_dir(spark)
-    edges = links.select(F.col(node).alias("_n"), F.col(key).alias("_key")).dropDuplicates()
-    shared = edges.groupBy("_key").agg(F.count(F.lit(1)).alias("_c")).where(F.col("_c") > 1).select("_key")
-    edges = edges.join(shared, "_key", "left_semi").checkpoint(eager=True)
-
-    labels = edges.select("_n").distinct().withColumn("_label", F.col("_n")).checkpoint(eager=True)
-    for _ in range(max_rounds):
-        key_label = edges.join(labels, "_n").groupBy("_key").agg(F.min("_label").alias("_kl"))
-        proposed = edges.join(key_label, "_key").groupBy("_n").agg(F.min("_kl").alias("_new"))
-        updated = (
-            labels.join(proposed, "_n", "left")
-            .select("_n", F.least("_label", F.coalesce("_new", "_label")).alias("_label"), (F.col("_new") < F.col("_label")).alias("_changed"))
-            .checkpoint(eager=True)
-        )
-        changed = updated.where(F.col("_changed")).limit(1).count()
-        labels = updated.select("_n", "_label")
-        if changed == 0:
-            break
-    else:
-        raise RuntimeError(f"components did not settle within {max_rounds} rounds")
-    return labels.select(F.col("_n").alias(node), F.col("_label").alias("component"))
+    held = links.select(F.col(node).alias("_n"), F.col(key).alias("_key")).where("_n is not null and _key is not null")
+    first = held.groupBy("_key").agg(F.min("_n").alias("_first"), F.max("_n").alias("_last")).where("_first < _last")
+    edges = held.join(first, "_key").select("_n", "_first").where("_n <> _first")
+    return components_of_edges(edges, "_n", "_first").withColumnRenamed("node", node)
