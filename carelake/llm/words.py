@@ -77,10 +77,24 @@ def _power_table(n: int) -> tuple[np.ndarray, np.ndarray]:
     return _powers[0][:n], _powers[1][:n]
 
 
-def split_words(data: np.ndarray, offsets: np.ndarray, is_word: np.ndarray) -> Words:
+def _detach_stops(block: np.ndarray, s: np.ndarray, e: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Make a full stop or comma that ends a word, right after a letter, a word of its own."""
+    last, before, lead = block[e - 1], block[np.maximum(e - 2, 0)], block[np.maximum(e - 3, 0)]
+    # Two-byte characters led by 0xC3 are letters, but for the signs of multiplication and division.
+    letter = ((before >= 0x61) & (before <= 0x7A)) | ((lead == 0xC3) & (before >= 0x80) & (before != 0x97) & (before != 0xB7))
+    cut = ((last == 0x2E) | (last == 0x2C)) & (e - s > 1) & letter
+    at = np.arange(len(s)) + np.cumsum(cut) - cut
+    starts, ends = np.empty(len(s) + cut.sum(), np.int64), np.empty(len(s) + cut.sum(), np.int64)
+    starts[at], ends[at] = s, e - cut
+    starts[at[cut] + 1], ends[at[cut] + 1] = e[cut] - 1, e[cut]
+    return starts, ends
+
+
+def split_words(data: np.ndarray, offsets: np.ndarray, is_word: np.ndarray, detach_stops: bool = False) -> Words:
     """Find and hash the words of the texts that ``offsets`` delimit in ``data``.
 
-    ``data`` must already be in the wanted case and hold a separator after each text.
+    ``data`` must already be in the wanted case and hold a separator after each
+    text. ``detach_stops`` splits "word." and "word," into two words.
     """
     starts, ends, hashes, at = [], [], [], 0
     while at < len(data):
@@ -95,6 +109,8 @@ def split_words(data: np.ndarray, offsets: np.ndarray, is_word: np.ndarray) -> W
         block = data[at:stop]
         edges = np.flatnonzero(np.diff(is_word[block].astype(np.int8), prepend=0, append=0))
         s, e = edges[::2], edges[1::2]
+        if detach_stops:
+            s, e = _detach_stops(block, s, e)
         powers, inverse = _power_table(len(block))
         sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(_BYTE_CODES[block] * powers, dtype=np.uint64)])
         hashes.append(mix((sums[e] - sums[s]) * inverse[s] + (e - s).astype(np.uint64)))
