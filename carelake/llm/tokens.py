@@ -60,7 +60,13 @@ class WordTokenizer:
         return self.ids[np.arange(upto[-1]) + np.repeat(self.start[entry] - upto[:-1], sizes)], upto[words.first]
 
     def _encode_words(self, words: list[str]) -> list[list[int]]:
-        """Encode single words: many at once up to the model, where each keeps its own pieces."""
+        """Encode single words. Those of plain letters are one piece each; others are split many at once."""
+        model = self.tokenizer.model
+        plain = [w.isascii() and w.isalpha() for w in words]
+        others = iter(self._encode_others([w for w, p in zip(words, plain, strict=True) if not p]))
+        return [[t.id for t in model.tokenize(w)] if p else next(others) for w, p in zip(words, plain, strict=True)]
+
+    def _encode_others(self, words: list[str]) -> list[list[int]]:
         out: list[list[int]] = []
         for i in range(0, len(words), 1000):
             part = words[i : i + 1000]
