@@ -14,7 +14,9 @@ compared on their full sets, but not all pairs of a crowded band:
 2. members of a band are compared with a few hubs of that band, and the links
    found are contracted into components;
 3. only where a band still holds several components, the members outside its
-   largest component are compared with the rest.
+   largest component are compared with the rest. Parity bits rule out most
+   pairs of a crowd of half-similar texts: a shingle that only one of two sets
+   holds flips one bit, so sets differ in at least as many shingles as bits.
 
 So no link between two components is left out, while the inside of a component
 is not expanded into pairs.
@@ -37,6 +39,8 @@ from carelake.session import ensure_checkpoint_dir, ship_library
 SHINGLE_WORDS = 5
 #: 40 bands of 5 coordinates: a pair at similarity 0.75 shares a band with a chance of 0.99998.
 BANDS, BAND_WIDTH = 40, 5
+#: 64-bit words of parity bits kept for each set.
+PARITY_WORDS = 16
 
 
 def shingle_sets(data: np.ndarray, offsets: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -119,7 +123,13 @@ def _set_rows(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.Reco
         for part, data, offsets in text_blocks(batch):
             codes, first = shingle_sets(data, offsets, width)
             packed = pa.Array.from_buffers(pa.large_binary(), len(first) - 1, [None, pa.py_buffer(first * 8), pa.py_buffer(codes)])
-            yield pa.RecordBatch.from_arrays([part.column("doc_id"), packed.cast(pa.binary())], ["doc_id", "codes"])
+            bits = 64 * PARITY_WORDS
+            text = np.repeat(np.arange(len(first) - 1), np.diff(first))
+            odd = np.bincount(text * bits + (codes % np.uint64(bits)).astype(np.int64), minlength=bits * (len(first) - 1)) & 1
+            parity = np.packbits(odd.astype(bool), bitorder="little").view(np.int64)
+            yield pa.RecordBatch.from_arrays(
+                [part.column("doc_id"), packed.cast(pa.binary()), pa.FixedSizeListArray.from_arrays(pa.array(parity), PARITY_WORDS).cast(pa.list_(pa.int64()))], ["doc_id", "codes", "parity"]
+            )
 
 
 def _confirmed(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
@@ -174,7 +184,7 @@ def near_duplicates(docs: DataFrame, width: int = SHINGLE_WORDS, percent: int =
     members = members.join(crowded, "band").checkpoint()
 
     wanted = members.select("doc_id").distinct()
-    sets = texts.join(wanted, "doc_id", "left_semi").mapInArrow(partial(_set_rows, width=width), "doc_id long, codes binary").checkpoint()
+    sets = texts.join(wanted, "doc_id", "left_semi").mapInArrow(partial(_set_rows, width=width), "doc_id long, codes binary, parity array<long>").checkpoint()
     alike = f"100 * least(n_a, n_b) >= {int(percent)} * greatest(n_a, n_b)"  # sizes alone rule out other pairs
 
     groups = members.select("doc_id", F.col("doc_id").alias("group")).distinct()
@@ -199,11 +209,14 @@ def near_duplicates(docs: DataFrame, width: int = SHINGLE_WORDS, percent: int =
     placed = members.join(groups, "doc_id")
     shares = placed.groupBy("band", "group").agg(F.count(F.lit(1)).alias("n"))
     mixed = shares.groupBy("band").agg(F.max(F.struct("n", "group")).alias("main"), F.count(F.lit(1)).alias("groups")).where("groups > 1")
-    outside = placed.join(mixed.select("band", F.col("main.group").alias("main")), "band").where("group <> main")
+    mixed = placed.join(mixed.select("band", F.col("main.group").alias("main")), "band")
+    mixed = mixed.join(sets.select("doc_id", "parity"), "doc_id")
+    # Similar sets differ in at most (100 - percent) of every 100 + percent shingles of both.
+    differ = " + ".join(f"bit_count(p_a[{i}] ^ p_b[{i}])" for i in range(PARITY_WORDS))
     pairs = (
-        outside.select("band", F.col("doc_id").alias("x"), F.col("n_shingles").alias("n_a"), F.col("group").alias("g"), "main")
-        .join(placed.select("band", F.col("doc_id").alias("y"), F.col("n_shingles").alias("n_b"), F.col("group").alias("h")), "band")
-        .where(f"g <> h and (h = main or x < y) and {alike}")
+        mixed.where("group <> main").select("band", F.col("doc_id").alias("x"), F.col("n_shingles").alias("n_a"), F.col("parity").alias("p_a"), F.col("group").alias("g"))
+        .join(mixed.select("band", F.col("doc_id").alias("y"), F.col("n_shingles").alias("n_b"), F.col("parity").alias("p_b"), F.col("group").alias("h"), "main"), "band")
+        .where(f"g <> h and (h = main or x < y) and {alike} and {100 + percent} * ({differ}) <= {100 - percent} * (n_a + n_b)")
         .select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b"))
         .distinct()
     )
