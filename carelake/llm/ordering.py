@@ -94,11 +94,11 @@ def write_training_order(docs: DataFrame, tokenizer: str, folder: str, key: int
     cut = texts.mapInArrow(partial(_sequences, tokenizer=tokenizer, length=length, end_id=end_id), "part int, number long, length int, ids binary")
     cut.write.option("compression", "zstd").parquet(f"{folder}/sequences")
     stored = spark.read.schema("part int, number long, length int, ids binary").parquet(f"{folder}/sequences")
-    # One row for each task that wrote sequences.
+    # One row for each task that wrote sequences: small enough to send to all tasks, whatever the data.
     parts = stored.groupBy("part").agg(F.count(F.lit(1)).alias("n"))
     before = parts.select("part", (F.sum("n").over(Window.orderBy("part")) - F.col("n")).alias("before"))
     count = parts.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("n")).first().n
-    numbered = stored.join(before, "part").select((F.col("before") + F.col("number")).alias("sequence"), "length", "ids")
+    numbered = stored.join(F.broadcast(before), "part").select((F.col("before") + F.col("number")).alias("sequence"), "length", "ids")
     placed = numbered.mapInArrow(partial(_slots, count=count, key=key, shard=shard), "slot long, shard long, sequence long, length int, ids binary")
     ranges = placed.repartitionById(max(1, -(-count // shard)), F.col("shard").cast("int"))
     ranges.sortWithinPartitions("shard", "slot").write.option("compression", "zstd").partitionBy("shard").parquet(f"{folder}/shards")
