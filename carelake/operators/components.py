@@ -1,10 +1,9 @@
 """Connected components of records linked by edges or through shared keys.
 
-Every node starts with its own id as label. In each round a node, and the node
-that its label names, take the smallest label among the neighbours; then every
-label is replaced by its label's label. Labels therefore travel along a chain
-in jumps that double, so the number of rounds grows with the logarithm of the
-longest chain. Rounds go on until no label changes. Each round's labels are
+Every node starts with its own id as label. In each round a node takes the
+smallest label among itself and its neighbours; then every label is replaced by
+its label's label. Labels therefore travel along a chain in jumps that double,
+instead of one step a round. Rounds go on until no label changes. Each round's labels are
 checkpointed into the shared work folder, which keeps the plan short and lets
 a lost executor resume from the last round.
 """
@@ -25,18 +24,18 @@ def components_of_edges(edges: DataFrame, a: str, b: str) -> DataFrame:
     """
     ensure_checkpoint_dir(edges.sparkSession)
     pairs = edges.select(F.col(a).alias("u"), F.col(b).alias("v")).where("u is not null and v is not null")
-    both = pairs.unionByName(pairs.select(F.col("v").alias("u"), F.col("u").alias("v"))).distinct().checkpoint()
-    labels = both.groupBy("u").agg(F.least("u", F.min("v")).alias("label")).withColumnRenamed("u", "node").checkpoint()
+    near = pairs.unionByName(pairs.select(F.col("v").alias("u"), F.col("u").alias("v"))).unionByName(pairs.select("u", F.col("u").alias("v"))).unionByName(pairs.select(F.col("v").alias("u"), "v")).distinct().checkpoint()
+    labels = near.groupBy("u").agg(F.min("v").alias("component")).withColumnRenamed("u", "node").checkpoint()
+    before = None
     while True:
-        seen = both.join(labels.select(F.col("node").alias("v"), F.col("label").alias("near")), "v").groupBy("u").agg(F.min("near").alias("near"))
-        own = labels.join(seen.withColumnRenamed("u", "node"), "node")
-        offers = own.select("node", "near").unionByName(own.select(F.col("label").alias("node"), "near")).groupBy("node").agg(F.min("near").alias("near"))
-        lowered = labels.join(offers, "node").select("node", F.col("label").alias("before"), F.least("label", "near").alias("label")).checkpoint()
-        jumped = lowered.join(lowered.select(F.col("node").alias("label"), F.col("label").alias("next")), "label")
-        updated = jumped.select("node", "before", F.least("label", "next").alias("label")).checkpoint()
-        labels = updated.select("node", "label")
-        if updated.where("label <> before").isEmpty():
-            return labels.withColumnRenamed("label", "component")
+        # Labels only ever get smaller, so an equal sum means that none has changed.
+        total = labels.agg(F.sum(F.col("component").cast("decimal(38,0)")).alias("total")).first().total
+        if total == before:
+            return labels
+        before = total
+        lowered = near.join(labels.withColumnRenamed("node", "v"), "v").groupBy("u").agg(F.min("component").alias("label"))
+        jump = lowered.select(F.col("u").alias("label"), F.col("label").alias("component"))
+        labels = lowered.join(jump, "label").select(F.col("u").alias("node"), "component").checkpoint()
 
 
 def connected_components(links: DataFrame, node: str, key: str) -> DataFrame:
