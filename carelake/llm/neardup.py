@@ -11,7 +11,7 @@ Groups of consecutive coordinates form bands. Documents that share a band are
 compared on their full sets, but not all pairs of a crowded band:
 
 1. equal sets are folded into one representative;
-2. members of a band are compared with a few hubs of that band, and the links
+2. members of a band are compared with one hub of that band, and the links
    found are contracted into components;
 3. only where a band still holds several components, the members outside its
    largest component are compared with the rest. Parity bits rule out most
@@ -187,24 +187,18 @@ def near_duplicates(docs: DataFrame, width: int = SHINGLE_WORDS, percent: int =
     sets = texts.join(wanted, "doc_id", "left_semi").mapInArrow(partial(_set_rows, width=width), "doc_id long, codes binary, parity array<long>").checkpoint()
     alike = f"100 * least(n_a, n_b) >= {int(percent)} * greatest(n_a, n_b)"  # sizes alone rule out other pairs
 
-    groups = members.select("doc_id", F.col("doc_id").alias("group")).distinct()
-    links = None
-    for turn in range(2):
-        # First one order of hubs for all bands, so that a pair recurs in many bands; then an order for each band.
-        order = F.xxhash64("doc_id") if turn == 0 else F.xxhash64("doc_id", "band")
-        placed = members.join(groups, "doc_id")
-        hubs = placed.groupBy("band").agg(F.min(F.struct(order.alias("o"), "doc_id", "n_shingles", "group")).alias("hub"), F.min("group").alias("low"), F.max("group").alias("high")).where("low < high")
-        pairs = (
-            placed.join(hubs.select("band", "hub"), "band")
-            .where("group <> hub.group")
-            .select(F.least("doc_id", "hub.doc_id").alias("a"), F.greatest("doc_id", "hub.doc_id").alias("b"), F.col("n_shingles").alias("n_a"), F.col("hub.n_shingles").alias("n_b"))
-            .where(alike)
-            .select("a", "b")
-            .distinct()
-        )
-        found = _verify(pairs, sets, percent)
-        links = found if links is None else links.unionByName(found)
-        groups = _grouped(groups, links)
+    # The same order of hubs in all bands makes a pair recur, so that few distinct pairs remain.
+    hubs = members.groupBy("band").agg(F.min(F.struct(F.xxhash64("doc_id").alias("order"), "doc_id", "n_shingles")).alias("hub"))
+    pairs = (
+        members.join(hubs, "band")
+        .where("doc_id <> hub.doc_id")
+        .select(F.least("doc_id", "hub.doc_id").alias("a"), F.greatest("doc_id", "hub.doc_id").alias("b"), F.col("n_shingles").alias("n_a"), F.col("hub.n_shingles").alias("n_b"))
+        .where(alike)
+        .select("a", "b")
+        .distinct()
+    )
+    links = _verify(pairs, sets, percent)
+    groups = _grouped(wanted, links)
 
     placed = members.join(groups, "doc_id")
     shares = placed.groupBy("band", "group").agg(F.count(F.lit(1)).alias("n"))
