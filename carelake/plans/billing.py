@@ -602,7 +602,7 @@ def patient_financials(
         collection_risk(F.col("balance")).alias("risk_tier"),
     )
     if page is not None:
-        out = paginate(out, [F.col("balance").desc()], ["patient_id"], page, page_size, cap=100)
+        out = paginate(out, [F.col("balance").desc()], ["patient_id"], page, page_size)
     return out
 
 

@@ -50,13 +50,13 @@ def export_report(t: Tables, name: str, folder: str, **params) -> DataFrame:
     spark = t.spark
     rows = REPORTS[name](t, **params)
     data_path = os.path.join(folder, "data")
-    rows.write.mode("errorifexists").json(data_path)
+    rows.write.mode("errorifexists").option("ignoreNullFields", "false").json(data_path)
     # Counted from the written files, so the count describes what was exported.
     count = spark.read.text(data_path).count()
     meta = spark.createDataFrame(
         [(name, _param_text(params), dt.datetime.now().replace(microsecond=0), count, data_path)], METADATA_SCHEMA
     )
-    meta.coalesce(1).write.mode("errorifexists").json(os.path.join(folder, "metadata"))
+    meta.coalesce(1).write.mode("errorifexists").option("ignoreNullFields", "false").json(os.path.join(folder, "metadata"))
     return meta
 
 

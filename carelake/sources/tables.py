@@ -15,7 +15,6 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from carelake.operators.joins import sized_broadcast
 from carelake.sources.schemas import KEYS, REPLAYED, SCHEMAS
 
 
@@ -51,7 +50,6 @@ class Tables:
         self.root = root
         self.strict = strict
         self._frames: dict[str, DataFrame] = dict(frames or {})
-        self._counts: dict[str, int] = {}
 
     def path(self, name: str) -> str:
         if self.root is None:
@@ -94,18 +92,10 @@ class Tables:
             return df.dropDuplicates([KEYS.get(name, df.columns[0])])
         return df
 
-    def rows(self, name: str) -> int:
-        """Row count of a stored table (answered from Parquet footers)."""
-        if name not in self._counts:
-            self._counts[name] = self.read(name).count()
-        return self._counts[name]
-
     def dim(self, name: str, *cols: str) -> DataFrame:
-        """A dimension table (projected to ``cols``), broadcast if its size allows."""
+        """A dimension table (projected to ``cols``); Spark broadcasts it if its size allows."""
         df = self.read(name)
-        if cols:
-            df = df.select(*cols)
-        return sized_broadcast(df, self.rows(name))
+        return df.select(*cols) if cols else df
 
     def with_frames(self, **frames: DataFrame) -> Tables:
         """A copy of this handle with some tables replaced."""

@@ -179,11 +179,27 @@ def test_pages_are_clamped_and_stable(spark):
     from carelake.operators.paging import clamp_page, paginate
 
     assert clamp_page(0, 0) == (1, 50)
-    assert clamp_page(-3, 500) == (1, 200)
-    assert clamp_page(2, 500, cap=100) == (2, 100)
+    assert clamp_page(-3, 500) == (1, 500)
     df = spark.createDataFrame([(i, i % 3) for i in range(1, 11)], "id long, v long")
     pages = [[r.id for r in paginate(df, ["v"], ["id"], p, 4).collect()] for p in (1, 2, 3, 4)]
     assert pages == [[3, 6, 9, 1], [4, 7, 10, 2], [5, 8], []]
+    assert paginate(spark.range(900), ["id"], ["id"], 1, 500).count() == 500
+
+
+def test_long_chain_of_linked_records_is_one_component(spark):
+    from carelake.operators.components import connected_components
+
+    links = spark.range(300).selectExpr("id", "explode(array(id, id + 1)) AS link")
+    assert [tuple(r) for r in connected_components(links, "id", "link").groupBy("component").count().collect()] == [(0, 300)]
+
+
+def test_export_keeps_null_fields(spark, sf001, tmp_path):
+    from carelake.plans.export import export_report
+
+    t = Tables(spark, sf001)
+    export_report(t, "unpaid_bills", str(tmp_path / "out"))
+    rows = spark.read.text(str(tmp_path / "out" / "data"))
+    assert rows.count() == rows.where(F.col("value").contains('"last_payment_date"')).count() > 0
 
 
 def test_unpaid_bills_page(spark, sf01):
