@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 from carelake.functions.policies import any_live_policy
 from carelake.functions.semantics import DEFAULT_AS_OF, date_lit
 from carelake.plans.changes.records import blank
+from carelake.session import ensure_checkpoint_dir, new_run_dir
+from carelake.sinks.writes import ChangeOutputs, next_ids
 from carelake.sources.requests import requests_of, text_time
 from carelake.sources.tables import Tables
 
@@ -81,6 +83,10 @@ def schedule_with_eligibility(
     return r.select(
         "request_id",
         "patient_id",
+        "doctor_id",
+        "actor_user_id",
+        "appointment_date",
+        "reason",
         code.isNull().alias("accepted"),
         code.cast("int").alias("reason_code"),
         status.cast("int").alias("eligibility_status"),
@@ -89,5 +95,19 @@ def schedule_with_eligibility(
     )
 
 
+def write_scheduled(t: Tables, decisions: DataFrame, out: ChangeOutputs) -> str:
+    """Append a Scheduled visit for every accepted request; nothing for a refused one."""
+    visits = decisions.where("accepted").select(
+        (next_ids(t.read("appointments"), "appointment_id") + F.col("request_id")).alias("appointment_id"),
+        "patient_id", "doctor_id", F.col("actor_user_id").alias("created_by_user_id"), "appointment_date", F.lit("Scheduled").alias("status"), "reason",
+    )
+    return out.write(visits, "appointments_added")
+
+
 def schedule_with_eligibility_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return schedule_with_eligibility(Tables(spark, data_dir))
+    """Decide every booking request, write the visits booked, return the decisions."""
+    ensure_checkpoint_dir(spark)
+    t = Tables(spark, data_dir)
+    decisions = schedule_with_eligibility(t).checkpoint(eager=True)
+    write_scheduled(t, decisions, ChangeOutputs(new_run_dir(spark, "eligible_bookings")))
+    return decisions.select("request_id", "patient_id", "accepted", "reason_code", "eligibility_status", "self_pay", "outstanding")

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from decimal import Decimal
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -208,59 +209,92 @@ def write_payment_outputs(t: Tables, decisions: DataFrame, out: ChangeOutputs) -
 
 
 # ---------------------------------------------------------------- corrections of recorded payments
-def payment_corrections(t: Tables, edits: DataFrame) -> dict[str, DataFrame]:
-    """Apply edits to recorded payments.
-
-    ``edits`` holds payment_id, bill_id, amount, payment_method, payment_date
-    (the values after the edit). Rules, first failing wins: 'unknown_payment';
-    'bill_changed' (a payment's bill is immutable); 'amount_not_positive';
-    'over_total' (the bill's payments after all accepted edits would exceed
-    its total - all edits of that bill are refused then). Accepted edits
-    recompute the bill's paid amount, balance and status; audit rows are made
-    only when amount, method or date really changed.
+CORRECTION_SCHEMA = (
+    "edit_id long, payment_id long, account long, received_at timestamp_ntz, actor_user_id long, reason string, changed boolean, "
+    "old_amount decimal(10,2), new_amount decimal(10,2), old_method string, new_method string, "
+    "old_date timestamp_ntz, new_date timestamp_ntz, old_paid decimal(14,2), new_paid decimal(14,2)"
+)
+
+
+def _given(value, current):
+    return current if pd.isna(value) else value
+
+
+def _correct(state: dict, row: dict) -> tuple[dict, dict]:
+    """Apply one edit to what the earlier edits of the same bill left."""
+    old = state["payments"].get(row["payment_id"], (row["_amount"], row["_method"], row["_date"]))
+    new = tuple(_given(row[name], current) for name, current in zip(("amount", "payment_method", "payment_date"), old, strict=True))
+    reason, paid = row["static_reason"], state["paid"]
+    after = paid
+    if pd.isna(reason):
+        reason = None
+        after = paid - old[0] + new[0]
+        if new[0] <= 0:
+            reason = "amount_not_positive"
+        elif pd.isna(row["_total"]) or after > row["_total"]:
+            reason = "over_total"
+    if reason is None:
+        state["payments"][row["payment_id"]] = new
+        state["paid"] = after
+    out = {name: row[name] for name in ("edit_id", "payment_id", "account", "received_at", "actor_user_id")}
+    differs = any(not (a == b or (pd.isna(a) and pd.isna(b))) for a, b in zip(old, new, strict=True))
+    out |= {"reason": reason, "changed": reason is None and differs, "old_paid": paid, "new_paid": state["paid"]}
+    for name, before, now in zip(("amount", "method", "date"), old, new, strict=True):
+        out |= {f"old_{name}": before, f"new_{name}": now}
+    return state, out
+
+
+def payment_corrections(t: Tables) -> DataFrame:
+    """Decide the requested edits of recorded payments, in order of arrival.
+
+    A null field of an edit leaves the stored value. Rules, first failing wins:
+    'unknown_payment'; 'bill_changed' (a payment's bill is immutable);
+    'amount_not_positive'; 'over_total' (the bill's payments would exceed its
+    total, or the bill is missing). Each edit meets the state that the accepted
+    ones before it left. Returns one row per edit; ``account`` is the bill, or
+    minus the payment id if the payment is unknown, and ``changed`` tells
+    whether an accepted edit altered anything.
     """
-    current = unique_payments(t).alias("c")
-    e = edits.alias("e").join(current, F.col("e.payment_id") == F.col("c.payment_id"), "left")
-    reason = (
-        F.when(F.col("c.payment_id").isNull(), "unknown_payment")
-        .when(F.col("e.bill_id") != F.col("c.bill_id"), "bill_changed")
-        .when(F.col("e.amount") <= 0, "amount_not_positive")
-    )
-    e = e.select(
-        F.col("e.payment_id").alias("payment_id"),
-        F.col("c.bill_id").alias("bill_id"),
-        F.col("c.amount").alias("old_amount"),
-        F.col("e.amount").alias("new_amount"),
-        F.col("c.payment_method").alias("old_method"),
-        F.col("e.payment_method").alias("new_method"),
-        F.col("c.payment_date").alias("old_date"),
-        F.col("e.payment_date").alias("new_date"),
-        reason.alias("reason"),
+    edits = t.unique("payment_edits")
+    stored = unique_payments(t).select(
+        "payment_id", F.col("bill_id").alias("_bill"), F.col("amount").alias("_amount"), F.col("payment_method").alias("_method"), F.col("payment_date").alias("_date")
     )
-    ok = e.where(F.col("reason").isNull())
-    delta = ok.groupBy("bill_id").agg(F.sum(F.col("new_amount") - F.col("old_amount")).alias("_delta"))
-    paid_now = unique_payments(t).groupBy("bill_id").agg(F.sum("amount").alias("_sum"))
-    check = (
-        delta.join(paid_now, "bill_id", "left")
-        .join(t.bills.select("bill_id", "total_amount", "paid_amount", "balance", "bill_status"), "bill_id")
-        .withColumn("_after", F.coalesce("_sum", F.lit(0)) + F.col("_delta"))
+    edits = edits.join(stored, "payment_id", "left")
+    edited = edits.select(F.col("_bill").alias("bill_id")).distinct()
+    paid = unique_payments(t).join(edited, "bill_id", "left_semi").groupBy("bill_id").agg(F.sum("amount").cast("decimal(14,2)").alias("_paid"))
+    bills = paid.join(t.bills.select("bill_id", F.col("total_amount").alias("_total")), "bill_id", "left").withColumnRenamed("bill_id", "_bill")
+    edits = edits.join(bills, "_bill", "left").select(
+        "edit_id", "received_at", "actor_user_id", "payment_id", "amount", "payment_method", "payment_date", "_amount", "_method", "_date", "_total",
+        F.coalesce("_paid", F.lit(0).cast("decimal(14,2)")).alias("_paid"),
+        F.coalesce("_bill", -F.col("payment_id")).alias("account"),
+        F.when(F.col("_amount").isNull(), "unknown_payment").when(F.col("bill_id") != F.col("_bill"), "bill_changed").alias("static_reason"),
     )
-    over = check.where(F.col("_after") > F.col("total_amount")).select("bill_id", F.lit("over_total").alias("_over"))
-    decided = e.join(over, "bill_id", "left").withColumn("reason", F.coalesce("reason", "_over"))
-    decided = decided.drop("_over").withColumn("accepted", F.col("reason").isNull())
-    fine = check.join(over, "bill_id", "left_anti")
-    paid = F.col("_after").cast(MONEY)
-    balance = (F.col("total_amount") - F.col("_after")).cast(MONEY)
-    bills = fine.select("bill_id", paid.alias("paid_amount"), balance.alias("balance"), derived_status_col(balance, paid).alias("bill_status"))
-    real = decided.where(
-        F.col("accepted")
-        & (
-            (F.col("old_amount") != F.col("new_amount"))
-            | ~F.col("old_method").eqNullSafe(F.col("new_method"))
-            | ~F.col("old_date").eqNullSafe(F.col("new_date"))
-        )
-    )
-    return {"decisions": decided, "bills": bills, "audited": real}
+    return fold_in_order(edits, "account", ["received_at", "edit_id"], lambda row: {"paid": row["_paid"], "payments": {}}, _correct, T.StructType.fromDDL(CORRECTION_SCHEMA))
+
+
+def write_corrections(t: Tables, decisions: DataFrame, out: ChangeOutputs) -> dict[str, str]:
+    """Write payments and bills as the accepted edits leave them, and audit rows of real changes."""
+    real = decisions.where("changed")
+    order = F.struct("received_at", "edit_id")
+    last = real.groupBy("payment_id").agg(F.max_by(F.struct("new_amount", "new_method", "new_date"), order).alias("_new"))
+    now = lambda field, stored: F.when(F.col("_new").isNotNull(), F.col(f"_new.{field}")).otherwise(F.col(stored)).alias(stored)
+    payments = unique_payments(t)
+    changes = {"amount": now("new_amount", "amount"), "payment_method": now("new_method", "payment_method"), "payment_date": now("new_date", "payment_date")}
+    payments = payments.join(last, "payment_id", "left").select(*[changes.get(c, F.col(c)) for c in payments.columns])
+
+    totals = real.groupBy(F.col("account").alias("bill_id")).agg(F.max_by("new_paid", order).alias("_sum"))
+    paid = F.coalesce("_sum", "paid_amount").cast(MONEY)
+    balance = F.when(F.col("_sum").isNull(), F.col("balance")).otherwise(F.col("total_amount") - F.col("_sum")).cast(MONEY)
+    status = F.when(F.col("_sum").isNull(), F.col("bill_status")).otherwise(derived_status_col(balance, paid))
+    changes = {"paid_amount": paid, "balance": balance, "bill_status": status}
+    bills = t.bills.join(totals, "bill_id", "left").select(*[changes.get(c, F.col(c)).alias(c) for c in t.bills.columns])
+
+    base, at = next_ids(t.read("audit_logs"), "audit_id"), run_instant()
+    text = lambda side: kv_text([("PaymentID", F.col("payment_id")), ("Amount", F.col(f"{side}_amount")), ("Method", F.col(f"{side}_method")), ("Date", F.col(f"{side}_date"))])
+    of_payments = audit_frame(real, base + F.col("edit_id") * 2, F.col("actor_user_id"), "Payments", "UPDATE", text("old"), text("new"), at)
+    text = lambda side: kv_text([("BillID", F.col("account")), ("PaidAmount", F.col(f"{side}_paid"))])
+    of_bills = audit_frame(real.where("old_paid <> new_paid"), base + F.col("edit_id") * 2 + 1, F.col("actor_user_id"), "Bills", "UPDATE", text("old"), text("new"), at)
+    return {"payments": out.write(payments, "payments"), "bills": out.write(bills, "bills"), "audit": out.write(of_payments.unionByName(of_bills), "audit")}
 
 
 # ---------------------------------------------------------------- jobs over a data folder
@@ -272,3 +306,12 @@ def payments_apply_job(spark: SparkSession, data_dir: str) -> DataFrame:
     decisions = payments_apply(t).checkpoint(eager=True)
     write_payment_outputs(t, decisions, out)
     return decisions
+
+
+def payment_corrections_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Decide every requested payment edit, write the results, return the decisions."""
+    ensure_checkpoint_dir(spark)
+    t = Tables(spark, data_dir)
+    decisions = payment_corrections(t).checkpoint(eager=True)
+    write_corrections(t, decisions, ChangeOutputs(new_run_dir(spark, "payment_corrections")))
+    return decisions.select("edit_id", "payment_id", "old_amount", "new_amount", F.col("reason").isNull().alias("accepted"), "reason")

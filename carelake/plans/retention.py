@@ -7,11 +7,11 @@ with DELETE is assumed):
 * ``archive/<table>/archive_batch_id=<run>/`` - archived rows stamped with
   ``archived_date`` and ``archive_batch_id``;
 * ``active/<table>/run_id=<run>/`` - the active table after a run;
-* ``job_log/`` - one row per phase per run; a run counts only once its
-  ``commit`` row is written.
+* ``history/`` - one row for every table a run moved rows of, and one for the
+  run; a run counts only once its ``committed`` row is written.
 
 A run writes archive copies children first, then the active snapshots, then
-its log rows and finally the commit row. Readers take only committed runs,
+its history with the committed row. Readers take only committed runs,
 so a run that stopped half way is invisible, and the next run (which leaves
 out every row already archived by a committed run) moves nothing twice.
 """
@@ -20,39 +20,35 @@ from __future__ import annotations
 
 import datetime as dt
 import os
-import time
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from carelake.functions.semantics import DEFAULT_AS_OF, OPEN_LAB_STATUSES, TERMINAL_STATUSES, now_lit, ts_lit
+from carelake.functions.semantics import DEFAULT_AS_OF, OPEN_LAB_STATUSES, TERMINAL_STATUSES, ts_lit
 from carelake.session import ensure_checkpoint_dir, new_run_dir
 from carelake.sources.schemas import AGE_COLUMNS, KEYS, SCHEMAS
-from carelake.sources.tables import Tables
+from carelake.sources.tables import Tables, read_if_written
 
 RETENTION_YEARS = 5
 CHAIN_TABLES = ("appointments", "bills", "bill_items", "payments", "medical_records", "lab_orders")
 ALL_TABLES = CHAIN_TABLES + ("audit_logs",)
+#: Logs that age out row by row; error logs take part in a run that names them.
+LOG_TABLES = ("audit_logs", "error_logs")
 # Archive writes go children first, so no archived row ever lacks its parent.
-WRITE_ORDER = ("bill_items", "payments", "bills", "medical_records", "lab_orders", "appointments", "audit_logs")
-
-JOB_LOG_SCHEMA = T.StructType(
-    [
-        T.StructField("run_id", T.StringType()),
-        T.StructField("run_date", T.TimestampNTZType()),
-        T.StructField("cutoff_date", T.TimestampNTZType()),
-        T.StructField("phase", T.StringType()),
-        T.StructField("table_name", T.StringType()),
-        T.StructField("archive_inserted", T.LongType()),
-        T.StructField("active_left", T.LongType()),
-        T.StructField("duration_ms", T.LongType()),
-        T.StructField("was_dry_run", T.BooleanType()),
-        T.StructField("error_message", T.StringType()),
-    ]
-)
+WRITE_ORDER = ("bill_items", "payments", "bills", "medical_records", "lab_orders", "appointments", *LOG_TABLES)
+
+#: What each run did: a row for every table it moved rows of, then one for the run itself.
+HISTORY_SCHEMA = "batch string, moved_table string, started timestamp_ntz, ended timestamp_ntz, moved long, remaining long, state string, failure string"
+TABLE_DONE, COMMITTED, FAILED = "table done", "committed", "failed"
+
+
+def utc_now() -> dt.datetime:
+    return dt.datetime.now(dt.UTC).replace(tzinfo=None)
 
 
 def cutoff_for(as_of: dt.datetime, years: int = RETENTION_YEARS) -> dt.datetime:
@@ -100,26 +96,30 @@ def chain_rows(t: Tables, visits: DataFrame) -> dict[str, DataFrame]:
     }
 
 
-def old_audit_rows(t: Tables, as_of: dt.datetime = DEFAULT_AS_OF, archived: DataFrame | None = None) -> DataFrame:
-    """Audit rows older than the cutoff (replayed copies once)."""
-    a = t.read("audit_logs").where(F.col("action_date") < ts_lit(cutoff_for(as_of))).dropDuplicates(["audit_id"])
+def old_log_rows(t: Tables, name: str, as_of: dt.datetime = DEFAULT_AS_OF, archived: DataFrame | None = None) -> DataFrame:
+    """Rows of a log table older than the cutoff (replayed copies once), without those archived before."""
+    key = KEYS[name]
+    rows = t.read(name).where(F.col(AGE_COLUMNS[name]) < ts_lit(cutoff_for(as_of))).dropDuplicates([key])
     if archived is not None:
-        a = a.join(archived.select(F.col("row_id").alias("audit_id")), "audit_id", "left_anti")
-    return a
+        rows = rows.join(archived.select(F.col("row_id").alias(key)), key, "left_anti")
+    return rows
 
 
 def moving_rows(
-    t: Tables, as_of: dt.datetime = DEFAULT_AS_OF, archived: dict[str, DataFrame] | None = None
+    t: Tables, as_of: dt.datetime = DEFAULT_AS_OF, archived: dict[str, DataFrame] | None = None, tables: tuple[str, ...] = ALL_TABLES
 ) -> dict[str, DataFrame]:
-    """Every row a run at ``as_of`` moves, per table (chain and audit)."""
+    """Every row a run at ``as_of`` moves, for each of ``tables``."""
     archived = archived or {}
-    visits = eligible_visits(t, as_of, archived.get("appointments"))
-    rows = chain_rows(t, visits)
-    for name, df in list(rows.items()):
-        done = archived.get(name)
-        if done is not None:
-            rows[name] = df.join(done.select(F.col("row_id").alias(KEYS[name])), KEYS[name], "left_anti")
-    rows["audit_logs"] = old_audit_rows(t, as_of, archived.get("audit_logs"))
+    rows = {}
+    if set(tables) & set(CHAIN_TABLES):
+        rows = chain_rows(t, eligible_visits(t, as_of, archived.get("appointments")))
+        for name, df in list(rows.items()):
+            done = archived.get(name)
+            if done is not None:
+                rows[name] = df.join(done.select(F.col("row_id").alias(KEYS[name])), KEYS[name], "left_anti")
+    for name in LOG_TABLES:
+        if name in tables:
+            rows[name] = old_log_rows(t, name, as_of, archived.get(name))
     return rows
 
 
@@ -138,7 +138,7 @@ def archive_chain(t: Tables, as_of: dt.datetime = DEFAULT_AS_OF, archived: dict[
 
 def archive_audit_logs(t: Tables, as_of: dt.datetime = DEFAULT_AS_OF, archived: DataFrame | None = None) -> DataFrame:
     """Audit rows the run moves, oldest first."""
-    return old_audit_rows(t, as_of, archived).select(
+    return old_log_rows(t, "audit_logs", as_of, archived).select(
         "audit_id", "performed_by_user_id", "table_name", "action_type", "action_date"
     ).orderBy("action_date", "audit_id")
 
@@ -203,51 +203,6 @@ FROM appointments a
 """
 
 
-# ---------------------------------------------------------------- any log table
-ERROR_LOG_SCHEMA = T.StructType(
-    [
-        T.StructField("error_id", T.LongType()),
-        T.StructField("procedure_name", T.StringType()),
-        T.StructField("error_message", T.StringType()),
-        T.StructField("error_date", T.TimestampNTZType()),
-    ]
-)
-
-
-def old_log_rows(
-    log: DataFrame, key: str, date_col: str, as_of: dt.datetime = DEFAULT_AS_OF, archived: DataFrame | None = None
-) -> DataFrame:
-    """Rows of a log table older than the retention cutoff, once per key,
-    leaving out keys already in the archive."""
-    rows = log.where(F.col(date_col) < ts_lit(cutoff_for(as_of))).dropDuplicates([key])
-    if archived is not None:
-        rows = rows.join(archived.select(key), key, "left_anti")
-    return rows
-
-
-def archive_log(
-    log: DataFrame, key: str, date_col: str, archive_path: str, active_path: str,
-    as_of: dt.datetime = DEFAULT_AS_OF, run_id: str | None = None,
-) -> DataFrame:
-    """Move old rows of a log table: append them to ``archive_path`` under a
-    batch id and write the remaining rows to ``active_path``. Returns the
-    moved rows as read back from the archive."""
-    spark = log.sparkSession
-    run_id = run_id or uuid.uuid4().hex
-    try:
-        archived = spark.read.parquet(archive_path)
-    except Exception:
-        archived = None
-    moving = old_log_rows(log, key, date_col, as_of, archived)
-    stamp = now_lit()
-    moving.withColumn("archived_date", stamp).withColumn("archive_batch_id", F.lit(run_id)).write.mode(
-        "append"
-    ).partitionBy("archive_batch_id").parquet(archive_path)
-    moved = spark.read.parquet(archive_path).where(F.col("archive_batch_id") == run_id)
-    log.dropDuplicates([key]).join(moved.select(key), key, "left_anti").write.parquet(active_path)
-    return moved.drop("archived_date", "archive_batch_id")
-
-
 # ---------------------------------------------------------------- storage
 @dataclass
 class RetentionStore:
@@ -262,40 +217,42 @@ class RetentionStore:
         return os.path.join(self.root, "active", table, f"run_id={run_id}")
 
     @property
-    def log_path(self) -> str:
-        return os.path.join(self.root, "job_log")
+    def history_path(self) -> str:
+        return os.path.join(self.root, "history")
 
-    def _exists(self, spark: SparkSession, path: str) -> bool:
-        try:
-            spark.read.parquet(path).schema
-            return True
-        except Exception:
-            return False
+    def history(self, spark: SparkSession) -> DataFrame:
+        rows = read_if_written(spark, self.history_path, T.StructType.fromDDL(HISTORY_SCHEMA))
+        return spark.createDataFrame([], HISTORY_SCHEMA) if rows is None else rows
 
-    def job_log(self, spark: SparkSession) -> DataFrame:
-        if not self._exists(spark, self.log_path):
-            return spark.createDataFrame([], JOB_LOG_SCHEMA)
-        return spark.read.schema(JOB_LOG_SCHEMA).parquet(self.log_path)
+    def record(self, spark: SparkSession, rows: list[tuple]) -> None:
+        """Add rows to the history in one file, so that they appear together."""
+        spark.createDataFrame(rows, HISTORY_SCHEMA).coalesce(1).write.mode("append").parquet(self.history_path)
+
+    @contextmanager
+    def failures_recorded(self, spark: SparkSession, run_id: str) -> Iterator[None]:
+        """Leave a row with the reason in the history if the run fails, and raise the error."""
+        started = utc_now()
+        try:
+            yield
+        except Exception as error:
+            self.record(spark, [(run_id, None, started, utc_now(), None, None, FAILED, str(error))])
+            raise
 
     def committed_runs(self, spark: SparkSession) -> list[str]:
         """Committed run ids in commit order (a handful of rows: one per run)."""
-        if not self._exists(spark, self.log_path):
-            return []
-        log = self.job_log(spark).where(F.col("phase") == "commit")
-        return [r.run_id for r in log.orderBy("run_date", "run_id").select("run_id").collect()]
+        runs = self.history(spark).where(F.col("state") == COMMITTED)
+        return [r.batch for r in runs.orderBy("ended", "batch").select("batch").collect()]
 
     def archived(self, spark: SparkSession, table: str, runs: list[str] | None = None) -> DataFrame | None:
         """Archived rows of committed runs, or None when nothing is archived."""
         runs = self.committed_runs(spark) if runs is None else runs
-        path = self.archive_path(table)
-        if not runs or not self._exists(spark, path):
-            return None
-        return spark.read.parquet(path).where(F.col("archive_batch_id").isin(*runs))
+        rows = read_if_written(spark, self.archive_path(table)) if runs else None
+        return None if rows is None else rows.where(F.col("archive_batch_id").isin(*runs))
 
     def archived_ids(self, spark: SparkSession, runs: list[str] | None = None) -> dict[str, DataFrame]:
         runs = self.committed_runs(spark) if runs is None else runs
         out = {}
-        for name in ALL_TABLES:
+        for name in (*CHAIN_TABLES, *LOG_TABLES):
             df = self.archived(spark, name, runs)
             if df is not None:
                 out[name] = df.select(F.col(KEYS[name]).alias("row_id"))
@@ -303,13 +260,10 @@ class RetentionStore:
 
     def latest_snapshots(self, spark: SparkSession) -> dict[str, str]:
         """table -> the committed run that last rewrote it (one row per table)."""
-        if not self._exists(spark, self.log_path):
-            return {}
-        log = self.job_log(spark)
-        committed = log.where(F.col("phase") == "commit").select("run_id")
-        rewrites = log.where(F.col("phase") == "active").join(committed, "run_id", "left_semi")
-        latest = rewrites.groupBy("table_name").agg(F.max_by("run_id", "run_date").alias("run_id"))
-        return {r.table_name: r.run_id for r in latest.collect()}
+        history = self.history(spark)
+        committed = history.where(F.col("state") == COMMITTED).select("batch", F.col("ended").alias("at"))
+        latest = history.where(F.col("state") == TABLE_DONE).join(committed, "batch").groupBy("moved_table").agg(F.max(F.struct("at", "batch")).alias("last"))
+        return {r.moved_table: r["last"].batch for r in latest.collect()}
 
     def active_tables(self, t: Tables) -> Tables:
         """The active state: each table's last committed snapshot, else the source table."""
@@ -338,55 +292,18 @@ def run_policy(
     """
     spark = t.spark
     run_id = run_id or uuid.uuid4().hex
-    run_date = dt.datetime.now().replace(microsecond=0)
-    cutoff = cutoff_for(as_of)
     source = store.active_tables(t)
-    done = store.archived_ids(spark)
-    moving = moving_rows(source, as_of, done)
-    counts: list[tuple[str, int, int]] = []
-    log: list[tuple] = []
-
     if dry_run:
+        moving = moving_rows(source, as_of, store.archived_ids(spark), tables)
+        counts = []
         for name in tables:
             key = KEYS[name]
             moved = moving[name].select(key).distinct().count()
-            total = source.unique(name).select(key).distinct().count()
-            counts.append((name, moved, total - moved))
+            counts.append((name, moved, source.unique(name).select(key).distinct().count() - moved))
     else:
-        stamp = ts_lit(run_date)
-        for name in [n for n in WRITE_ORDER if n in tables]:
-            began = time.monotonic()
-            (
-                moving[name]
-                .withColumn("archived_date", stamp)
-                .withColumn("archive_batch_id", F.lit(run_id))
-                .write.mode("append")
-                .partitionBy("archive_batch_id")
-                .parquet(store.archive_path(name))
-            )
-            log.append((name, "archive", int((time.monotonic() - began) * 1000)))
-        written = {
-            name: spark.read.parquet(store.archive_path(name)).where(F.col("archive_batch_id") == run_id)
-            for name in tables
-        }
-        for name in tables:
-            key = KEYS[name]
-            began = time.monotonic()
-            keep = source.unique(name).join(written[name].select(key), key, "left_anti")
-            keep.write.mode("overwrite").parquet(store.active_path(name, run_id))
-            log.append((name, "active", int((time.monotonic() - began) * 1000)))
-        for name in tables:
-            # Archived rows come from de-duplicated tables: one row per key.
-            moved = written[name].count()
-            left = spark.read.parquet(store.active_path(name, run_id)).count()
-            counts.append((name, moved, left))
-        by_name = {c[0]: c for c in counts}
-        rows = [
-            (run_id, run_date, cutoff, phase, name, by_name[name][1], by_name[name][2], ms, False, None)
-            for name, phase, ms in log
-        ]
-        rows.append((run_id, run_date, cutoff, "commit", None, None, None, None, False, None))
-        spark.createDataFrame(rows, JOB_LOG_SCHEMA).coalesce(1).write.mode("append").parquet(store.log_path)
+        with store.failures_recorded(spark, run_id):
+            moving = moving_rows(source, as_of, store.archived_ids(spark), tables)
+            counts = _move(source, store, {name: moving[name] for name in WRITE_ORDER if name in tables}, run_id)
 
     return spark.createDataFrame(
         counts,
@@ -400,40 +317,42 @@ def run_policy(
     )
 
 
-def archive_audit_run(
-    t: Tables, store: RetentionStore, as_of: dt.datetime = DEFAULT_AS_OF, run_id: str | None = None
-) -> DataFrame:
-    """Move old audit rows on their own: append them to the audit archive
-    under a run id, rewrite the active audit rows without them, log the
-    phase and commit. Rows archived by an earlier committed run are not
-    archived again. Returns the rows this run moved, oldest first."""
-    spark = t.spark
+def _move(source: Tables, store: RetentionStore, moving: dict[str, DataFrame], run_id: str) -> list[tuple[str, int, int]]:
+    """Write the archive rows, then the tables without them, then the history that makes both count."""
+    spark = source.spark
+    started = utc_now()
+    began = {}
+    for name, rows in moving.items():
+        began[name] = utc_now()
+        stamped = rows.withColumn("archived_date", ts_lit(started)).withColumn("archive_batch_id", F.lit(run_id))
+        stamped.write.mode("append").partitionBy("archive_batch_id").parquet(store.archive_path(name))
+    counts, history = [], []
+    for name in moving:
+        key = KEYS[name]
+        # Archived rows come from de-duplicated tables: one row per key. A run that moved none may have left no folder.
+        written = read_if_written(spark, store.archive_path(name))
+        left = source.unique(name)
+        moved = 0
+        if written is not None:
+            written = written.where(F.col("archive_batch_id") == run_id)
+            left = left.join(written.select(key), key, "left_anti")
+            moved = written.count()
+        left.write.mode("overwrite").parquet(store.active_path(name, run_id))
+        remaining = spark.read.parquet(store.active_path(name, run_id)).count()
+        counts.append((name, moved, remaining))
+        history.append((run_id, name, began[name], utc_now(), moved, remaining, TABLE_DONE, None))
+    store.record(spark, [*history, (run_id, None, started, utc_now(), None, None, COMMITTED, None)])
+    return counts
+
+
+def archive_log_run(t: Tables, store: RetentionStore, name: str, as_of: dt.datetime = DEFAULT_AS_OF, run_id: str | None = None) -> DataFrame:
+    """Move the old rows of one log table in a run of their own and return them, oldest first."""
     run_id = run_id or uuid.uuid4().hex
-    run_date = dt.datetime.now().replace(microsecond=0)
-    source = store.active_tables(t)
-    done = store.archived_ids(spark).get("audit_logs")
-    moving = old_audit_rows(source, as_of, done)
-    began = time.monotonic()
-    moving.withColumn("archived_date", ts_lit(run_date)).withColumn("archive_batch_id", F.lit(run_id)).write.mode(
-        "append"
-    ).partitionBy("archive_batch_id").parquet(store.archive_path("audit_logs"))
-    moved = spark.read.parquet(store.archive_path("audit_logs")).where(F.col("archive_batch_id") == run_id)
-    source.unique("audit_logs").join(moved.select("audit_id"), "audit_id", "left_anti").write.parquet(
-        store.active_path("audit_logs", run_id)
-    )
-    moved_n = moved.count()
-    left_n = spark.read.parquet(store.active_path("audit_logs", run_id)).count()
-    ms = int((time.monotonic() - began) * 1000)
-    cutoff = cutoff_for(as_of)
-    rows = [
-        (run_id, run_date, cutoff, "archive", "audit_logs", moved_n, left_n, ms, False, None),
-        (run_id, run_date, cutoff, "active", "audit_logs", moved_n, left_n, ms, False, None),
-        (run_id, run_date, cutoff, "commit", None, None, None, None, False, None),
-    ]
-    spark.createDataFrame(rows, JOB_LOG_SCHEMA).coalesce(1).write.mode("append").parquet(store.log_path)
-    return moved.select("audit_id", "performed_by_user_id", "table_name", "action_type", "action_date").orderBy(
-        "action_date", "audit_id"
-    )
+    run_policy(t, store, as_of, run_id=run_id, tables=(name,))
+    moved = store.archived(t.spark, name, [run_id])
+    if moved is None:
+        moved = t.read(name).limit(0)
+    return moved.select(*SCHEMAS[name].fieldNames()).orderBy(AGE_COLUMNS[name], KEYS[name])
 
 
 # ---------------------------------------------------------------- after a run
@@ -466,14 +385,10 @@ def retention_stats(t: Tables, store: RetentionStore) -> DataFrame:
     return out
 
 
-def job_log_report(spark: SparkSession, store: RetentionStore, last: int = 20) -> DataFrame:
-    """The latest ``last`` job-log rows, newest first, with OK or FAILED."""
-    log = store.job_log(spark)
-    return (
-        log.withColumn("outcome", F.when(F.col("error_message").isNull(), "OK").otherwise("FAILED"))
-        .orderBy(F.col("run_date").desc(), F.col("phase"), F.col("table_name"))
-        .limit(last)
-    )
+def run_report(spark: SparkSession, store: RetentionStore, last: int | None = None) -> DataFrame:
+    """What the runs did, newest first; all of it, or the ``last`` rows."""
+    rows = store.history(spark).orderBy(F.col("ended").desc(), "batch", "moved_table")
+    return rows if last is None else rows.limit(last)
 
 
 def read_through(t: Tables, store: RetentionStore) -> DataFrame:
@@ -518,7 +433,14 @@ def retention_archive_chain_job(spark: SparkSession, data_dir: str) -> DataFrame
 def retention_archive_audit_logs_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive the old audit rows and return the rows moved, oldest first."""
     store = RetentionStore(new_run_dir(spark, "audit_retention"))
-    return archive_audit_run(Tables(spark, data_dir), store)
+    moved = archive_log_run(Tables(spark, data_dir), store, "audit_logs")
+    return moved.select("audit_id", "performed_by_user_id", "table_name", "action_type", "action_date")
+
+
+def retention_archive_error_logs_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive the old rows of the error log and return the rows moved, oldest first."""
+    store = RetentionStore(new_run_dir(spark, "error_log_retention"))
+    return archive_log_run(Tables(spark, data_dir), store, "error_logs")
 
 
 def retention_run_policy_job(spark: SparkSession, data_dir: str) -> DataFrame:

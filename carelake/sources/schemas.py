@@ -145,6 +145,33 @@ SCHEMAS: dict[str, T.StructType] = {
         ("old_value", STR),
         ("new_value", STR),
     ),
+    "payment_edits": _struct(
+        ("edit_id", LONG),
+        ("received_at", TS),
+        ("actor_user_id", LONG),
+        ("payment_id", LONG),
+        ("bill_id", LONG),
+        ("amount", T.DecimalType(10, 2)),
+        ("payment_method", STR),
+        ("payment_date", TS),
+    ),
+    "record_edits": _struct(
+        ("edit_id", LONG),
+        ("received_at", TS),
+        ("actor_user_id", LONG),
+        ("action", STR),
+        ("record_id", LONG),
+        ("appointment_id", LONG),
+        ("diagnosis", STR),
+        ("notes", STR),
+        ("treatment_plan", STR),
+    ),
+    "error_logs": _struct(
+        ("error_id", LONG),
+        ("procedure_name", STR),
+        ("error_message", STR),
+        ("error_date", TS),
+    ),
     "change_requests": _struct(
         ("request_id", LONG),
         ("received_at", TS),
@@ -155,7 +182,7 @@ SCHEMAS: dict[str, T.StructType] = {
 }
 
 # Tables whose rows may be resent: equal first-column values mean identical rows.
-REPLAYED = ("payments", "audit_logs", "change_requests")
+REPLAYED = ("payments", "audit_logs", "change_requests", "payment_edits", "record_edits")
 
 # The key of each table is its first column.
 KEYS = {name: schema.fields[0].name for name, schema in SCHEMAS.items()}
@@ -186,4 +213,5 @@ AGE_COLUMNS = {
     "medical_records": "created_date",
     "lab_orders": "date_requested",
     "audit_logs": "action_date",
+    "error_logs": "error_date",
 }

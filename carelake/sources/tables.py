@@ -12,6 +12,7 @@ from __future__ import annotations
 import os
 from collections.abc import Mapping
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -104,5 +105,20 @@ class Tables:
         return Tables(self.spark, self.root, merged, self.strict)
 
 
+def read_if_written(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame | None:
+    """The Parquet rows below ``path``, or None if none were written there yet.
+
+    A folder without data files, as a stopped first write leaves it, counts as
+    not written. Every other error is raised: storage that fails for a moment
+    must not look like an empty history.
+    """
+    try:
+        return (spark.read.schema(schema) if schema else spark.read).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return None
+        raise
+
+
 def load(spark: SparkSession, root: str, strict: bool = False) -> Tables:
     return Tables(spark, root, strict=strict)

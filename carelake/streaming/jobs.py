@@ -18,7 +18,7 @@ from pyspark.sql.streaming import StreamingQuery
 from carelake.session import new_run_dir
 from carelake.sources.requests import valid_json
 from carelake.sources.schemas import SCHEMAS
-from carelake.sources.tables import Tables
+from carelake.sources.tables import Tables, read_if_written
 
 # With a lateness bound, de-duplication state expires and rows later than the
 # bound are dropped; without one (the default) every row counts however late
@@ -47,13 +47,6 @@ def _overwrite_partitions(df: DataFrame, path: str, *cols: str) -> None:
     df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*cols).parquet(path)
 
 
-def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path)
-    except Exception:
-        return None
-
-
 # ---------------------------------------------------------------- audit activity
 def start_audit_activity(
     stream: DataFrame, root: str, available_now: bool = True, lateness: str | None = AUDIT_LATENESS
@@ -174,10 +167,10 @@ def _latest_rows(d: DataFrame, key: str) -> DataFrame:
 
 def _state(spark: SparkSession, root: str, table: str, key: str, before: int) -> DataFrame | None:
     """The latest change per key made by batches before ``before``."""
-    deltas = _read_or_none(spark, os.path.join(root, "state", table))
+    deltas = read_if_written(spark, os.path.join(root, "state", table))
     if deltas is None:
         return None
-    compact = _read_or_none(spark, os.path.join(root, "state_compact", table))
+    compact = read_if_written(spark, os.path.join(root, "state_compact", table))
     upto = 0
     if compact is not None:
         # One row per compaction: a handful of small values.
@@ -209,7 +202,7 @@ def _current_state(t: Tables, root: str, batch_id: int) -> Tables:
             *[F.coalesce(f"_{c}", c).alias(c) if f"_{c}" in b.columns else F.col(c) for c in t.bills.columns]
         )
     appts = t.appointments
-    booked = _read_or_none(spark, os.path.join(root, "state", "appointments_added"))
+    booked = read_if_written(spark, os.path.join(root, "state", "appointments_added"))
     if booked is not None:
         appts = appts.unionByName(booked.where(F.col("batch_id") < batch_id).drop("batch_id"))
         frames["appointments"] = appts
@@ -223,7 +216,7 @@ def _current_state(t: Tables, root: str, batch_id: int) -> Tables:
         frames["appointments"] = a.select(
             *[F.coalesce(f"_{c}", c).alias(c) if f"_{c}" in a.columns else F.col(c) for c in t.appointments.columns]
         )
-    records = _read_or_none(spark, os.path.join(root, "state", "records"))
+    records = read_if_written(spark, os.path.join(root, "state", "records"))
     if records is not None:
         added = records.where(F.col("batch_id") < batch_id).select("appointment_id")
         frames["medical_records"] = t.medical_records.unionByName(added, allowMissingColumns=True)

@@ -38,8 +38,8 @@ def test_run_stats_and_read_through(spark, request, folder, scratch_dir):
     assert set(again.values()) == {0}
     arch = store.archived(spark, "appointments")
     assert arch.count() == arch.select("appointment_id").distinct().count()
-    log = r.job_log_report(spark, store).collect()
-    assert 0 < len(log) <= 20 and {row.outcome for row in log} == {"OK"}
+    report = r.run_report(spark, store).collect()
+    assert len(report) == 2 * (len(r.ALL_TABLES) + 1) and {row.state for row in report} == {r.TABLE_DONE, r.COMMITTED}
     assert len(store.committed_runs(spark)) == 2
 
 
@@ -60,11 +60,33 @@ def test_interrupted_run_is_invisible(spark, sf01, scratch_dir):
 def test_audit_archive_runs_once(spark, sf01, scratch_dir):
     t = Tables(spark, sf01)
     store = r.RetentionStore(scratch_dir)
-    first = r.archive_audit_run(t, store)
-    assert_same(first, r.RETENTION_ARCHIVE_AUDIT_LOGS_SQL, sf01)
-    assert r.archive_audit_run(t, store).count() == 0
+    first = r.archive_log_run(t, store, "audit_logs")
+    assert_same(first.drop("old_value", "new_value"), r.RETENTION_ARCHIVE_AUDIT_LOGS_SQL, sf01)
+    assert r.archive_log_run(t, store, "audit_logs").count() == 0
     active = store.active_tables(t).read("audit_logs")
     assert active.count() + first.count() == t.read("audit_logs").select("audit_id").distinct().count()
     # A later full run starts from the audit rows left active and moves no audit row again.
     counts = {row.table_name: row.archived_rows for row in r.run_policy(t, store).collect()}
     assert counts["audit_logs"] == 0 and counts["appointments"] > 0
+
+
+def test_stopped_error_log_run_moves_each_row_once(spark, sf01, scratch_dir, monkeypatch):
+    t = Tables(spark, sf01)
+    store = r.RetentionStore(scratch_dir)
+
+    def stop(*_):
+        raise OSError("storage is gone")
+
+    with monkeypatch.context() as m:  # stops after the archive rows are written
+        m.setattr(r.RetentionStore, "active_path", stop)
+        with pytest.raises(OSError):
+            r.archive_log_run(t, store, "error_logs")
+    assert [row.state for row in r.run_report(spark, store).collect()] == [r.FAILED]
+    moved = {row.error_id for row in r.archive_log_run(t, store, "error_logs").collect()}
+    left = {row.error_id for row in store.active_tables(t).read("error_logs").collect()}
+    cutoff = r.cutoff_for(r.DEFAULT_AS_OF)
+    rows = t.read("error_logs").collect()
+    assert moved == {row.error_id for row in rows if row.error_date < cutoff} and moved
+    assert left == {row.error_id for row in rows} - moved
+    assert store.archived(spark, "error_logs").count() == len(moved)
+    assert r.archive_log_run(t, store, "error_logs").count() == 0
