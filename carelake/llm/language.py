@@ -84,7 +84,8 @@ def fit_language_model(labelled: DataFrame, rows_per_language: int = 3000) -> La
     known = labelled.where("text is not null and lang is not null").select("doc_id", "text", "lang")
     share = known.groupBy("lang").agg((F.lit(float(rows_per_language)) / F.count(F.lit(1))).alias("share"))
     drawn = F.pmod(F.xxhash64(F.lit("sample"), F.col("doc_id")), F.lit(1 << 20)) < F.col("share") * (1 << 20)
-    sample = known.join(share, "lang").where(drawn).select("text", "lang").repartition(SAMPLE_TASKS)
+    # One row per language: sent to all tasks, so that no text moves before it is drawn.
+    sample = known.join(F.broadcast(share), "lang").where(drawn).select("text", "lang").repartition(SAMPLE_TASKS)
     sums: dict[str, np.ndarray] = {}
     for row in sample.mapInArrow(_frequencies, "lang string, sums binary").toLocalIterator():
         sums.setdefault(row.lang, np.zeros(FEATURES))[:] += np.frombuffer(row.sums)
