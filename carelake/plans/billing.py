@@ -17,28 +17,46 @@ from carelake.functions.semantics import (
     DEFAULT_AS_OF,
     bill_status_norm,
     date_lit,
+    eq_opt,
     full_name,
     pct,
     ratio,
     ts_lit,
+    where_opt,
     within_days,
 )
 from carelake.functions.sqltext import div_sql, pct_sql
-from carelake.operators.grouping import modal, share_of_total
+from carelake.operators.grouping import share_of_total
 from carelake.operators.paging import paginate
 from carelake.operators.ranking import dense_rank_desc, top_with_ties
-from carelake.plans.common import payments, payments_by_bill, visit_departments, with_department
+from carelake.plans.common import bill_payments, payments, payments_by_bill, visit_departments, with_department
 from carelake.session import ensure_checkpoint_dir
 from carelake.sources.tables import Tables
 
 D14 = "decimal(14,2)"
 
 
+def _department_bills(t: Tables, department: str | None) -> DataFrame:
+    """All bills, or those whose visit took place in ``department``."""
+    if department is None:
+        return t.bills
+    return eq_opt(with_department(t, t.bills), "department_name", department).select(t.bills.columns)
+
+
+def _most_frequent(value: str, count: str):
+    """The value with the highest count among a group's (value, count) rows; ties go to the smallest, nulls never win."""
+    return F.min(F.when(F.col(value).isNotNull(), F.struct((-F.col(count)).alias("_neg"), F.col(value).alias("_v"))))["_v"]
+
+
 # ---------------------------------------------------------------- payment methods
-def payment_methods(t: Tables) -> DataFrame:
+def payment_methods(t: Tables, start=None, end=None, method: str | None = None, department: str | None = None) -> DataFrame:
     """Per payment method: count, sum, average, extremes, first and last day,
-    spread in days, and shares of value and volume."""
-    g = payments(t).groupBy("payment_method").agg(
+    spread in days, and shares of value and volume among the chosen payments."""
+    chosen = eq_opt(where_opt(t.payments, within_days(F.col("payment_date"), start, end)), "payment_method", method)
+    p = payments(t.with_frames(payments=chosen))
+    if department is not None:
+        p = p.join(_department_bills(t, department).select("bill_id"), "bill_id", "left_semi")
+    g = p.groupBy("payment_method").agg(
         F.count(F.lit(1)).alias("payment_count"),
         F.sum("amount").cast(D14).alias("total_amount"),
         F.min("amount").alias("min_amount"),
@@ -86,15 +104,18 @@ def unpaid_bills(
     aging: str | None = None,
     department: str | None = None,
     min_balance=None,
+    status: str | None = None,
     page: int | None = None,
     page_size: int | None = None,
 ) -> DataFrame:
     """Every open bill (Unpaid or partly paid) with days outstanding, aging
-    bucket, payment count and last payment. With ``page``, one page ordered
-    by aging bucket (oldest first), days outstanding and bill id."""
+    bucket, payment count and last payment. ``status`` keeps Unpaid or
+    Partially Paid bills (both spellings). With ``page``, one page ordered by aging bucket (oldest first), days outstanding and bill id."""
     bills = t.bills.where(F.col("bill_status").isin("Unpaid", "Partially Paid", "Partial"))
     if min_balance is not None:
         bills = bills.where(F.col("balance") >= F.lit(min_balance))
+    if status is not None:
+        bills = bills.where(bill_status_norm(F.col("bill_status")) == status)
     pay = payments_by_bill(t).select("bill_id", "payment_count", "last_payment_date")
     depts = visit_departments(t).select("appointment_id", "department_name")
     days = F.datediff(date_lit(as_of), F.to_date("created_date"))
@@ -343,7 +364,7 @@ def monthly_revenue(t: Tables, year: int = 2025, department: str | None = None)
         bills = bills.where(F.col("department_name") == department)
     ins = F.col("payment_method") == "Insurance"
     pay = (
-        payments(t)
+        bill_payments(t)
         .join(t.bills.where(in_year).select("bill_id"), "bill_id", "left_semi")
         .groupBy("bill_id")
         .agg(
@@ -418,13 +439,18 @@ FROM g
 
 
 # ---------------------------------------------------------------- revenue trend
-def revenue_trend(t: Tables) -> DataFrame:
+def revenue_trend(t: Tables, year: int | None = None, department: str | None = None) -> DataFrame:
     """Monthly billed and collected with gap, rate, year-to-date billed and
-    change against the previous month that has bills."""
-    billed = t.bills.groupBy(
+    change against the previous month that has bills, also where ``year``
+    leaves that month out."""
+    bills = _department_bills(t, department)
+    paid = payments(t)
+    if department is not None:
+        paid = paid.join(bills.select("bill_id"), "bill_id", "left_semi")
+    billed = bills.groupBy(
         F.year("created_date").alias("year"), F.month("created_date").alias("month")
     ).agg(F.sum("total_amount").cast(D14).alias("billed"))
-    collected = payments(t).groupBy(
+    collected = paid.groupBy(
         F.year("payment_date").alias("year"), F.month("payment_date").alias("month")
     ).agg(F.sum("amount").cast(D14).alias("collected"))
     m = billed.join(collected, ["year", "month"], "left").withColumn(
@@ -434,7 +460,7 @@ def revenue_trend(t: Tables) -> DataFrame:
     ytd = Window.partitionBy("year").orderBy("month").rowsBetween(Window.unboundedPreceding, 0)
     prev = F.lag("billed").over(Window.orderBy("year", "month"))
     m = m.withColumn("_prev", prev)
-    return m.select(
+    trend = m.select(
         F.col("year").cast("int").alias("year"),
         F.col("month").cast("int").alias("month"),
         "billed",
@@ -445,6 +471,7 @@ def revenue_trend(t: Tables) -> DataFrame:
         (F.col("billed") - F.col("_prev")).cast(D14).alias("mom_change"),
         pct(F.col("billed") - F.col("_prev"), F.col("_prev")).alias("mom_pct"),
     )
+    return eq_opt(trend, "year", year)
 
 
 REVENUE_TREND_SQL = f"""
@@ -480,17 +507,26 @@ def _patient_bill_facts(t: Tables) -> DataFrame:
 
 
 def patient_ltv(t: Tables) -> DataFrame:
-    """Lifetime value per billed patient with a dense rank by amount paid."""
-    facts = _patient_bill_facts(t)
-    per = facts.groupBy("patient_id").agg(
-        F.count(F.lit(1)).alias("bill_count"),
-        F.sum("total_amount").cast(D14).alias("total_billed"),
-        F.coalesce(F.sum("payments_total"), F.lit(0)).cast(D14).alias("total_paid"),
-        F.min("appointment_date").alias("first_visit"),
-        F.max("appointment_date").alias("last_visit"),
+    """Lifetime value per billed patient with a dense rank by amount paid.
+
+    Bills are folded to one row per patient and department first; both the
+    totals and the most visited department come from those rows.
+    """
+    by_department = _patient_bill_facts(t).groupBy("patient_id", "department_name").agg(
+        F.count(F.lit(1)).alias("_n"),
+        F.sum("total_amount").alias("_billed"),
+        F.sum("payments_total").alias("_paid"),
+        F.min("appointment_date").alias("_first"),
+        F.max("appointment_date").alias("_last"),
+    )
+    per = by_department.groupBy("patient_id").agg(
+        F.sum("_n").alias("bill_count"),
+        F.sum("_billed").cast(D14).alias("total_billed"),
+        F.coalesce(F.sum("_paid"), F.lit(0)).cast(D14).alias("total_paid"),
+        F.min("_first").alias("first_visit"),
+        F.max("_last").alias("last_visit"),
+        _most_frequent("department_name", "_n").alias("top_department"),
     )
-    fav = modal(facts, ["patient_id"], "department_name", "top_department")
-    per = per.join(fav, "patient_id", "left")
     ranked = dense_rank_desc(per, "total_paid", "ltv_rank", ["patient_id"])
     return ranked.select(
         "patient_id", "bill_count", "total_billed", "total_paid", "first_visit", "last_visit",
@@ -519,8 +555,9 @@ FROM per LEFT JOIN fav ON fav.patient_id = per.patient_id
 
 
 # ---------------------------------------------------------------- top patients
-def top_patients(t: Tables, top_n: int = 10, start=None, end=None) -> DataFrame:
+def top_patients(t: Tables, top_n: int = 10, start=None, end=None, department: str | None = None, min_paid=None) -> DataFrame:
     """The top-N patients by amount paid in a period; ties at the cut are kept.
+    ``department`` counts only payments for its visits.
 
     Payments are read once, folded to one row per (patient, method), and
     that compact table (checkpointed) gives totals, ranks and favourite
@@ -528,7 +565,7 @@ def top_patients(t: Tables, top_n: int = 10, start=None, end=None) -> DataFrame:
     """
     ensure_checkpoint_dir(t.spark)
     p = payments(t, within_days(F.col("payment_date"), start, end))
-    p = p.join(t.bills.select("bill_id", "patient_id"), "bill_id", "inner")
+    p = p.join(_department_bills(t, department).select("bill_id", "patient_id"), "bill_id", "inner")
     by_method = (
         p.groupBy("patient_id", "payment_method")
         .agg(F.sum("amount").alias("_paid"), F.count(F.lit(1)).alias("_n"))
@@ -538,6 +575,8 @@ def top_patients(t: Tables, top_n: int = 10, start=None, end=None) -> DataFrame:
         F.sum("_paid").cast(D14).alias("total_paid"),
         F.sum("_n").cast("bigint").alias("payment_count"),
     )
+    if min_paid is not None:
+        per = per.where(F.col("total_paid") >= F.lit(min_paid))
     ranked = top_with_ties(per, "total_paid", top_n)
     chosen = by_method.join(ranked.select("patient_id"), "patient_id", "left_semi")
     best = F.min(F.struct((-F.col("_n")).alias("_neg"), F.col("payment_method").alias("_m")))
@@ -566,8 +605,9 @@ def patient_financials(
 ) -> DataFrame:
     """Per patient account: bills, billed, paid, balance, payments, last
     payment, favourite method and collection risk tier. Bills and payments
-    are summed separately so a bill counts once. With ``page``, one page
-    (at most 100 rows) by balance, highest first."""
+    are summed separately so a bill counts once; payments are folded once, to
+    one row per patient and method. With ``page``, one page by balance, highest
+    first."""
     bills = t.bills
     if bill_status is not None:
         # Patients with at least one bill in the given (normalised) status.
@@ -578,19 +618,16 @@ def patient_financials(
         F.sum("total_amount").cast(D14).alias("total_billed"),
         F.sum("balance").cast(D14).alias("balance"),
     )
-    pp = payments(t).join(bills.select("bill_id", "patient_id"), "bill_id", "inner")
-    per_pay = pp.groupBy("patient_id").agg(
-        F.sum("amount").cast(D14).alias("total_paid"),
-        F.count(F.lit(1)).alias("payment_count"),
-        F.max("payment_date").alias("last_payment_date"),
+    by_method = bill_payments(t).join(bills.select("bill_id", "patient_id"), "bill_id").groupBy("patient_id", "payment_method").agg(
+        F.sum("amount").alias("_paid"), F.count(F.lit(1)).alias("_n"), F.max("payment_date").alias("_last")
     )
-    fav = modal(pp, ["patient_id"], "payment_method", "top_method")
-    out = (
-        per_bill.where(F.col("balance") >= F.lit(min_balance))
-        .join(per_pay, "patient_id", "left")
-        .join(fav, "patient_id", "left")
+    per_pay = by_method.groupBy("patient_id").agg(
+        F.sum("_paid").cast(D14).alias("total_paid"),
+        F.sum("_n").alias("payment_count"),
+        F.max("_last").alias("last_payment_date"),
+        _most_frequent("payment_method", "_n").alias("top_method"),
     )
-    out = out.select(
+    out = per_bill.where(F.col("balance") >= F.lit(min_balance)).join(per_pay, "patient_id", "left").select(
         "patient_id",
         "bill_count",
         "total_billed",

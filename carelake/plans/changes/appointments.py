@@ -2,8 +2,9 @@
 and deletes.
 
 Requests on one appointment apply in (received_at, request_id) order, each
-from the state left by the requests accepted before it; that sequential part
-runs through ``fold_in_order``. Checks that do not depend on order are
+from the state left by the requests accepted before it. An outcome ends a
+visit, so its first valid request decides; lifecycle moves can follow each
+other and run through ``fold_in_order``. Checks that do not depend on order are
 column expressions evaluated before it.
 """
 
@@ -67,16 +68,6 @@ def status_requests(t: Tables) -> DataFrame:
 
 
 # ---------------------------------------------------------------- outcomes
-OUTCOME_SCHEMA = T.StructType(
-    [
-        T.StructField("request_id", T.LongType()),
-        T.StructField("appointment_id", T.LongType()),
-        T.StructField("accepted", T.BooleanType()),
-        T.StructField("reason_code", T.IntegerType()),
-        T.StructField("outcome", T.StringType()),
-    ]
-)
-
 # Reason codes of outcome requests, in the order they are checked.
 BAD_APPOINTMENT_ID = 50010
 BAD_OUTCOME = 50011
@@ -87,26 +78,6 @@ NOT_SCHEDULED = 50015
 PAID_VISIT_CANCELLED = 50016
 
 
-def _outcome_step(state: dict, row: dict) -> tuple[dict, dict]:
-    code = row["static_code"]
-    if code is None or code != code:
-        code = None
-        if state["status"] != "Scheduled":
-            code = NOT_SCHEDULED
-        elif row["outcome"] == "Cancelled" and row["_paid_bill"]:
-            code = PAID_VISIT_CANCELLED
-        else:
-            state = {"status": row["outcome"]}
-    out = {
-        "request_id": row["request_id"],
-        "appointment_id": row["appointment_id"],
-        "accepted": code is None,
-        "reason_code": code,
-        "outcome": row["outcome"] if code is None else None,
-    }
-    return state, out
-
-
 def appointment_outcomes(t: Tables) -> DataFrame:
     """Record outcomes (Completed, No-Show, Cancelled) of scheduled visits.
 
@@ -128,27 +99,30 @@ def appointment_outcomes(t: Tables) -> DataFrame:
         .when(F.col("_actor_known").isNull(), UNKNOWN_ACTOR)
         .when(F.col("_known").isNull(), UNKNOWN_APPOINTMENT)
     )
-    req = req.withColumn("static_code", static.cast("int")).withColumn(
-        "_paid_bill", F.coalesce("_paid_bill", F.lit(False))
-    )
-    folded = fold_in_order(
-        req.where(F.col("_known").isNotNull()).select(
-            "request_id", "received_at", "appointment_id", "outcome", "static_code", "_paid_bill", "_cur_status"
-        ),
+    ensure_checkpoint_dir(t.spark)
+    checked = req.select(
+        "request_id",
         "appointment_id",
-        ["received_at", "request_id"],
-        lambda row: {"status": row["_cur_status"]},
-        _outcome_step,
-        OUTCOME_SCHEMA,
+        "outcome",
+        F.struct("received_at", "request_id").alias("_turn"),
+        static.cast("int").alias("_code"),
+        F.col("_cur_status").eqNullSafe("Scheduled").alias("_open"),
+        (F.col("outcome").eqNullSafe("Cancelled") & F.col("_paid_bill").isNotNull()).alias("_cancels_paid"),
+    ).checkpoint()
+    deciding = checked.where(F.col("_code").isNull() & F.col("_open") & ~F.col("_cancels_paid"))
+    decided = checked.join(deciding.groupBy("appointment_id").agg(F.min("_turn").alias("_decided")), "appointment_id", "left")
+    code = (
+        F.when(F.col("_code").isNotNull(), F.col("_code"))
+        .when(~F.col("_open") | (F.col("_decided") < F.col("_turn")), NOT_SCHEDULED)
+        .when(F.col("_cancels_paid"), PAID_VISIT_CANCELLED)
     )
-    unknown = req.where(F.col("_known").isNull()).select(
+    return decided.select(
         "request_id",
         "appointment_id",
-        F.lit(False).alias("accepted"),
-        F.col("static_code").alias("reason_code"),
-        F.lit(None).cast("string").alias("outcome"),
+        code.isNull().alias("accepted"),
+        code.cast("int").alias("reason_code"),
+        F.when(code.isNull(), F.col("outcome")).alias("outcome"),
     )
-    return folded.unionByName(unknown)
 
 
 # ---------------------------------------------------------------- lifecycle moves

@@ -25,9 +25,18 @@ def with_department(t: Tables, rows: DataFrame) -> DataFrame:
     return rows.join(visit_departments(t).select("appointment_id", "department_name"), "appointment_id", "left")
 
 
+def bill_payments(t: Tables) -> DataFrame:
+    """Payments laid out by bill, with resent copies removed.
+
+    Copies name the same bill, so this one shuffle also serves every join and
+    sum by bill that follows.
+    """
+    return t.read("payments").repartition("bill_id").dropDuplicates(["bill_id", "payment_id"])
+
+
 def payments_by_bill(t: Tables) -> DataFrame:
     """One row per bill with payments: total, count and latest payment time."""
-    return payments(t).groupBy("bill_id").agg(
+    return bill_payments(t).groupBy("bill_id").agg(
         F.sum("amount").cast("decimal(14,2)").alias("payments_total"),
         F.count(F.lit(1)).alias("payment_count"),
         F.max("payment_date").alias("last_payment_date"),

@@ -15,6 +15,7 @@ from carelake.functions.semantics import (
     MISSED_STATUSES,
     as_date,
     date_lit,
+    eq_opt,
     full_name,
     pct,
     ts_lit,
@@ -132,12 +133,15 @@ FROM v LEFT JOIN patients p ON p.patient_id = v.patient_id LEFT JOIN doctors doc
 
 # ---------------------------------------------------------------- missed visits
 def missed_appointments(
-    t: Tables, as_of: dt.datetime = DEFAULT_AS_OF, start=None, end=None, status=None, department=None
+    t: Tables, as_of: dt.datetime = DEFAULT_AS_OF, start=None, end=None, status=None, department=None, max_other_missed: int | None = None
 ) -> DataFrame:
     """No-show and cancelled visits with contact details, the patient's other
-    missed visits (any date) and an insurance flag."""
+    missed visits (any date) and an insurance flag. ``max_other_missed`` leaves
+    out patients who missed more visits than that besides."""
     missed = t.appointments.where(F.col("status").isin(*MISSED_STATUSES))
     others = missed.groupBy("patient_id").agg((F.count(F.lit(1)) - 1).alias("other_missed"))
+    if max_other_missed is not None:
+        missed = missed.join(others.where(F.col("other_missed") <= max_other_missed), "patient_id", "left_semi")
     v = where_opt(missed, within_days(F.col("appointment_date"), start, end))
     if status is not None:
         v = v.where(F.col("status") == status)
@@ -291,9 +295,15 @@ FROM g
 
 
 # ---------------------------------------------------------------- busiest weekday / hour
-def busiest_weekday(t: Tables) -> DataFrame:
+def _chosen_visits(t: Tables, start, end, department: str | None) -> DataFrame:
+    """Visits of a range of days with their department, of one department if named."""
+    visits = _with_department(t, where_opt(t.appointments, within_days(F.col("appointment_date"), start, end)))
+    return eq_opt(visits, "department_name", department)
+
+
+def busiest_weekday(t: Tables, start=None, end=None, department: str | None = None) -> DataFrame:
     """Visit counts and completion rate by ISO weekday (1 = Monday) and department."""
-    v = _with_department(t, t.appointments)
+    v = _chosen_visits(t, start, end, department)
     g = v.groupBy(
         (F.weekday("appointment_date") + 1).alias("weekday"),
         F.date_format("appointment_date", "EEEE").alias("weekday_name"),
@@ -325,9 +335,9 @@ FROM g
 """
 
 
-def busiest_hour(t: Tables) -> DataFrame:
-    """Visit counts by hour of day and department, with each cell's share of all visits."""
-    v = _with_department(t, t.appointments)
+def busiest_hour(t: Tables, start=None, end=None, department: str | None = None) -> DataFrame:
+    """Visit counts by hour of day and department, with each cell's share of all chosen visits."""
+    v = _chosen_visits(t, start, end, department)
     g = v.groupBy(F.hour("appointment_date").alias("hour"), "department_name").agg(
         F.count(F.lit(1)).alias("total"),
         count_where(F.col("status") == "Completed").alias("completed"),

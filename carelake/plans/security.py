@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from carelake.functions.labels import inactivity_tier, outside_hours
-from carelake.functions.semantics import DEFAULT_AS_OF, date_lit, pct, ts_lit, where_opt, within_days
+from carelake.functions.semantics import DEFAULT_AS_OF, date_lit, eq_opt, pct, ts_lit, where_opt, within_days
 from carelake.functions.sqltext import pct_sql
 from carelake.operators.components import connected_components
 from carelake.operators.grouping import count_where, duplicate_groups
@@ -23,8 +23,9 @@ from carelake.session import ensure_checkpoint_dir
 from carelake.sources.tables import Tables
 
 
-def audit_rows(t: Tables) -> DataFrame:
-    return t.unique("audit_logs")
+def audit_rows(t: Tables, start=None, end=None) -> DataFrame:
+    """Audit rows of a range of days, replayed ones once."""
+    return t.unique("audit_logs", within_days(F.col("action_date"), start, end))
 
 
 def _users(t: Tables, *cols: str) -> DataFrame:
@@ -34,10 +35,12 @@ def _users(t: Tables, *cols: str) -> DataFrame:
 # ---------------------------------------------------------------- audit detail
 def audit_detail(
     t: Tables, start=None, end=None, user_id=None, table_name=None, action_type=None,
+    username: str | None = None, role: str | None = None, outside_only: bool = False,
     page: int | None = None, page_size: int | None = None,
 ) -> DataFrame:
-    """Audit rows with user, role, day, hour and an outside-hours flag. With
-    ``page``, one page, newest first."""
+    """Audit rows with user, role, day, hour and an outside-hours flag;
+    ``outside_only`` keeps those outside business hours. With ``page``, one
+    page, newest first."""
     a = t.read("audit_logs")
     a = where_opt(a, within_days(F.col("action_date"), start, end))
     if user_id is not None:
@@ -46,6 +49,8 @@ def audit_detail(
         a = a.where(F.col("table_name") == table_name)
     if action_type is not None:
         a = a.where(F.col("action_type") == action_type)
+    if outside_only:
+        a = a.where(outside_hours(F.col("action_date")) == 1)
     a = a.dropDuplicates(["audit_id"]).withColumnRenamed("performed_by_user_id", "user_id")
     out = a.join(_users(t, "username", "role_name"), "user_id", "left").select(
         "audit_id",
@@ -59,6 +64,7 @@ def audit_detail(
         F.hour("action_date").alias("action_hour"),
         outside_hours(F.col("action_date")).alias("outside_hours"),
     )
+    out = eq_opt(eq_opt(out, "username", username), "role_name", role)
     if page is not None:
         out = paginate(out, [F.col("action_date").desc()], ["audit_id"], page, page_size)
     return out
@@ -121,10 +127,12 @@ FROM g LEFT JOIN staff_users u ON u.user_id = g.user_id
 
 # ---------------------------------------------------------------- account risk
 def inactive_accounts(
-    t: Tables, as_of: dt.datetime = DEFAULT_AS_OF, tier: str | None = None, role: str | None = None
+    t: Tables, as_of: dt.datetime = DEFAULT_AS_OF, tier: str | None = None, role: str | None = None,
+    min_days: int | None = None, include_disabled: bool = True,
 ) -> DataFrame:
     """Per staff account: days since login, inactivity tier, audit activity
-    in total and in the 30 days before the as-of instant."""
+    in total and in the 30 days before the as-of instant. ``min_days`` keeps
+    accounts without a login for that long, or ever."""
     since = as_of - dt.timedelta(days=30)
     recent = (F.col("action_date") >= ts_lit(since)) & (F.col("action_date") < ts_lit(as_of))
     act = audit_rows(t).groupBy(F.col("performed_by_user_id").alias("user_id")).agg(
@@ -151,7 +159,9 @@ def inactive_accounts(
         out = out.where(F.col("tier") == tier)
     if role is not None:
         out = out.where(F.col("role_name") == role)
-    return out
+    if min_days is not None:
+        out = out.where(F.col("days_since_login").isNull() | (F.col("days_since_login") >= min_days))
+    return out if include_disabled else out.where("is_active")
 
 
 INACTIVE_ACCOUNTS_SQL = """
@@ -222,21 +232,30 @@ FROM patients WHERE email IS NOT NULL GROUP BY 1 HAVING count(*) > 1
 
 
 # ---------------------------------------------------------------- daily activity
-def daily_activity(t: Tables) -> DataFrame:
+def daily_activity(t: Tables, start=None, end=None) -> DataFrame:
     """Audit actions per day by type, with a rolling mean over the day and
-    the six preceding days that have rows, deviation and anomaly flag."""
-    at = F.col("action_type")
-    d = audit_rows(t).groupBy(F.to_date("action_date").alias("day")).agg(
-        F.count(F.lit(1)).alias("total"),
-        count_where(at == "INSERT").alias("inserts"),
-        count_where(at == "UPDATE").alias("updates"),
-        count_where(at == "DELETE").alias("deletes"),
+    the six preceding days that have rows, deviation and anomaly flag.
+
+    Days before ``start`` still count in the means. Rows are folded per day,
+    action, user and table before distinct users and tables are counted.
+    """
+    folded = audit_rows(t, end=end).groupBy(
+        F.to_date("action_date").alias("day"), "action_type", "performed_by_user_id", "table_name"
+    ).agg(F.count(F.lit(1)).alias("_n"))
+    of_type = lambda kind: F.coalesce(F.sum(F.when(F.col("action_type") == kind, F.col("_n"))), F.lit(0))
+    d = folded.groupBy("day").agg(
+        F.sum("_n").alias("total"),
+        of_type("INSERT").alias("inserts"),
+        of_type("UPDATE").alias("updates"),
+        of_type("DELETE").alias("deletes"),
         F.countDistinct("performed_by_user_id").alias("distinct_users"),
         F.countDistinct("table_name").alias("distinct_tables"),
     )
     # One row per day: the ordered window covers a few thousand rows at most.
     seven = Window.orderBy("day").rowsBetween(-6, 0)
     d = d.withColumn("_s", F.sum("total").over(seven)).withColumn("_n", F.count(F.lit(1)).over(seven))
+    if start is not None:
+        d = d.where(F.col("day") >= date_lit(start))
     deviation = pct(F.col("total") * F.col("_n") - F.col("_s"), F.col("_s"))
     return d.select(
         "day",
@@ -268,7 +287,7 @@ FROM w
 
 
 # ---------------------------------------------------------------- top users
-def top_users(t: Tables, top_n: int = 10) -> DataFrame:
+def top_users(t: Tables, top_n: int = 10, start=None, end=None) -> DataFrame:
     """The most active users by audit actions (ties at the cut kept), with
     active days and their dominant table and action.
 
@@ -277,7 +296,7 @@ def top_users(t: Tables, top_n: int = 10) -> DataFrame:
     """
     ensure_checkpoint_dir(t.spark)
     grain = (
-        audit_rows(t)
+        audit_rows(t, start, end)
         .groupBy(
             F.col("performed_by_user_id").alias("user_id"),
             "table_name",
