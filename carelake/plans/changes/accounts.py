@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from carelake.functions.labels import idle_tier
 from carelake.functions.semantics import DEFAULT_AS_OF, date_lit
 from carelake.session import new_run_dir
-from carelake.sinks.writes import ChangeOutputs, audit_frame, kv_text, next_ids, run_instant
+from carelake.sinks.writes import ChangeOutputs, audit_frame, audit_ids, kv_text, run_instant
 from carelake.sources.tables import Tables
 
 
@@ -72,7 +72,7 @@ def enforce_inactivity_policy(
         )
         audit = audit_frame(
             hits,
-            next_ids(t.read("audit_logs"), "audit_id") + F.col("user_id"),
+            audit_ids(t.read("audit_logs"), "accounts", F.col("user_id")),
             F.lit(actor_user_id),
             "Users",
             "UPDATE",

@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 
 from carelake.operators.ordered import fold_in_order
 from carelake.session import ensure_checkpoint_dir, new_run_dir
-from carelake.sinks.writes import ChangeOutputs, audit_frame, kv_text, next_ids, run_instant
+from carelake.sinks.writes import ChangeOutputs, audit_frame, audit_ids, kv_text, run_instant
 from carelake.sources.requests import requests_of, text_time
 from carelake.sources.tables import Tables
 
@@ -202,7 +202,7 @@ def write_status_changes(t: Tables, decisions: DataFrame, out: ChangeOutputs) ->
     order = F.struct("received_at", "request_id")
     final = ok.groupBy("appointment_id").agg(
         F.max_by("to_status", order).alias("_status"),
-        F.max_by("new_date", F.when(F.col("new_date").isNotNull(), order)).alias("_date"),
+        F.max_by("new_date", F.when(F.col("to_status") == "Scheduled", order)).alias("_date"),  # only a reschedule moves a visit
         F.max_by("_new_reason", F.when(F.col("_new_reason").isNotNull(), order)).alias("_reason"),
         F.max_by("actor_user_id", order).alias("_actor"),
         F.max("request_id").alias("_last"),
@@ -219,10 +219,9 @@ def write_status_changes(t: Tables, decisions: DataFrame, out: ChangeOutputs) ->
         F.col("_last").isNotNull()
         & ((status != F.col("status")) | (date != F.col("appointment_date")) | (reason != F.col("reason")))
     )
-    base = next_ids(t.read("audit_logs"), "audit_id")
     audit = audit_frame(
         changed,
-        base + F.col("_last"),
+        audit_ids(t.read("audit_logs"), "visits", F.col("_last")),
         F.col("_actor"),
         "Appointments",
         "UPDATE",

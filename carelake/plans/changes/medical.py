@@ -25,7 +25,7 @@ from pyspark.sql import types as T
 
 from carelake.operators.ordered import fold_in_order
 from carelake.session import ensure_checkpoint_dir, new_run_dir
-from carelake.sinks.writes import ChangeOutputs, audit_frame, kv_text, next_ids, run_instant
+from carelake.sinks.writes import ChangeOutputs, audit_frame, audit_ids, kv_text, run_instant
 from carelake.sources.tables import Tables
 
 DELETE_WINDOW_DAYS = 7
@@ -119,7 +119,7 @@ def write_record_changes(t: Tables, decisions: DataFrame, out: ChangeOutputs) ->
     new["prescriptions"] = F.when(F.col("_new.created_date").eqNullSafe(F.col("created_date")), F.col("prescriptions")).otherwise(none)
     final = final.select(*[F.when(F.col("_new").isNotNull(), new[c]).otherwise(F.col(c)).alias(c) if c in new else F.col(c) for c in stored.columns])
     text = kv_text([("RecordID", F.col("record_id")), ("AppointmentID", F.col("visit")), ("Diagnosis", F.col("diagnosis"))])
-    audit = audit_frame(ok, next_ids(t.read("audit_logs"), "audit_id") + F.col("edit_id"), F.col("actor_user_id"), "MedicalRecords", F.col("action"), None, text, run_instant())
+    audit = audit_frame(ok, audit_ids(t.read("audit_logs"), "record edits", F.col("edit_id")), F.col("actor_user_id"), "MedicalRecords", F.col("action"), None, text, run_instant())
     return {"medical_records": out.write(final, "medical_records"), "audit": out.write(audit, "audit")}
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from carelake.plans.security import name_key
 from carelake.session import ensure_checkpoint_dir, new_run_dir
-from carelake.sinks.writes import ChangeOutputs, audit_frame, kv_text, next_ids, run_instant
+from carelake.sinks.writes import ChangeOutputs, audit_frame, audit_ids, kv_text, run_instant
 from carelake.sources.tables import Tables
 
 
@@ -53,7 +53,7 @@ def write_merge(t: Tables, members: DataFrame, merged: DataFrame, out: ChangeOut
         return out.write(moved.select(rows.columns), name)
 
     audit = audit_frame(
-        gone, next_ids(t.read("audit_logs"), "audit_id") + F.col("patient_id"), F.lit(None), "Patients", "DELETE",
+        gone, audit_ids(t.read("audit_logs"), "merged patients", F.col("patient_id")), F.lit(None), "Patients", "DELETE",
         kv_text([("PatientID", F.col("patient_id"))]), kv_text([("PatientID", F.col("survivor"))]), run_instant(),
     )
     return {

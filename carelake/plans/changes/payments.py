@@ -19,7 +19,7 @@ from pyspark.sql import types as T
 from carelake.operators.ordered import fold_in_order
 from carelake.plans.common import payments as unique_payments
 from carelake.session import ensure_checkpoint_dir, new_run_dir
-from carelake.sinks.writes import ChangeOutputs, audit_frame, kv_text, next_ids, run_instant
+from carelake.sinks.writes import ChangeOutputs, audit_frame, audit_ids, kv_text, next_ids, run_instant
 from carelake.sources.requests import requests_of, text_time
 from carelake.sources.tables import Tables
 
@@ -83,7 +83,7 @@ def payment_requests(t: Tables) -> DataFrame:
     static = (
         F.when(F.col("bill_id").isNull() | (F.col("bill_id") <= 0), BAD_BILL_ID)
         .when(F.col("amount").isNull() | (F.col("amount") <= 0), BAD_AMOUNT)
-        .when(F.col("method").isNull() | (F.trim("method") == ""), BLANK_METHOD)
+        .when(F.col("method").isNull() | F.col("method").rlike(r"^\s*$"), BLANK_METHOD)
         .when(F.col("actor_user_id") <= 0, BAD_ACTOR_ID)
         .when(F.col("_actor_known").isNull(), UNKNOWN_ACTOR)
         .when(F.col("_bill_known").isNull(), UNKNOWN_BILL)
@@ -150,7 +150,7 @@ def payments_apply(t: Tables) -> DataFrame:
 
 def write_payment_outputs(t: Tables, decisions: DataFrame, out: ChangeOutputs) -> dict[str, str]:
     """Write updated bills, accepted payments, audit rows and rejected requests."""
-    req = payment_requests(t).select("request_id", "actor_user_id", "method", "reference", "paid_at")
+    req = payment_requests(t).select("request_id", "received_at", "actor_user_id", "method", "reference", "paid_at")
     d = decisions.join(req, "request_id")
     accepted = d.where(F.col("accepted"))
     base_payment = next_ids(t.read("payments"), "payment_id")
@@ -163,10 +163,11 @@ def write_payment_outputs(t: Tables, decisions: DataFrame, out: ChangeOutputs) -
         F.col("method").alias("payment_method"),
         F.coalesce(F.col("reference"), auto_ref).alias("reference_number"),
         "actor_user_id",
+        "received_at",
         "request_id",
     )
     per_bill = new_payments.groupBy("bill_id").agg(
-        F.sum("amount").alias("_add"), F.max("request_id").alias("_last_request"), F.max_by("actor_user_id", "request_id").alias("_actor")
+        F.sum("amount").alias("_add"), F.max("request_id").alias("_last_request"), F.max_by("actor_user_id", F.struct("received_at", "request_id")).alias("_actor")
     )
     bills = t.bills.join(per_bill, "bill_id", "left")
     paid = (F.col("paid_amount") + F.coalesce("_add", F.lit(0))).cast(MONEY)
@@ -177,11 +178,11 @@ def write_payment_outputs(t: Tables, decisions: DataFrame, out: ChangeOutputs) -
         F.when(F.col("_add").isNotNull(), derived_status_col(balance, paid)).otherwise(F.col("bill_status")).alias("bill_status"),
         "created_date",
     )
-    base_audit = next_ids(t.read("audit_logs"), "audit_id")
+    audit_logs = t.read("audit_logs")
     now = run_instant()
     pay_audit = audit_frame(
         new_payments,
-        base_audit + F.col("request_id") * 2,
+        audit_ids(audit_logs, "payments", F.col("request_id")),
         F.col("actor_user_id"),
         "Payments",
         "INSERT",
@@ -192,7 +193,7 @@ def write_payment_outputs(t: Tables, decisions: DataFrame, out: ChangeOutputs) -
     changed = bills.where(F.col("_add").isNotNull())
     bill_audit = audit_frame(
         changed,
-        base_audit + F.col("_last_request") * 2 + 1,
+        audit_ids(audit_logs, "paid bills", F.col("_last_request")),
         F.col("_actor"),
         "Bills",
         "UPDATE",
@@ -202,7 +203,7 @@ def write_payment_outputs(t: Tables, decisions: DataFrame, out: ChangeOutputs) -
     )
     return {
         "bills": out.write(new_bills, "bills"),
-        "payments_added": out.write(new_payments.drop("actor_user_id", "request_id"), "payments_added"),
+        "payments_added": out.write(new_payments.drop("actor_user_id", "received_at", "request_id"), "payments_added"),
         "audit": out.write(pay_audit.unionByName(bill_audit), "audit"),
         "rejected": out.write(d.where(~F.col("accepted")).select("request_id", "bill_id", "amount", "reason_code"), "rejected"),
     }
@@ -289,11 +290,11 @@ def write_corrections(t: Tables, decisions: DataFrame, out: ChangeOutputs) -> di
     changes = {"paid_amount": paid, "balance": balance, "bill_status": status}
     bills = t.bills.join(totals, "bill_id", "left").select(*[changes.get(c, F.col(c)).alias(c) for c in t.bills.columns])
 
-    base, at = next_ids(t.read("audit_logs"), "audit_id"), run_instant()
+    audit_logs, at = t.read("audit_logs"), run_instant()
     text = lambda side: kv_text([("PaymentID", F.col("payment_id")), ("Amount", F.col(f"{side}_amount")), ("Method", F.col(f"{side}_method")), ("Date", F.col(f"{side}_date"))])
-    of_payments = audit_frame(real, base + F.col("edit_id") * 2, F.col("actor_user_id"), "Payments", "UPDATE", text("old"), text("new"), at)
+    of_payments = audit_frame(real, audit_ids(audit_logs, "corrected payments", F.col("edit_id")), F.col("actor_user_id"), "Payments", "UPDATE", text("old"), text("new"), at)
     text = lambda side: kv_text([("BillID", F.col("account")), ("PaidAmount", F.col(f"{side}_paid"))])
-    of_bills = audit_frame(real.where("old_paid <> new_paid"), base + F.col("edit_id") * 2 + 1, F.col("actor_user_id"), "Bills", "UPDATE", text("old"), text("new"), at)
+    of_bills = audit_frame(real.where("old_paid <> new_paid"), audit_ids(audit_logs, "corrected bills", F.col("edit_id")), F.col("actor_user_id"), "Bills", "UPDATE", text("old"), text("new"), at)
     return {"payments": out.write(payments, "payments"), "bills": out.write(bills, "bills"), "audit": out.write(of_payments.unionByName(of_bills), "audit")}
 
 

@@ -67,5 +67,20 @@ def next_ids(existing: DataFrame, key: str) -> Column:
     return F.coalesce(existing.select(F.max(key)).scalar(), F.lit(0)).cast("bigint")
 
 
+#: Everything that adds audit rows.
+AUDIT_SOURCES = (
+    "accounts", "bill checks", "clinical records", "corrected bills", "corrected payments", "merged patients",
+    "paid bills", "payments", "policies", "record edits", "visits",
+)
+
+
+def audit_ids(stored: DataFrame, source: str, number: Column) -> Column:
+    """Ids of new audit rows, from a number that is unique within ``source``.
+
+    Sources that start from the same stored audit trail never give out the same id.
+    """
+    return next_ids(stored, "audit_id") + 1 + number * len(AUDIT_SOURCES) + AUDIT_SOURCES.index(source)
+
+
 def run_instant() -> Column:
     return now_lit()

@@ -79,7 +79,7 @@ def has_key(payload: Column, key: str) -> Column:
 
 def text_time(value: Column) -> Column:
     """A payload time ('yyyy-MM-dd HH:mm:ss' or ISO) as timestamp without zone."""
-    return F.try_to_timestamp(value).cast("timestamp_ntz")
+    return value.try_cast("timestamp_ntz")
 
 
 def inbox(t: Tables) -> DataFrame:

@@ -274,7 +274,7 @@ def route_batch(t: Tables, batch: DataFrame, root: str, batch_id: int) -> None:
         .groupBy("appointment_id")
         .agg(
             F.max_by("to_status", F.struct("received_at", "request_id")).alias("status"),
-            F.max_by("new_date", F.when(F.col("new_date").isNotNull(), F.struct("received_at", "request_id"))).alias("_date"),
+            F.max_by("new_date", F.when(F.col("to_status") == "Scheduled", F.struct("received_at", "request_id"))).alias("_date"),
         )
         .join(visits_now, "appointment_id")
         .select("appointment_id", "status", F.coalesce("_date", "appointment_date").alias("appointment_date"), stamp)

@@ -6,10 +6,11 @@ import datetime as dt
 from decimal import Decimal as D
 
 import pytest
+from pyspark.sql import functions as F
 
 from carelake.plans import billing, scheduling, security
 from carelake.plans.changes import records
-from carelake.sinks.writes import ChangeOutputs
+from carelake.sinks.writes import AUDIT_SOURCES, ChangeOutputs, audit_ids
 from carelake.sources.schemas import SCHEMAS
 from carelake.sources.tables import Tables
 
@@ -147,3 +148,9 @@ def test_bookings_are_written_whole(spark, clinic, scratch_dir):
     assert bill.total_amount == D("150050000.00") and bill.bill_status == "Unpaid"
     lines = tables["bill_items"].collect()
     assert len({r.bill_item_id for r in lines}) == 3000 and {r.bill_id for r in lines} == {bill.bill_id} and sum(r.line_total for r in lines) == bill.total_amount
+
+
+def test_audit_ids_of_different_sources_never_meet(spark, clinic):
+    numbers = spark.range(50)
+    ids = [r[0] for source in AUDIT_SOURCES for r in numbers.select(audit_ids(clinic.audit_logs, source, F.col("id"))).collect()]
+    assert len(set(ids)) == 50 * len(AUDIT_SOURCES) and min(ids) > 4
