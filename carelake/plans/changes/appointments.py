@@ -264,12 +264,7 @@ def write_deletes(t: Tables, decisions: DataFrame, out: ChangeOutputs, actor: st
     """Snapshot allowed deletes into the deleted-appointments set, then write
     the appointments without them."""
     allowed = decisions.where(F.col("allowed")).select("appointment_id")
-    gone = t.appointments.join(allowed, "appointment_id", "left_semi").select(
-        F.col("appointment_id").alias("original_appointment_id"),
-        "patient_id", "doctor_id", "created_by_user_id", "appointment_date", "status", "reason",
-        run_instant().alias("deleted_at"),
-        F.lit(actor).alias("deleted_by"),
-    )
+    gone = t.appointments.join(allowed, "appointment_id", "left_semi").select("*", run_instant().alias("removed_at"), F.lit(actor).alias("removed_by"))
     deleted_path = out.write(gone, "deleted_appointments")
     kept = t.appointments.join(allowed, "appointment_id", "left_anti")
     return {"deleted_appointments": deleted_path, "appointments": out.write(kept, "appointments")}
