@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from carelake.llm.decontaminate import find_contamination
 from carelake.llm.language import UNDETERMINED, document_languages
 from carelake.llm.neardup import near_duplicates
-from carelake.llm.packing import default_tokenizer, packed_digest
+from carelake.llm.packing import default_tokenizer, pack_documents
 from carelake.session import new_run_dir
 
 
@@ -37,8 +37,8 @@ def without_benchmark(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 
 
 def packed(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Pack the remaining documents into training sequences."""
-    return packed_digest(docs, default_tokenizer())
+    """Pack the remaining documents into training sequences, with the token ids of every piece."""
+    return pack_documents(docs, default_tokenizer())
 
 
 STAGES: list[tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]] = [
