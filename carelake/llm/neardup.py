@@ -49,7 +49,7 @@ def shingle_sets(data: np.ndarray, offsets: np.ndarray, width: int) -> tuple[np.
     counts = np.diff(words.first)
     n = len(words.hashes)
     codes = np.zeros(n, np.uint64)
-    for k in range(width):  # a text's last shingles may reach into the next text; they are not used
+    for k in range(min(width, n)):  # a text's last shingles may reach into the next text; they are not used
         codes[: n - k] += mix(words.hashes[k:] + np.uint64(k + 1))
     codes = mix(codes)
     sizes = np.where(counts >= width, counts - width + 1, np.minimum(counts, 1))

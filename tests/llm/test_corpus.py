@@ -63,6 +63,12 @@ def test_near_duplicates_match_all_pairs(docs, no_docs, texts):
     assert neardup.near_duplicates(no_docs).count() == 0
 
 
+@pytest.mark.parametrize("text", ["two words", "only three words"])
+def test_near_duplicates_of_a_single_short_text(spark, text):
+    rows = neardup.near_duplicates(spark.createDataFrame([(7, text)], "doc_id long, text string")).collect()
+    assert [tuple(r) for r in rows] == [(7, 1, 7, True)]
+
+
 def test_contamination_matches_plain_search(spark, docs, no_docs, texts):
     items = [(1, " ".join(word_list(texts[9])[:25])), (2, "two words"), (3, None), (4, "..."), (None, texts[13]), (5, texts[17])]
     windows = {}
