@@ -12,16 +12,46 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carelake.llm.decontaminate import find_contamination
-from carelake.llm.language import UNDETERMINED, document_languages
+from carelake.llm.language import fit_language_model, held_out, identify_languages
 from carelake.llm.neardup import near_duplicates
 from carelake.llm.packing import default_tokenizer, pack_documents
 from carelake.session import new_run_dir
 
 
+#: The classifier's score below which a text counts as no known language, and the characters it takes to judge so.
+#: Short texts score low for want of evidence; clean texts of this length score above 0.95, random letters below 0.6.
+LEAST_SCORE, JUDGED_CHARS = 0.7, 100
+
+
+def numbered(docs: DataFrame) -> DataFrame:
+    """Add ``row_key``, a number of its own for every row of the files, the same each time they are read.
+
+    The columns of a document cannot tell rows apart: ids may repeat or be null.
+    """
+    found = docs.select("*", F.col("_metadata.file_path").alias("row_file"), F.col("_metadata.row_index").alias("row_index"))
+    files = sorted(r.row_file for r in found.select("row_file").distinct().toLocalIterator())
+    numbers = docs.sparkSession.createDataFrame(list(enumerate(files)), "file_number long, row_file string")
+    # One row per file: sent to all tasks, so that no text moves.
+    return found.join(F.broadcast(numbers), "row_file").select(*docs.columns, F.expr("shiftleft(file_number, 36) + row_index").alias("row_key"))
+
+
+def keyed_texts(rows: DataFrame) -> DataFrame:
+    """The texts of numbered rows, with the row's key in place of the document's id."""
+    return rows.select(F.col("row_key").alias("doc_id"), "text")
+
+
 def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents in which no language can be told: those without a letter."""
-    rejected = document_languages(docs).where(F.col("lang_pred") == UNDETERMINED).select("doc_id")
-    return docs.join(rejected, "doc_id", "left_anti").select(docs.columns)
+    """Drop texts without a letter, and longer ones that resemble none of the languages known from labels.
+
+    Where no labels are there to learn from, every text with a letter stays.
+    """
+    model = fit_language_model(docs.where(~held_out()))
+    rows = numbered(docs).where(F.col("text").rlike(r"\p{L}"))
+    if model.languages:
+        longer = keyed_texts(rows).where(F.length("text") >= JUDGED_CHARS)
+        strange = identify_languages(longer, model).where(F.col("score") < LEAST_SCORE)
+        rows = rows.join(strange.select(F.col("doc_id").alias("row_key")), "row_key", "left_anti")
+    return rows.select(docs.columns)
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import random
+
 import numpy as np
 import pytest
 
@@ -29,3 +31,17 @@ def test_last_stage_holds_the_token_ids(spark, stored):
     rows = corpus_pipeline.STAGES[-1][1](spark, stored([(1, text, "en")]), "").orderBy("start").collect()
     ids = np.frombuffer(b"".join(r.ids for r in rows), "<u4").tolist()
     assert ids == [*Tokenizer.from_file(packing.default_tokenizer()).encode(text, add_special_tokens=False).ids, 1]
+
+
+def test_texts_stay_where_no_language_is_labelled(spark, stored):
+    docs = stored([(1, "A clean text. " * 20, None), (2, "Short.", None), (3, "12 !!", None), (None, "", None), (5, None, None)])
+    assert sorted(r.doc_id for r in corpus_pipeline.known_language(spark, docs, "").collect()) == [1, 2]
+
+
+def test_texts_like_no_labelled_language_are_dropped(spark, stored):
+    r = random.Random(1)
+    parts = {"aa": ["ing", "the", "er"], "bb": ["ção", "os", "que"], "cc": ["sch", "ung", "ein"]}
+    clean = [(i, " ".join("".join(r.choices(parts[k], k=3)) for _ in range(20)), k) for i in range(300) for k in [r.choice(list(parts))]]
+    noise = "".join(r.choices("jkvwxyz", k=400))  # random letters made up for this test
+    docs = stored([*clean, (900, noise, None), (None, noise, None), (901, "Kv.", None)])
+    assert sorted(r.doc_id for r in corpus_pipeline.known_language(spark, docs, "").collect()) == [*range(300), 901]
