@@ -55,15 +55,19 @@ def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the document with the smallest id of every group of near duplicates."""
-    dropped = near_duplicates(docs).where(~F.col("kept")).select("doc_id")
-    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
+    """Keep one document of every group of near duplicates: the one with the smallest id."""
+    rows = numbered(docs)
+    groups = near_duplicates(keyed_texts(rows)).select(F.col("doc_id").alias("row_key"), "component_id")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row_key"))
+    kept = groups.join(rows.select("row_key", "doc_id"), "row_key").groupBy("component_id").agg(first.alias("first")).select("first.row_key")
+    return rows.join(kept, "row_key", "left_semi").select(docs.columns)
 
 
 def without_benchmark(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that hold a passage of the benchmark."""
-    leaking = find_contamination(docs, spark.read.parquet(f"{folder}/benchmark.parquet")).where(F.size("spans") > 0).select("doc_id")
-    return docs.join(leaking, "doc_id", "left_anti").select(docs.columns)
+    rows = numbered(docs)
+    leaking = find_contamination(keyed_texts(rows), spark.read.parquet(f"{folder}/benchmark.parquet")).where(F.size("spans") > 0)
+    return rows.join(leaking.select(F.col("doc_id").alias("row_key")), "row_key", "left_anti").select(docs.columns)
 
 
 def packed(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

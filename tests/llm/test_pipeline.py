@@ -45,3 +45,13 @@ def test_texts_like_no_labelled_language_are_dropped(spark, stored):
     noise = "".join(r.choices("jkvwxyz", k=400))  # random letters made up for this test
     docs = stored([*clean, (900, noise, None), (None, noise, None), (901, "Kv.", None)])
     assert sorted(r.doc_id for r in corpus_pipeline.known_language(spark, docs, "").collect()) == [*range(300), 901]
+
+
+def test_repeated_and_null_ids_are_rows_of_their_own(spark, stored, tmp_path):
+    first, second, third = (" ".join(f"{w}{i}" for i in range(30)) for w in ("red", "green", "blue"))
+    docs = stored([(1, first, "a"), (1, first, "a"), (1, second, "a"), (0, second, "b"), (None, third, "a"), (None, third, "a"), (None, first, "a"), (2, None, "a")])
+    kept = [(r.doc_id, r.text) for r in corpus_pipeline.one_of_each(spark, docs, "").collect()]
+    assert sorted(kept, key=str) == sorted([(1, first), (0, second), (None, third), (2, None)], key=str)
+    spark.createDataFrame([(1, second), (2, third)], "item_id long, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
+    clean = [(r.doc_id, r.text) for r in corpus_pipeline.without_benchmark(spark, docs, str(tmp_path)).collect()]
+    assert sorted(clean, key=str) == sorted([(1, first), (1, first), (None, first), (2, None)], key=str)
