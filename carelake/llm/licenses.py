@@ -23,53 +23,60 @@ PHRASES = {"under the mit license": "mit", "apache license version 2": "apache-2
 
 #: Label, keyword (a word of every match), and name as it reads without punctuation.
 LICENSES = [
-    ("mit", "mit", "mit|expat|mit expat"),
+    ("mit", "mit", "mit(?: expat)?"),
+    ("mit", "expat", "expat(?: mit)?"),
     ("mit-0", "mit", "mit no attribution|mit 0"),
-    ("apache-1.1", "apache", "apache(?: software)?(?: license)?(?: version)? 1 1"),
-    ("apache-2", "apache", "apache(?: software)?(?: license)?(?: version)? 2(?: 0)?"),
+    ("apache-1.1", "apache", "apache(?: software)?(?: license)?(?: version| v)? v?1 1"),
+    ("apache-2", "apache", "apache(?: software)?(?: license)?(?: version| v)? v?2(?: 0)?"),
     ("bsd-2-clause", "bsd", "(?:simplified|2 clause|two clause|freebsd) bsd|bsd 2 clause"),
     ("bsd-3-clause", "bsd", "(?:new|modified|revised|3 clause|three clause) bsd|bsd 3 clause"),
     ("bsd-4-clause", "bsd", "(?:original|4 clause|four clause) bsd|bsd 4 clause"),
     ("bsd", "bsd", "bsd(?: style)?"),
     ("isc", "isc", "isc"),
     ("zlib", "zlib", "zlib(?: libpng)?"),
-    ("boost-1", "boost", "boost(?: software)?(?: license)?(?: version)?(?: 1(?: 0)?)?"),
-    ("gpl-1", "general", "(?:gnu )?general public(?: license)?(?: version| v)? 1(?: 0)?"),
-    ("gpl-2", "general", "(?:gnu )?general public(?: license)?(?: version| v)? 2(?: 0)?"),
-    ("gpl-3", "general", "(?:gnu )?general public(?: license)?(?: version| v)? 3(?: 0)?"),
+    ("boost-1", "boost", "boost(?: software)?(?: license)?(?: version| v)?(?: v?1(?: 0)?)?"),
+    ("gpl-1", "general", "(?:gnu )?general public(?: license)?(?: version| v)? v?1(?: 0)?"),
+    ("gpl-2", "general", "(?:gnu )?general public(?: license)?(?: version| v)? v?2(?: 0)?"),
+    ("gpl-3", "general", "(?:gnu )?general public(?: license)?(?: version| v)? v?3(?: 0)?"),
     ("gpl", "general", "(?:gnu )?general public"),
-    ("gpl-2", "gpl", "(?:gnu )?gpl(?: version| v)? 2(?: 0)?"),
-    ("gpl-3", "gpl", "(?:gnu )?gpl(?: version| v)? 3(?: 0)?"),
+    ("gpl-2", "gpl", "(?:gnu )?gpl(?: version| v)? v?2(?: 0)?"),
+    ("gpl-3", "gpl", "(?:gnu )?gpl(?: version| v)? v?3(?: 0)?"),
     ("gpl-2", "gplv2", "(?:gnu )?gplv2"),
     ("gpl-3", "gplv3", "(?:gnu )?gplv3"),
     ("gpl", "gpl", "(?:gnu )?gpl"),
-    ("lgpl-2.1", "lesser", "(?:gnu )?lesser general public(?: license)?(?: version| v)? 2 1"),
-    ("lgpl-3", "lesser", "(?:gnu )?lesser general public(?: license)?(?: version| v)? 3(?: 0)?"),
+    ("lgpl-2.1", "lesser", "(?:gnu )?lesser general public(?: license)?(?: version| v)? v?2 1"),
+    ("lgpl-3", "lesser", "(?:gnu )?lesser general public(?: license)?(?: version| v)? v?3(?: 0)?"),
     ("lgpl", "lesser", "(?:gnu )?lesser general public"),
-    ("lgpl-2", "library", "(?:gnu )?library general public(?: license)?(?: version| v)?(?: 2(?: 0)?)?"),
-    ("lgpl-2.1", "lgpl", "(?:gnu )?lgpl(?: version| v)? 2 1"),
-    ("lgpl-3", "lgpl", "(?:gnu )?lgpl(?: version| v)? 3(?: 0)?"),
+    ("lgpl-2", "library", "(?:gnu )?library general public(?: license)?(?: version| v)?(?: v?2(?: 0)?)?"),
+    ("lgpl-2.1", "lgpl", "(?:gnu )?lgpl(?: version| v)? v?2 1"),
+    ("lgpl-3", "lgpl", "(?:gnu )?lgpl(?: version| v)? v?3(?: 0)?"),
+    ("lgpl-2.1", "lgplv2", "(?:gnu )?lgplv2 1"),
+    ("lgpl-3", "lgplv3", "(?:gnu )?lgplv3(?: 0)?"),
     ("lgpl", "lgpl", "(?:gnu )?lgpl"),
-    ("agpl-3", "affero", "(?:gnu )?affero general public(?: license)?(?: version| v)?(?: 3(?: 0)?)?"),
-    ("agpl-3", "agpl", "(?:gnu )?agpl(?: version| v)?(?: 3(?: 0)?)?"),
-    ("gfdl", "documentation", "(?:gnu )?free documentation(?: license)?(?: version)?(?: 1(?: [123])?)?"),
-    ("mpl-1.1", "mozilla", "mozilla public(?: license)?(?: version)? 1 1"),
-    ("mpl-2", "mozilla", "mozilla public(?: license)?(?: version)?(?: 2(?: 0)?)?"),
-    ("mpl-2", "mpl", "mpl(?: version)?(?: 2(?: 0)?)?"),
-    ("epl-1", "eclipse", "eclipse public(?: license)?(?: version| v)? 1(?: 0)?"),
-    ("epl-2", "eclipse", "eclipse public(?: license)?(?: version| v)?(?: 2(?: 0)?)?"),
-    ("cddl-1", "common", "common development and distribution(?: license)?(?: version)?(?: 1 [01])?"),
-    ("cpl-1", "common", "common public(?: license)?(?: version)?(?: 1(?: 0)?)?"),
-    ("eupl", "european", "european union public(?: licence)?(?: version| v)?(?: 1 [012])?"),
-    ("artistic-2", "artistic", "artistic(?: license)?(?: version)? 2(?: 0)?"),
-    ("artistic-1", "artistic", "artistic(?: license)?(?: version)?(?: 1(?: 0)?)?"),
-    ("python-2", "python", "python(?: software foundation)?(?: license)?(?: version)?(?: 2(?: 0)?)?"),
-    ("php-3", "php", "php(?: license)?(?: version)?(?: 3(?: 01?)?)?"),
-    ("ofl-1.1", "font", "(?:sil )?open font(?: license)?(?: version)?(?: 1 1)?"),
+    ("agpl-3", "affero", "(?:gnu )?affero general public(?: license)?(?: version| v)?(?: v?3(?: 0)?)?"),
+    ("agpl-3", "agpl", "(?:gnu )?agpl(?: version| v)?(?: v?3(?: 0)?)?"),
+    ("agpl-3", "agplv3", "(?:gnu )?agplv3(?: 0)?"),
+    ("gfdl", "documentation", "(?:gnu )?free documentation(?: license)?(?: version| v)?(?: v?1(?: [123])?)?"),
+    ("mpl-1.1", "mozilla", "mozilla public(?: license)?(?: version| v)? v?1 1"),
+    ("mpl-1", "mozilla", "mozilla public(?: license)?(?: version| v)? v?1(?: 0)?"),
+    ("mpl-2", "mozilla", "mozilla public(?: license)?(?: version| v)?(?: v?2(?: 0)?)?"),
+    ("mpl-1.1", "mpl", "mpl(?: version| v)? v?1 1"),
+    ("mpl-1", "mpl", "mpl(?: version| v)? v?1(?: 0)?"),
+    ("mpl-2", "mpl", "mpl(?: version| v)?(?: v?2(?: 0)?)?"),
+    ("epl-1", "eclipse", "eclipse public(?: license)?(?: version| v)? v?1(?: 0)?"),
+    ("epl-2", "eclipse", "eclipse public(?: license)?(?: version| v)?(?: v?2(?: 0)?)?"),
+    ("cddl-1", "common", "common development and distribution(?: license)?(?: version| v)?(?: v?1 [01])?"),
+    ("cpl-1", "common", "common public(?: license)?(?: version| v)?(?: v?1(?: 0)?)?"),
+    ("eupl", "european", "european union public(?: licence)?(?: version| v)?(?: v?1 [012])?"),
+    ("artistic-2", "artistic", "artistic(?: license)?(?: version| v)? v?2(?: 0)?"),
+    ("artistic-1", "artistic", "artistic(?: license)?(?: version| v)?(?: v?1(?: 0)?)?"),
+    ("python-2", "python", "python(?: software foundation)?(?: license)?(?: version| v)?(?: v?2(?: 0)?)?"),
+    ("php-3", "php", "php(?: license)?(?: version| v)?(?: v?3(?: 01?)?)?"),
+    ("ofl-1.1", "font", "(?:sil )?open font(?: license)?(?: version| v)?(?: v?1 1)?"),
     ("unlicense", "unlicense", "unlicense"),
     ("wtfpl", "wtfpl", "wtfpl"),
-    ("odbl-1", "database", "open (?:data commons open )?database(?: license)?(?: version)?(?: 1(?: 0)?)?"),
-    ("odc-by-1", "commons", "open data commons attribution(?: license)?(?: version)?(?: 1(?: 0)?)?"),
+    ("odbl-1", "database", "open (?:data commons open )?database(?: license)?(?: version| v)?(?: v?1(?: 0)?)?"),
+    ("odc-by-1", "commons", "open data commons attribution(?: license)?(?: version| v)?(?: v?1(?: 0)?)?"),
     ("cc0-1", "cc0", "cc0(?: 1(?: 0)?)?(?: universal)?"),
     ("cc-by", "cc", "cc by(?: [1234] [05])?"),
     ("cc-by-sa", "cc", "cc by sa(?: [1234] [05])?"),
@@ -100,7 +107,15 @@ _HINTS = ("licen", " under ", "governed by", "covered by", "subject to")
 
 def signature_rules() -> list[tuple[str, str, str, float]]:
     """All rules in order of priority: label, keyword, regular expression, confidence."""
-    return [(label, keyword, "(?<= )" + notice.format(name) + "(?= )", sure) for notice, sure in NOTICES for label, keyword, name in LICENSES]
+    return [(label, keyword, "(?<= )" + _notice_of(notice, name) + "(?= )", sure) for notice, sure in NOTICES for label, keyword, name in LICENSES]
+
+
+def _notice_of(notice: str, name: str) -> str:
+    """The notice for a name; a last word "license" may also stand within the name, before the version."""
+    last = "(?:{}) licen[sc]e"
+    if notice.endswith(last) and "(?: license)?" in name:
+        return notice.removesuffix(last) + f"(?:{last.format(name)}|{name.replace('(?: license)?', ' license')})"
+    return notice.format(name)
 
 
 def _blanks(text: Column) -> Column:

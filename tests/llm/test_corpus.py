@@ -151,6 +151,22 @@ def test_license_places_and_covered_rules(spark):
     assert (got[3].n_words, got[3].labels, got[3].score) == (0, "", 0.0) and got[4].labels == "" and got[5].labels == "apache-2"
 
 
+def test_license_names_contain_their_keyword():
+    for _, keyword, name in licenses.LICENSES:
+        while name != (name := re.sub(r"\([^()]*\)\??", "", name)):  # what is left without groups is in every match
+            pass
+        assert all(keyword in alternative.split() for alternative in name.split("|"))
+
+
+def test_license_versions(spark):
+    wanted = {
+        "Licensed under the Expat license": "mit", "licensed under the GPL v3": "gpl-3", "General Public License v3": "gpl-3", "under the GNU General Public License v2.0": "gpl-2",
+        "Licensed under the MPL 1.1": "mpl-1.1", "licensed under the MPL 2.0": "mpl-2", "Licensed under the MPL": "mpl-2", "released under LGPLv3": "lgpl-3", "Licensed under the GPL": "gpl",
+    }
+    rows = spark.createDataFrame(list(enumerate(wanted)), "doc_id long, text string")
+    assert [r.labels for r in licenses.scan_licenses(rows).orderBy("doc_id").collect()] == list(wanted.values())
+
+
 def test_url_rules_and_spread_distrust(spark):
     rows = [
         (1, "http://A.example.net/en/x?q", ""), (2, "http://b.net/", '<a href="http://b.net/y">'), (3, None, None), (4, "no host", ""),
