@@ -5,8 +5,9 @@ number of characters per tag, lowered by the share of characters and tags that
 belong to links. The node whose children have the largest sum of densities is
 the core of the page. On the path from there to the body, the highest node that
 is at least as dense as the whole body is the selected subtree. Elements that
-never hold an article (menus, footers, forms, adverts, comments and so on) are
-left out of the tree.
+never hold an article (menus, footers and so on) are left out of the tree, and
+so are forms and elements named like adverts or comments, unless they turn out
+to be wrappers around the article or most of the text.
 """
 
 from __future__ import annotations
@@ -36,8 +37,8 @@ BLOCKS = set(
     " h1 h2 h3 h4 h5 h6 header hgroup hr html legend li main menu nav ol p pre section summary table tbody td tfoot th thead tr ul".split()
 )
 #: Elements that never belong to the main text.
-ASIDE = set("aside button datalist dialog footer form head input menu nav object select svg template".split())
-#: Words in class, id or role that mark such elements.
+ASIDE = set("aside button datalist dialog footer head input menu nav object select svg template".split())
+#: Words in class, id or role that mark elements as probably not main text, as being a form does.
 ASIDE_NAMES = set(
     "ad ads adbox advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments complementary consent contentinfo cookie cookies"
     " disqus footer masthead menu nav navbar navigation newsletter notice notices pagination popup promo related search share sharing sidebar social sponsor"
@@ -55,10 +56,12 @@ SCOPES = {"ul", "ol", "dl", "table", "body", "html", "td", "th", "div", "article
 class Node:
     """A block element with its own runs of text and its child blocks, in page order."""
 
-    __slots__ = ("tag", "parent", "parts", "chars", "tags", "link_chars", "link_tags", "density", "total")
+    __slots__ = ("tag", "parent", "parts", "chars", "tags", "link_chars", "link_tags", "density", "total", "marked", "covered", "plain")
 
-    def __init__(self, tag: str, parent: Node | None):
-        self.tag, self.parent, self.parts = tag, parent, []
+    def __init__(self, tag: str, parent: Node | None, marked: bool = False):
+        self.tag, self.parent, self.parts, self.marked = tag, parent, [], marked
+        self.covered = marked + (parent.covered if parent else 0)  # marked elements around its text
+        self.plain = 0
         self.chars = self.tags = self.link_chars = self.link_tags = 0
         self.density = self.total = 0.0
 
@@ -124,10 +127,11 @@ def parse(html: str) -> tuple[Node, list[Node]]:
             continue
         names = {w for m in _NAMES.findall(attributes) for w in re.split(r"[^a-z0-9]+", "".join(m).lower())} if attributes else set()
         inside_article = any(x[0] == "article" for x in open_tags)
-        skips = int(tag in ASIDE or (tag == "header" and not inside_article) or (tag not in ("article", "main") and not names.isdisjoint(ASIDE_NAMES)))
-        is_node = tag in BLOCKS and not skipped and not skips
+        skips = int(tag in ASIDE or (tag == "header" and not inside_article))
+        marked = tag == "form" or (tag not in ("article", "main") and not names.isdisjoint(ASIDE_NAMES))
+        is_node = (tag in BLOCKS or marked) and not skipped and not skips
         if is_node:
-            node.parts.append(child := Node(tag, node))
+            node.parts.append(child := Node(tag, node, marked))
             node = child
             nodes.append(node)
         elif tag in BLOCKS and not skipped:  # a left-out block still ends the text before it
@@ -136,7 +140,43 @@ def parse(html: str) -> tuple[Node, list[Node]]:
         skipped += skips
         links += tag == "a"
     text(html[at:])
-    return root, nodes
+    return root, without_asides(nodes)
+
+
+def without_asides(nodes: list[Node]) -> list[Node]:
+    """Empty the marked elements, except wrappers, and return the nodes that remain.
+
+    A wrapper holds the article: of the article and main elements within the
+    fewest marked ones, the largest, unless the page has more text outside all
+    marked ones. On a page without an article, a wrapper holds more than half of
+    the text. Text in links does not count.
+    """
+    if not any(node.marked for node in nodes):
+        return nodes
+    outside = sum(node.chars - node.link_chars for node in nodes if not node.covered)
+    for node in reversed(nodes):
+        node.plain += node.chars - node.link_chars
+        if node.parent:
+            node.parent.plain += node.plain
+    whole = nodes[0].plain
+    article = max((n for n in nodes if n.tag in ("article", "main") and n.plain), key=lambda n: (-n.covered, n.plain), default=None)
+    if article and article.covered and article.plain < outside:
+        article = None
+    around = set()
+    while article:
+        around.add(article)
+        article = article.parent
+    left, remaining = set(), []
+    for node in nodes:
+        if node.parent in left:
+            left.add(node)
+        elif node.marked and (node not in around if around else 2 * node.plain <= whole):
+            left.add(node)
+            node.parts = []
+            node.chars = node.tags = node.link_chars = node.link_tags = 0
+        else:
+            remaining.append(node)
+    return remaining
 
 
 def main_node(root: Node, nodes: list[Node]) -> Node:
@@ -175,6 +215,9 @@ def main_text(html: str | None) -> str:
         if isinstance(part, str):
             blocks[-1].append(part)
             continue
+        if part and part.tag not in BLOCKS:
+            work.extend(reversed(part.parts))
+            continue
         blocks.append([])
         if part:
             work.append(None)  # the text behind a block is a block of its own

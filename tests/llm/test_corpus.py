@@ -188,6 +188,18 @@ def test_main_text():
     assert maintext.main_text(None) == maintext.main_text("") == maintext.main_text("<p>") == ""
 
 
+def test_main_text_within_wrappers():
+    story = "<p>The first long paragraph of the story, with all it has to say.</p><p>The second long paragraph, which ends the story.</p>"
+    want = "The first long paragraph of the story, with all it has to say.\nThe second long paragraph, which ends the story."
+    menu, talk = '<nav><a href="/">Menu</a></nav>', '<div class="comments">' + "<p>A reader has an opinion.</p>" * 20 + "</div>"
+    for wrapper in ('div class="no-sidebar"', 'div class="has-comments"', "form", 'span id="ad-free"'):
+        end = f"</{wrapper.split()[0]}>"
+        for inside in (story, f"<div>{story}</div>", f"<article>{story}</article>", f"<article>{story}</article>{talk}"):
+            assert maintext.main_text(f"<body>{menu}<{wrapper}>{inside}{end}<footer>Us</footer></body>") == want
+    assert maintext.main_text(f"<article>{story}</article>{talk}<form>Search</form>") == want
+    assert maintext.main_text('<p>One <span class="ad">Buy</span>line, <b>whole</b></p>') == "One line, whole"
+
+
 def test_chat_repair(spark):
     # Chat turns made up for this test.
     rows = [(1, 0, "user", "a"), (1, 1, "user", "b"), (1, 2, "gpt", "c"), (2, 0, "assistant", "x"), (3, 0, None, None)]
