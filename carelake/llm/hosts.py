@@ -5,7 +5,9 @@ parent domain; together these give a graph of hosts. Trust starts at hosts with
 allowed pages and follows the edges; distrust starts at hosts with blocked
 pages and follows them backwards, since who points at bad hosts is suspect. Both
 are personalised PageRank vectors. Where no rule decides, a host is blocked if
-distrust outweighs its trust by more than a threshold. Column expressions only.
+distrust outweighs its trust by more than a threshold, and if enough of its pages
+give cause: a few blocked pages or links do not condemn a large host. Column
+expressions only.
 """
 
 from __future__ import annotations
@@ -60,14 +62,20 @@ def fitting_rule(host: Column, path: Column, rules: tuple[Rule, ...]) -> Column:
 
 
 def host_edges(pages: DataFrame) -> DataFrame:
-    """Distinct edges (source, target) between hosts, from ``host`` and ``html``."""
+    """Distinct edges (source, target, share) between hosts, from ``host`` and ``html``.
+
+    ``share`` is the part of the source's pages that name the target; 0 for a
+    parent domain that none of them names.
+    """
     known = pages.where("host <> ''")
     named = known.select("host", F.explode(F.array_distinct(F.regexp_extract_all(F.col("html").cast("string"), F.lit(_NAMED_HOST), F.lit(1)))).alias("target"))
-    named = named.select(F.col("host").alias("source"), F.translate("target", _UPPER, _LOWER).alias("target")).distinct()
+    named = named.select(F.col("host").alias("source"), F.translate("target", _UPPER, _LOWER).alias("target")).groupBy("source", "target").agg(F.count(F.lit(1)).alias("naming"))
+    sizes = known.groupBy(F.col("host").alias("source")).agg(F.count(F.lit(1)).alias("pages"))
+    named = named.join(sizes, "source").select("source", "target", F.least(F.lit(1.0), F.col("naming") / F.col("pages")).alias("share"))
     hosts = known.select(F.col("host").alias("name")).unionByName(named.select(F.col("target").alias("name"))).distinct()
     # a.b.c belongs to b.c; a name of two parts has no parent.
-    parents = hosts.select(F.col("name").alias("source"), F.expr("explode(transform(sequence(2, greatest(2, size(split(name, '[.]')) - 1)), n -> substring_index(name, '.', -n)))").alias("target"))
-    return named.unionByName(parents).where("source <> target").distinct()
+    parents = hosts.select(F.col("name").alias("source"), F.expr("explode(transform(sequence(2, greatest(2, size(split(name, '[.]')) - 1)), n -> substring_index(name, '.', -n)))").alias("target"), F.lit(0.0).alias("share"))
+    return named.unionByName(parents).where("source <> target").groupBy("source", "target").agg(F.max("share").alias("share"))
 
 
 def propagate(edges: DataFrame, seeds: DataFrame, damping: float = 0.85, tolerance: float = 1e-4) -> DataFrame:
@@ -102,12 +110,29 @@ def propagate(edges: DataFrame, seeds: DataFrame, damping: float = 0.85, toleran
             return ranks
 
 
-def judge_urls(pages: DataFrame, rules: tuple[Rule, ...] = RULES, threshold: float = 0.5) -> DataFrame:
+def suspects(edges: DataFrame, seeds: DataFrame, minimum: float, damping: float = 0.85) -> DataFrame:
+    """Hosts with cause for distrust in more than ``minimum`` of their pages.
+
+    The cause of a host is the share of its pages that rules block (``distrust``
+    of ``seeds``), or what it has from a host that its pages name: that host's
+    cause times the share of pages naming it times ``damping``. So it shrinks
+    with every step, and the rounds end when none is left above the minimum.
+    """
+    found = latest = seeds.select("host", F.col("distrust").alias("cause")).where(F.col("cause") > minimum).checkpoint()
+    while not latest.isEmpty():
+        passed = edges.join(latest, F.col("target") == F.col("host")).select(F.col("source").alias("host"), (F.col("cause") * F.col("share") * damping).alias("cause"))
+        latest = passed.where(F.col("cause") > minimum).groupBy("host").agg(F.max("cause").alias("cause")).checkpoint()
+        found = found.unionByName(latest)
+    return found.select("host").distinct()
+
+
+def judge_urls(pages: DataFrame, rules: tuple[Rule, ...] = RULES, threshold: float = 0.5, minimum: float = 0.5) -> DataFrame:
     """Allow or block every page by its URL.
 
     ``pages`` needs page_id, url and html. Returns page_id, host, path, rule
     (the longest that fits, or null), verdict (that rule's; otherwise block if
-    distrust makes up more than ``threshold`` of what its host received) and
+    distrust makes up more than ``threshold`` of what its host received and
+    more than ``minimum`` of the host's pages give cause for it) and
     distrust_share (null for a host that received neither, which is allowed).
     Null and odd URLs have an empty host and path and are allowed. Repeated
     pages are judged one by one.
@@ -115,17 +140,19 @@ def judge_urls(pages: DataFrame, rules: tuple[Rule, ...] = RULES, threshold: flo
     host, path = host_and_path(F.col("url"))
     split = pages.select("page_id", host.alias("host"), path.alias("path"), "html")
     ruled = split.withColumn("fit", fitting_rule(F.col("host"), F.col("path"), rules))
-    seeds = ruled.where("fit is not null").groupBy("host").agg(
-        F.sum((F.col("fit.verdict") == "allow").cast("double")).alias("trust"), F.sum((F.col("fit.verdict") == "block").cast("double")).alias("distrust")
-    )
-    ranks = propagate(host_edges(split), seeds)
+    share = lambda verdict: F.avg(F.coalesce(F.col("fit.verdict") == verdict, F.lit(False)).cast("double"))
+    seeds = ruled.groupBy("host").agg(share("allow").alias("trust"), share("block").alias("distrust")).where("trust + distrust > 0")
+    ensure_checkpoint_dir(pages.sparkSession)
+    edges = host_edges(split).checkpoint()
+    ranks = propagate(edges, seeds)
     scores = ranks.select("host", F.expr("try_divide(distrust, trust + distrust)").alias("distrust_share"))
+    scores = scores.join(suspects(edges, seeds, minimum).withColumn("suspect", F.lit(True)), "host", "left")
     return (
         ruled.drop("html")
         .join(scores, "host", "left")
         .select(
             "page_id", "host", "path", F.col("fit.rule").alias("rule"),
-            F.coalesce("fit.verdict", F.when(F.col("distrust_share") > threshold, "block").otherwise("allow")).alias("verdict"),
+            F.coalesce("fit.verdict", F.when(F.col("suspect") & (F.col("distrust_share") > threshold), "block").otherwise("allow")).alias("verdict"),
             "distrust_share",
         )
     )

@@ -178,6 +178,17 @@ def test_url_rules_and_spread_distrust(spark):
     assert got[5][3] == "block" and got[6][3] == "allow"  # the first one links to a blocked host
 
 
+def test_few_blocked_pages_do_not_condemn_a_host(spark):
+    link = '<a href="http://bad.net/">'
+    pages = [("http://large.example.com/de/1", "")] + [(f"http://large.example.com/en/{i}", "") for i in range(3)]  # one page in four is blocked
+    pages += [(f"http://worse.example.com/de/{i}", "") for i in range(3)] + [("http://worse.example.com/en/1", "")]
+    pages += [("http://bad.net/", "")] + [(f"http://once.example.org/{i}", link if i == 0 else "") for i in range(4)]
+    pages += [(f"http://farm{i}.example.org/", link) for i in range(5)]
+    rows = spark.createDataFrame([(i, *p) for i, p in enumerate(pages)], "page_id long, url string, html string")
+    got = {(r.host, r.verdict) for r in hosts.judge_urls(rows).where("rule is null").collect()}
+    assert got == {("large.example.com", "allow"), ("worse.example.com", "block"), ("once.example.org", "allow"), *((f"farm{i}.example.org", "block") for i in range(5))}
+
+
 def test_main_text():
     page = (
         '<html><head><title>T</title><script>var a="</p>";</script></head><body><nav><a href="/">Menu</a></nav><div class="ad">Buy</div>'
