@@ -43,8 +43,9 @@ def test_texts_like_no_labelled_language_are_dropped(spark, stored):
     parts = {"aa": ["ing", "the", "er"], "bb": ["ção", "os", "que"], "cc": ["sch", "ung", "ein"]}
     clean = [(i, " ".join("".join(r.choices(parts[k], k=3)) for _ in range(20)), k) for i in range(300) for k in [r.choice(list(parts))]]
     noise = "".join(r.choices("jkvwxyz", k=400))  # random letters made up for this test
-    docs = stored([*clean, (900, noise, None), (None, noise, None), (901, "Kv.", None)])
-    assert sorted(r.doc_id for r in corpus_pipeline.known_language(spark, docs, "").collect()) == [*range(300), 901]
+    mixed = " ".join(next(text for _, text, lang in clean if lang == k) for k in ("aa", "bb"))
+    docs = stored([*clean, (900, noise, None), (None, noise, None), (901, "Kv.", None), (902, mixed, None)])
+    assert sorted(r.doc_id for r in corpus_pipeline.known_language(spark, docs, "").collect()) == [*range(300), 901, 902]
 
 
 def test_repeated_and_null_ids_are_rows_of_their_own(spark, stored, tmp_path):
