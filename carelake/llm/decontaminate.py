@@ -8,8 +8,8 @@ a wavelet tree, whose ranks drive the backward search of all windows at once,
 and sampled suffix positions, from which each occurrence is located. The word
 ranges found are merged into removal spans for every document.
 
-The benchmark reaches the tasks in blocks of bounded size, each searched in all
-documents.
+The windows are gathered by Spark and reach the tasks in blocks of bounded size,
+each searched in all documents.
 """
 
 from __future__ import annotations
@@ -24,11 +24,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carelake.llm.words import ALNUM, BLOCK_BYTES, LOWER, hash_words, split_words, text_blocks
-from carelake.session import ship_library
+from carelake.session import ensure_checkpoint_dir, new_run_dir, ship_library
 
 WINDOW = 10
-#: Characters of item texts that are searched together and sent to every task.
-PHRASE_BLOCK = 16_000_000
+#: Windows, with the items that hold them, that are searched together and sent to every task.
+BLOCK_WINDOWS = 1_000_000
 #: Words of one index, and the distance of the suffix positions it keeps.
 INDEX_WORDS, SAMPLE_EVERY = 1 << 20, 8
 
@@ -120,22 +120,32 @@ class Phrases:
     items: np.ndarray
 
 
-def phrases_of(ids: list[object], texts: list[str], window: int) -> Phrases:
-    """The windows of some items; an item with fewer words is one window, one without words has none."""
-    found = hash_words(texts, ALNUM)
-    words, numbers = np.unique(found.hashes, return_inverse=True)
-    rows: dict[bytes, set[str]] = {}
-    for i, item in enumerate(ids):
-        own = numbers[found.first[i] : found.first[i + 1]].astype(np.int32) + 1
-        for at in range(max(1, len(own) - window + 1) if len(own) else 0):
-            names = rows.setdefault(own[at : at + window].tobytes(), set())
-            if item is not None:
-                names.add(str(item))
-    lengths = np.array([len(r) // 4 for r in rows], np.int64)
-    windows = np.zeros((len(rows), window), np.int64)
-    for i, row in enumerate(rows):
-        windows[i, window - lengths[i] :] = np.frombuffer(row, np.int32)
-    return Phrases(words, windows, lengths, np.cumsum([0, *(len(x) for x in rows.values())]), np.array([n for x in rows.values() for n in sorted(x)], object))
+def _item_windows(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
+    """Every window of every item; an item with fewer words is one window, one without words has none."""
+    for batch in batches:
+        found = hash_words(batch.column("text").to_pylist(), ALNUM)
+        rows = []
+        for i, item in enumerate(batch.column("item").to_pylist()):
+            own = found.hashes[found.first[i] : found.first[i + 1]]
+            rows += [(own[at : at + window].tobytes(), item) for at in range(max(1, len(own) - window + 1) if len(own) else 0)]
+        words, items = zip(*rows, strict=True) if rows else ((), ())
+        yield pa.RecordBatch.from_arrays([pa.array(words, pa.binary()), pa.array(items, pa.string())], ["words", "item"])
+
+
+def phrases_of(windows: list[bytes], items: list[str | None], window: int) -> Phrases:
+    """A block of windows, each given as the hashes of its words, with the item that holds it."""
+    coded = pa.array(windows, pa.binary()).dictionary_encode()
+    distinct, which = coded.dictionary.to_pylist(), coded.indices.to_numpy(zero_copy_only=False)
+    lengths = np.array([len(w) // 8 for w in distinct], np.int64)
+    words, numbers = np.unique(np.frombuffer(b"".join(distinct), np.uint64), return_inverse=True)
+    row = np.repeat(np.arange(len(distinct)), lengths)
+    place = np.arange(len(row)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
+    table = np.zeros((len(distinct), window), np.int64)
+    table[row, window - lengths[row] + place] = numbers + 1
+    names = np.array(items, object)
+    named = np.flatnonzero([n is not None for n in items])
+    order = named[np.argsort(which[named], kind="stable")]
+    return Phrases(words, table, lengths, np.concatenate([[0], np.cumsum(np.bincount(which[named], minlength=len(distinct)))]), names[order])
 
 
 def _runs(symbols: np.ndarray, text: np.ndarray, least: int, window: int) -> tuple[np.ndarray, np.ndarray]:
@@ -190,28 +200,15 @@ def _searched(batches: Iterator[pa.RecordBatch], phrases: Phrases) -> Iterator[p
             spans = pa.StructArray.from_arrays([pa.array(begins - shift, pa.int64()), pa.array(closes - shift, pa.int64())], ["start", "stop"])
             yield pa.RecordBatch.from_arrays(
                 [
-                    part.column("doc_id"),
+                    *(part.column(c) for c in part.schema.names if c != "text"),
                     pa.array(counts, pa.int64()),
                     pa.ListArray.from_arrays(np.searchsorted(begins, words.first).astype(np.int32), spans),
                     pa.array([sorted(items.get(i, ())) for i in range(part.num_rows)], pa.list_(pa.string())),
                 ],
-                ["doc_id", "n_words", "spans", "items"],
+                [*(c for c in part.schema.names if c != "text"), "n_words", "spans", "items"],
             )
 
 
-def _phrase_blocks(benchmark: DataFrame, window: int) -> Iterator[Phrases]:
-    ids, texts, size, blocks = [], [], 0, 0
-    for row in benchmark.select("item_id", F.col("text").cast("string").alias("text")).where("text is not null").toLocalIterator():
-        ids.append(row.item_id)
-        texts.append(row.text)
-        size += len(row.text)
-        if size >= PHRASE_BLOCK:
-            yield phrases_of(ids, texts, window)
-            ids, texts, size, blocks = [], [], 0, blocks + 1
-    if texts or not blocks:
-        yield phrases_of(ids, texts, window)
-
-
 _MERGED_SPANS = """
 aggregate(array_sort(flatten(collect_list(spans))), cast(array() as array<struct<start: bigint, stop: bigint>>), (done, s) ->
   if(size(done) > 0 and s.start <= element_at(done, -1).stop,
@@ -220,7 +217,7 @@ aggregate(array_sort(flatten(collect_list(spans))), cast(array() as array<struct
 """
 
 
-def find_contamination(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW) -> DataFrame:
+def find_contamination(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW, block_windows: int = BLOCK_WINDOWS) -> DataFrame:
     """Find every place where ``window`` consecutive words of a benchmark item occur in a document.
 
     A-Z are lower-cased; a word is a run of digits, a-z and non-ASCII
@@ -228,23 +225,38 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, window: int = WIND
     Returns one row per document: doc_id, n_words, spans (merged word ranges to
     remove, stop excluded) and items (sorted ids of the items found). A null or
     empty text has no words; null items and items without words find nothing;
-    a match of an item with a null id gives spans only. Where the benchmark
-    needs several blocks, doc_id must be unique.
+    a match of an item with a null id gives spans only. Repeated rows and ids are
+    rows of their own. A large benchmark is searched in blocks of about
+    ``block_windows`` windows, with the same result.
     """
-    ship_library(docs.sparkSession)
+    spark = docs.sparkSession
+    ensure_checkpoint_dir(spark)
+    ship_library(spark)
+    items = benchmark.select(F.col("item_id").cast("string").alias("item"), F.col("text").cast("string").alias("text")).where("text is not null")
+    windows = items.mapInArrow(partial(_item_windows, window=window), "words binary, item string").distinct().checkpoint()
+    blocks = max(1, -(-windows.count() // block_windows))
+    block = F.pmod(F.xxhash64("words", "item"), F.lit(blocks))
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    parts = [
-        texts.mapInArrow(partial(_searched, phrases=phrases), "doc_id long, n_words long, spans array<struct<start: bigint, stop: bigint>>, items array<string>")
-        for phrases in _phrase_blocks(benchmark, window)
-    ]
-    if len(parts) == 1:
-        return parts[0]
-    found = parts[0]
-    for more in parts[1:]:
-        found = found.unionByName(more)
-    return found.groupBy("doc_id").agg(
-        F.first("n_words").alias("n_words"), F.expr(_MERGED_SPANS).alias("spans"), F.array_sort(F.array_distinct(F.flatten(F.collect_list("items")))).alias("items")
+    results = "n_words long, spans array<struct<start: bigint, stop: bigint>>, items array<string>"
+
+    def phrases(number: int) -> Phrases:
+        own = windows.where(block == number).toArrow()
+        return phrases_of(own["words"].to_pylist(), own["item"].to_pylist(), window)
+
+    if blocks == 1:
+        return texts.mapInArrow(partial(_searched, phrases=phrases(0)), f"doc_id long, {results}")
+    # A row is known by its id and text; equal rows have equal results and are counted.
+    folder = new_run_dir(spark, "contamination")
+    texts = texts.withColumn("content", F.md5("text"))
+    for number in range(blocks):
+        found = texts.mapInArrow(partial(_searched, phrases=phrases(number)), f"doc_id long, content string, {results}")
+        found.withColumn("block", F.lit(number)).write.parquet(f"{folder}/{number}")
+    found = spark.read.parquet(*(f"{folder}/{number}" for number in range(blocks)))
+    once = found.groupBy("doc_id", "content", "block").agg(*(F.first(c).alias(c) for c in ("n_words", "spans", "items")), F.count(F.lit(1)).alias("copies"))
+    merged = once.groupBy("doc_id", "content").agg(
+        F.first("n_words").alias("n_words"), F.expr(_MERGED_SPANS).alias("spans"), F.array_sort(F.array_distinct(F.flatten(F.collect_list("items")))).alias("items"), F.first("copies").alias("copies")
     )
+    return merged.withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int")))).select("doc_id", "n_words", "spans", "items")
 
 
 def contamination_report(docs: DataFrame, benchmark: DataFrame) -> DataFrame:

@@ -26,6 +26,8 @@ from carelake.session import ship_library
 
 UNDETERMINED = "und"
 FEATURES = 1 << 15
+#: Mean log odds, over the bits that tell the two nearest codewords apart, below which a text is ambiguous (odds of 3 to 2).
+CLOSE = 0.4
 #: Tasks that gather the sample's trigram frequencies.
 SAMPLE_TASKS = 8
 
@@ -38,6 +40,7 @@ class LanguageModel:
     codes: np.ndarray  # languages x bits, +1 or -1
     weights: np.ndarray  # bits x features
     trust: np.ndarray  # languages x bits, each row sums to 1
+    usual: np.ndarray  # features: 1 if usual in any of the languages, else 0
 
 
 def trigram_features(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -91,13 +94,14 @@ def fit_language_model(labelled: DataFrame, rows_per_language: int = 3000) -> La
         sums.setdefault(row.lang, np.zeros(FEATURES))[:] += np.frombuffer(row.sums)
     languages = sorted(k for k, v in sums.items() if v.any())
     if not languages:
-        return LanguageModel([], np.zeros((0, 0)), np.zeros((0, FEATURES)), np.zeros((0, 0)))
+        return LanguageModel([], np.zeros((0, 0)), np.zeros((0, FEATURES)), np.zeros((0, 0)), np.zeros(FEATURES))
     shares = np.array([sums[k] / sums[k].sum() for k in languages])
     codes = codewords(len(languages))
-    least = 0.05 / FEATURES
-    weights = np.array([np.log((shares[bit > 0].mean(axis=0) + least) / ((shares[bit < 0].mean(axis=0) if (bit < 0).any() else 0) + least)) for bit in codes.T])
+    least, even = 0.05 / FEATURES, np.full((1, FEATURES), 1 / FEATURES)
+    side = lambda own: (shares[own] if own.any() else even).mean(axis=0) + least  # a single language is told from even frequencies
+    weights = np.array([np.log(side(bit > 0) / side(bit < 0)) for bit in codes.T])
     trust = np.maximum(codes * (shares @ weights.T), 1e-6)
-    return LanguageModel(languages, codes, weights, trust / trust.sum(axis=1, keepdims=True))
+    return LanguageModel(languages, codes, weights, trust / trust.sum(axis=1, keepdims=True), (shares.max(axis=0) >= 1 / FEATURES).astype(float))
 
 
 def _predict(batches: Iterator[pa.RecordBatch], model: LanguageModel) -> Iterator[pa.RecordBatch]:
@@ -105,7 +109,7 @@ def _predict(batches: Iterator[pa.RecordBatch], model: LanguageModel) -> Iterato
     for batch in batches:
         for part, data, offsets in text_blocks(batch):
             texts, bits = part.num_rows, len(model.weights)
-            sums, found = np.zeros((bits, texts)), np.zeros(texts)
+            sums, found, usual = np.zeros((bits, texts)), np.zeros(texts), np.zeros(texts)
             for start in range(0, len(data), BLOCK_BYTES):
                 begin, end = max(0, start - 1), min(len(data), start + BLOCK_BYTES + 1)
                 at, feature = trigram_features(data[begin:end])
@@ -113,27 +117,30 @@ def _predict(batches: Iterator[pa.RecordBatch], model: LanguageModel) -> Iterato
                 text = np.searchsorted(offsets, at[own] + begin, side="right") - 1
                 feature = feature[own]
                 found += np.bincount(text, minlength=texts)
+                usual += np.bincount(text, model.usual[feature], minlength=texts)
                 for k in range(bits):
                     sums[k] += np.bincount(text, model.weights[k][feature], minlength=texts)
             if model.languages:
                 margins = (sums / np.sqrt(np.maximum(found, 1))).T
                 loss = np.logaddexp(0, -margins[:, None, :] * model.codes[None])
                 apart = (loss * model.trust[None]).sum(axis=2)
-                chance = np.exp(apart.min(axis=1, keepdims=True) - apart)
-                chance /= chance.sum(axis=1, keepdims=True)
-                best = chance.argmax(axis=1)
-                score = chance[np.arange(texts), best]
-                second = np.sort(chance, axis=1)[:, -2] if len(model.languages) > 1 else np.zeros(texts)
+                best, second = np.argsort(apart, axis=1, kind="stable")[:, [0, -1 if len(model.languages) == 1 else 1]].T
+                # Neither factor depends on the number of languages.
+                agree = 1 / (1 + np.exp(-np.clip(margins * model.codes[best], -50, 50)))
+                score = (agree * model.trust[best]).sum(axis=1) * usual / np.maximum(found, 1)
+                differ = model.codes[best] != model.codes[second]
+                lead = (margins * model.codes[best] * differ).sum(axis=1) / np.maximum(differ.sum(axis=1), 1)
+                close = differ.any(axis=1) & (lead < CLOSE)
             else:
-                best, score, second = np.zeros(texts, int), np.zeros(texts), np.zeros(texts)
+                best, score, close = np.zeros(texts, int), np.zeros(texts), np.zeros(texts, bool)
             lettered = pc.fill_null(pc.match_substring_regex(part.column("text"), r"\p{L}"), False).to_numpy(zero_copy_only=False)
             best = np.where(lettered, best, len(model.languages))
             yield pa.RecordBatch.from_arrays(
                 [
                     *(part.column(c) for c in part.schema.names if c != "text"),
                     pa.array(names[best], pa.string()),
-                    pa.array(np.where(lettered, score, 0.0)),
-                    pa.array(lettered & (score - second < 0.2)),
+                    pa.array(np.clip(np.where(lettered, score, 0.0), 0, 1)),
+                    pa.array(lettered & close),
                 ],
                 [*(c for c in part.schema.names if c != "text"), "lang_pred", "score", "ambiguous"],
             )
@@ -142,8 +149,11 @@ def _predict(batches: Iterator[pa.RecordBatch], model: LanguageModel) -> Iterato
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """Predict the language of every whole text.
 
-    Returns doc_id, lang_pred, score (0 to 1) and ambiguous (the two nearest
-    codewords are nearly as likely). A null text or one without a letter gets
+    Returns doc_id, lang_pred, score and ambiguous (the two nearest codewords
+    are nearly as likely). The score, from 0 to 1, is the mean probability of
+    the codeword's bits times the share of the text's trigrams that are usual
+    in any of the languages: near 1 for a text in one of them, about a half for
+    a mixture, and low for random letters. A null text or one without a letter gets
     ``und`` with score 0, as does every text if the model knows no language.
     Only ``text`` is looked at.
     """

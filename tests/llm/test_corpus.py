@@ -89,6 +89,14 @@ def test_contamination_matches_plain_search(spark, docs, no_docs, texts):
     assert decontaminate.find_contamination(no_docs, benchmark).count() == 0
 
 
+def test_contamination_is_the_same_in_any_number_of_blocks(spark, docs, texts):
+    items = [(None if i == 20 else i % 15, t) for i, t in enumerate(texts[9:40])]
+    benchmark = spark.createDataFrame(items, "item_id long, text string")
+    odd = docs.unionByName(docs.where("doc_id > 60")).select(F.when(F.col("doc_id") % 7 > 0, F.col("doc_id") % 50).alias("doc_id"), "text")
+    whole, parts = (decontaminate.find_contamination(odd, benchmark, block_windows=n).collect() for n in (1 << 30, 700))
+    assert len(whole) == odd.count() and sorted(map(str, whole)) == sorted(map(str, parts))
+
+
 def test_packing_round_trip(docs, no_docs, texts):
     from tokenizers import Tokenizer
 
@@ -143,6 +151,24 @@ def test_language_of_held_out_texts(spark):
     assert language.document_languages(docs.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("count", [1, 3, 12, 40])
+def test_language_scores_hold_for_any_number_of_languages(spark, count):
+    """Invented languages, each with syllables of its own."""
+    rows, mixed = [], []
+    for k in range(count):
+        r = random.Random(k)
+        syllables = ["".join((r.choice("bcdfghklmnprstvwz"), r.choice("aeiouyåäöéíñ"), r.choice(["", "n", "r"]))) for _ in range(40)]
+        vocabulary = ["".join(r.choices(syllables, k=r.randint(1, 3))) for _ in range(300)]
+        rows += [(100 * k + i, " ".join(r.choices(vocabulary, k=r.randint(20, 120))), f"l{k}", "x") for i in range(30)]
+    mixed = [(-1 - i, " ".join(rows[(i + 30 * part) % len(rows)][1] for part in range(3)), None, "x") for i in range(20)]
+    noise = (-100, "".join(random.Random(0).choices("abcdefghijklmnopqrstuvwxyz ", k=900)), None, "x")
+    frame = spark.createDataFrame([*rows, *mixed, noise], DOCS)
+    model = language.fit_language_model(frame.where("doc_id % 2 = 0"))
+    got = {x.doc_id: x for x in language.identify_languages(frame, model).collect()}
+    assert all(got[i].lang_pred == lang and 0.9 < got[i].score <= 1 and not got[i].ambiguous for i, _, lang, _ in rows)
+    assert all(0.5 < got[i].score <= 1 for i, *_ in mixed) and 0 <= got[-100].score < 0.3
+
+
 def test_license_places_and_covered_rules(spark):
     rows = [(1, "Released under the MIT License. CC BY-NC cc by nc"), (2, "Licensed under the GNU General Public License, version 3."), (3, None), (4, "an mit student"), (5, "Apache License, Version 2.0")]
     got = {r.doc_id: r for r in licenses.scan_licenses(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
