@@ -19,8 +19,8 @@ from carelake.session import new_run_dir
 
 
 #: The classifier's score below which a text counts as no known language, and the characters it takes to judge so.
-#: Short texts score low for want of evidence. Clean texts in two languages score about 0.5 and stay; most random letters score less.
-LEAST_SCORE, JUDGED_CHARS = 0.4, 100
+#: Texts in one or several known languages score above 0.6, random letters and unknown scripts below 0.2, however many languages there are.
+LEAST_SCORE, JUDGED_CHARS = 0.3, 100
 
 
 def numbered(docs: DataFrame) -> DataFrame:
