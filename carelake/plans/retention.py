@@ -6,14 +6,21 @@ with DELETE is assumed):
 
 * ``archive/<table>/archive_batch_id=<run>/`` - archived rows stamped with
   ``archived_date`` and ``archive_batch_id``;
-* ``active/<table>/run_id=<run>/`` - the active table after a run;
+* ``active/<table>/run_id=<run>/slice=<slice>/`` - what a run left of the slices
+  that lost rows. A slice is a month of the table's own date, or a range of ids
+  where it has none;
+* ``slices/`` - which slices a run wrote anew;
 * ``history/`` - one row for every table a run moved rows of, and one for the
   run; a run counts only once its ``committed`` row is written.
 
-A run writes archive copies children first, then the active snapshots, then
-its history with the committed row. Readers take only committed runs,
+A run writes archive copies children first, then the slices that lost rows, then
+its history with the committed row. An active table is read from the newest
+committed files of every slice written anew, and from the source table for all
+others, whose files no run touches. Readers take only committed runs,
 so a run that stopped half way is invisible, and the next run (which leaves
-out every row already archived by a committed run) moves nothing twice.
+out every row already archived by a committed run) moves nothing twice. Rows that
+reach the source for a slice already written anew are not seen: load late rows
+before the retention run.
 """
 
 from __future__ import annotations
@@ -25,7 +32,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -45,6 +52,9 @@ WRITE_ORDER = ("bill_items", "payments", "bills", "medical_records", "lab_orders
 #: What each run did: a row for every table it moved rows of, then one for the run itself.
 HISTORY_SCHEMA = "batch string, moved_table string, started timestamp_ntz, ended timestamp_ntz, moved long, remaining long, state string, failure string"
 TABLE_DONE, COMMITTED, FAILED = "table done", "committed", "failed"
+SLICES_SCHEMA = "batch string, moved_table string, slice long"
+#: Ids in one slice of a table without a date, and the slice of rows whose date is null.
+SLICE_IDS, UNDATED = 4_000_000, -1
 
 
 def utc_now() -> dt.datetime:
@@ -203,6 +213,36 @@ FROM appointments a
 """
 
 
+# ---------------------------------------------------------------- slices
+def slice_of(name: str) -> Column:
+    """The slice a row belongs to: the number of its month since year 0, or of its range of ids."""
+    age = AGE_COLUMNS[name]
+    number = F.year(age) * 12 + F.month(age) - 1 if age else F.floor(F.col(KEYS[name]) / SLICE_IDS)
+    return F.coalesce(number.cast("long"), F.lit(UNDATED).cast("long"))
+
+
+def in_slices(name: str, slices: list[int], inside: bool = True) -> Column:
+    """Whether a row lies in one of the slices, or in none of them.
+
+    The conditions are ranges of the stored column, so files and row groups
+    that hold no such row are skipped.
+    """
+    age = AGE_COLUMNS[name]
+    column = F.col(age or KEYS[name])
+    bound = (lambda n: ts_lit(dt.datetime(n // 12, n % 12 + 1, 1))) if age else (lambda n: F.lit(n * SLICE_IDS))
+    numbers = sorted(set(slices) - {UNDATED})
+    starts = [n for n in numbers if n - 1 not in slices or n - 1 == UNDATED]
+    stops = [n + 1 for n in numbers if n + 1 not in slices]
+    found = F.lit(False)
+    for start, stop in zip(starts, stops, strict=True):
+        found = found | ((column >= bound(start)) & (column < bound(stop)))
+    undated = UNDATED in slices
+    if not inside:
+        found, undated = ~found, not undated
+    # A null date makes the ranges null: such a row counts only if named here.
+    return (column.isNotNull() & found) | column.isNull() if undated else column.isNotNull() & found
+
+
 # ---------------------------------------------------------------- storage
 @dataclass
 class RetentionStore:
@@ -258,20 +298,31 @@ class RetentionStore:
                 out[name] = df.select(F.col(KEYS[name]).alias("row_id"))
         return out
 
-    def latest_snapshots(self, spark: SparkSession) -> dict[str, str]:
-        """table -> the committed run that last rewrote it (one row per table)."""
-        history = self.history(spark)
-        committed = history.where(F.col("state") == COMMITTED).select("batch", F.col("ended").alias("at"))
-        latest = history.where(F.col("state") == TABLE_DONE).join(committed, "batch").groupBy("moved_table").agg(F.max(F.struct("at", "batch")).alias("last"))
-        return {r.moved_table: r["last"].batch for r in latest.collect()}
+    def written_slices(self, spark: SparkSession) -> dict[str, dict[str, list[int]]]:
+        """table -> run -> the slices whose newest committed files are this run's."""
+        slices = read_if_written(spark, os.path.join(self.root, "slices"), T.StructType.fromDDL(SLICES_SCHEMA))
+        found: dict[str, dict[str, list[int]]] = {}
+        if slices is not None:
+            committed = self.history(spark).where(F.col("state") == COMMITTED).select("batch", F.col("ended").alias("at"))
+            newest = slices.join(committed, "batch").groupBy("moved_table", "slice").agg(F.max(F.struct("at", "batch")).alias("last"))
+            for r in newest.collect():  # one row per month and table
+                found.setdefault(r.moved_table, {}).setdefault(r["last"].batch, []).append(r.slice)
+        return found
 
     def active_tables(self, t: Tables) -> Tables:
-        """The active state: each table's last committed snapshot, else the source table."""
-        latest = self.latest_snapshots(t.spark)
-        frames = {
-            name: t.spark.read.schema(SCHEMAS[name]).parquet(self.active_path(name, run))
-            for name, run in latest.items()
-        }
+        """The active state: the newest files of every slice written anew, and the source table for the others."""
+        frames = {}
+        for name, runs in self.written_slices(t.spark).items():
+            fields = SCHEMAS[name]
+            frame = t.unique(name, where=in_slices(name, [n for own in runs.values() for n in own], inside=False))
+            layout = T.StructType([*fields.fields, T.StructField("run_id", T.StringType()), T.StructField("slice", T.LongType())])
+            anew = read_if_written(t.spark, os.path.join(self.root, "active", name), layout)
+            if anew is not None:
+                newest = F.lit(False)
+                for run, own in runs.items():
+                    newest = newest | ((F.col("run_id") == run) & F.col("slice").isin(*own))
+                frame = frame.unionByName(anew.where(newest).select(*fields.fieldNames()))
+            frames[name] = frame
         return t.with_frames(**frames) if frames else t
 
 
@@ -284,7 +335,7 @@ def run_policy(
     run_id: str | None = None,
     tables: tuple[str, ...] = ALL_TABLES,
 ) -> DataFrame:
-    """Archive everything the policy moves and rewrite the active tables.
+    """Archive everything the policy moves and write the slices that lose rows anew.
 
     Returns one row per table: archived_rows (moved now) and active_rows
     (left), both over distinct keys. A dry run computes the same counts and
@@ -318,7 +369,7 @@ def run_policy(
 
 
 def _move(source: Tables, store: RetentionStore, moving: dict[str, DataFrame], run_id: str) -> list[tuple[str, int, int]]:
-    """Write the archive rows, then the tables without them, then the history that makes both count."""
+    """Write the archive rows, then the slices that lose them, then the history that makes both count."""
     spark = source.spark
     started = utc_now()
     began = {}
@@ -326,21 +377,23 @@ def _move(source: Tables, store: RetentionStore, moving: dict[str, DataFrame], r
         began[name] = utc_now()
         stamped = rows.withColumn("archived_date", ts_lit(started)).withColumn("archive_batch_id", F.lit(run_id))
         stamped.write.mode("append").partitionBy("archive_batch_id").parquet(store.archive_path(name))
-    counts, history = [], []
+    counts, history, slices = [], [], []
     for name in moving:
         key = KEYS[name]
+        before = source.unique(name).count()
         # Archived rows come from de-duplicated tables: one row per key. A run that moved none may have left no folder.
-        written = read_if_written(spark, store.archive_path(name))
-        left = source.unique(name)
-        moved = 0
-        if written is not None:
-            written = written.where(F.col("archive_batch_id") == run_id)
-            left = left.join(written.select(key), key, "left_anti")
-            moved = written.count()
-        left.write.mode("overwrite").parquet(store.active_path(name, run_id))
-        remaining = spark.read.parquet(store.active_path(name, run_id)).count()
-        counts.append((name, moved, remaining))
-        history.append((run_id, name, began[name], utc_now(), moved, remaining, TABLE_DONE, None))
+        written = store.archived(spark, name, [run_id])
+        lost = {} if written is None else {r.slice: r["count"] for r in written.groupBy(slice_of(name).alias("slice")).count().collect()}
+        if lost:
+            left = source.unique(name, where=in_slices(name, list(lost))).join(written.select(key), key, "left_anti")
+            # Even files: small months share a task, large ones are split.
+            left.withColumn("slice", slice_of(name)).hint("rebalance", "slice").write.partitionBy("slice").parquet(store.active_path(name, run_id))
+            slices += [(run_id, name, number) for number in lost]
+        moved = sum(lost.values())
+        counts.append((name, moved, before - moved))
+        history.append((run_id, name, began[name], utc_now(), moved, before - moved, TABLE_DONE, None))
+    if slices:
+        spark.createDataFrame(slices, SLICES_SCHEMA).coalesce(1).write.mode("append").parquet(os.path.join(store.root, "slices"))
     store.record(spark, [*history, (run_id, None, started, utc_now(), None, None, COMMITTED, None)])
     return counts
 
@@ -356,13 +409,13 @@ def archive_log_run(t: Tables, store: RetentionStore, name: str, as_of: dt.datet
 
 
 # ---------------------------------------------------------------- after a run
-def retention_stats(t: Tables, store: RetentionStore) -> DataFrame:
+def retention_stats(t: Tables, store: RetentionStore, tables: tuple[str, ...] = ALL_TABLES) -> DataFrame:
     """Per table: active and archived row counts (distinct keys) and the
-    oldest date left in each."""
+    oldest date left in each. Error logs are counted if ``tables`` names them."""
     spark = t.spark
     active = store.active_tables(t)
     parts = []
-    for name in ALL_TABLES:
+    for name in tables:
         key, age = KEYS[name], AGE_COLUMNS[name]
 
         def oldest(alias: str):
@@ -410,15 +463,11 @@ def retention_eligible_visits_job(spark: SparkSession, data_dir: str) -> DataFra
 
 def archived_in_run(spark: SparkSession, store: RetentionStore, run_id: str, tables=CHAIN_TABLES) -> DataFrame:
     """(table_name, row_id) of every row a run archived."""
-    parts = [
-        spark.read.parquet(store.archive_path(name))
-        .where(F.col("archive_batch_id") == run_id)
-        .select(F.lit(name).alias("table_name"), F.col(KEYS[name]).alias("row_id"))
-        for name in tables
-    ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
+    out = spark.createDataFrame([], "table_name string, row_id long")
+    for name in tables:
+        moved = store.archived(spark, name, [run_id])
+        if moved is not None:  # no run has moved a row of this table yet
+            out = out.unionByName(moved.select(F.lit(name).alias("table_name"), F.col(KEYS[name]).alias("row_id")))
     return out
 
 

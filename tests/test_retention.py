@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 
 import pytest
 from pyspark.sql import functions as F
@@ -90,3 +91,50 @@ def test_stopped_error_log_run_moves_each_row_once(spark, sf01, scratch_dir, mon
     assert left == {row.error_id for row in rows} - moved
     assert store.archived(spark, "error_logs").count() == len(moved)
     assert r.archive_log_run(t, store, "error_logs").count() == 0
+
+
+def files_below(folder):
+    return {os.path.join(path, name): os.stat(os.path.join(path, name)).st_mtime_ns for path, _, names in os.walk(folder) for name in names}
+
+
+def test_a_run_writes_only_the_months_that_lose_rows(spark, sf01, scratch_dir):
+    t = Tables(spark, sf01)
+    store = r.RetentionStore(scratch_dir)
+    early = dt.datetime(2025, 7, 1)  # a run a year before the usual one
+    r.run_policy(t, store, early)
+    before = files_below(os.path.join(scratch_dir, "active"))
+    left = {name: store.active_tables(t).read(name) for name in r.ALL_TABLES}
+    r.run_policy(t, store, run_id="later")
+    after = files_below(os.path.join(scratch_dir, "active"))
+    assert before.items() <= after.items()  # files of other months, and of earlier runs, stay as they are
+    for name in r.ALL_TABLES:
+        moved = store.archived(spark, name, ["later"])
+        months = {row[0] for row in moved.select(r.slice_of(name)).distinct().collect()}
+        folder = store.active_path(name, "later")
+        assert {f"slice={m}" for m in months} >= {f for f in os.listdir(folder) if f.startswith("slice=")}
+        assert r.AGE_COLUMNS[name] is None or len(months) < left[name].select(r.slice_of(name)).distinct().count() / 2
+        key = r.KEYS[name]
+        ids = lambda df: sorted(row[0] for row in df.select(key).collect())
+        assert ids(store.active_tables(t).read(name)) == sorted(set(ids(left[name])) - set(ids(moved)))
+
+
+def test_slices_split_a_table(spark):
+    rows = [(i, None if i % 9 == 0 else dt.datetime(2019 + i % 4, 1 + i % 12, 1 + i % 28)) for i in range(200)]
+    frame = spark.createDataFrame(rows, "bill_id long, created_date timestamp_ntz").withColumn("slice", r.slice_of("bills"))
+    numbers = sorted({row.slice for row in frame.collect()})
+    assert numbers[0] == r.UNDATED
+    for chosen in (numbers[:1], numbers[1:4], numbers[::2], numbers):
+        for inside in (True, False):
+            found = {row.slice for row in frame.where(r.in_slices("bills", chosen, inside)).collect()}
+            assert found == {n for n in numbers if (n in chosen) == inside}
+
+
+@pytest.mark.parametrize("empty", r.CHAIN_TABLES)
+def test_chain_with_an_empty_table(spark, sf01, scratch_dir, empty):
+    t = Tables(spark, sf01)
+    t = t.with_frames(**{empty: t.read(empty).limit(0)})
+    store = r.RetentionStore(scratch_dir)
+    counts = {row.table_name: row.archived_rows for row in r.run_policy(t, store, run_id="run", tables=r.CHAIN_TABLES).collect()}
+    listed = {row.table_name: row["count"] for row in r.archived_in_run(spark, store, "run").groupBy("table_name").count().collect()}
+    assert listed == {name: n for name, n in counts.items() if n} and empty not in listed
+    assert bool(listed) == (empty != "appointments")
