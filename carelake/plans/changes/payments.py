@@ -1,10 +1,11 @@
 """Applying payment requests to bills, and correcting recorded payments.
 
 Rule checks that do not depend on order (ids, amount, method, actor, known
-bill) are column expressions evaluated in Spark. The balance check is
-sequential: requests on one bill apply in (received_at, request_id) order,
-accepted ones lower the balance and rejected ones change nothing; that part
-runs through ``fold_in_order``.
+bill) are column expressions evaluated in Spark. Requests on one bill apply in
+(received_at, request_id) order; accepted ones lower the balance and rejected
+ones change nothing. As long as none asks for too much, running sums tell the
+balance, also in column expressions. What follows a bill's first overpayment
+depends on every single decision; only that part runs through ``fold_in_order``.
 """
 
 from __future__ import annotations
@@ -12,7 +13,7 @@ from __future__ import annotations
 from decimal import Decimal
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -20,6 +21,7 @@ from carelake.operators.ordered import fold_in_order
 from carelake.plans.common import payments as unique_payments
 from carelake.session import ensure_checkpoint_dir, new_run_dir
 from carelake.sinks.writes import ChangeOutputs, audit_frame, audit_ids, kv_text, next_ids, run_instant
+from carelake.sinks.versions import VersionedTables
 from carelake.sources.requests import requests_of, text_time
 from carelake.sources.tables import Tables
 
@@ -121,21 +123,40 @@ def _step(state: dict, row: dict) -> tuple[dict, dict]:
     return state, out
 
 
+def _running_sums(on_known: DataFrame) -> DataFrame:
+    """Requests on known bills with ``_taken``, the sum accepted up to and including each of them.
+
+    ``_contested`` marks a request that asks for more than is open, and all
+    after it on the bill; there ``_taken`` is the sum before the first of them.
+    """
+    so_far = Window.partitionBy("bill_id").orderBy("received_at", "request_id").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    open_bill = (F.col("_status") != "Paid") & (F.col("_balance") != 0)
+    asked = F.when(F.col("static_code").isNull() & open_bill, F.col("amount")).otherwise(F.lit(0).cast(MONEY))
+    sums = on_known.withColumn("_asked", asked).withColumn("_sum", F.sum("_asked").over(so_far))
+    before = F.col("_sum") - F.col("_asked")
+    # Once the sum meets the balance exactly, the bill is paid and later requests change nothing.
+    too_much = (before < F.col("_balance")) & (F.col("_sum") > F.col("_balance"))
+    sums = sums.withColumn("_stop", F.max(F.when(too_much, before)).over(so_far))
+    taken = F.coalesce("_stop", F.when(open_bill, F.least("_sum", "_balance")), F.lit(0)).cast(MONEY)
+    return sums.withColumn("_contested", F.col("_stop").isNotNull()).withColumn("_taken", taken)
+
+
 def payments_apply(t: Tables) -> DataFrame:
     """One decision per payment request: accepted or a reason code, and the
     bill's balance and status after it."""
     req = payment_requests(t)
-    on_known = req.where(F.col("_bill_known").isNotNull())
-    folded = fold_in_order(
-        on_known.select(
-            "request_id", "received_at", "bill_id", "amount", "static_code", "_balance", "_paid", "_status"
-        ),
-        "bill_id",
-        ["received_at", "request_id"],
-        _init,
-        _step,
-        DECISION_SCHEMA,
+    sums = _running_sums(req.where(F.col("_bill_known").isNotNull()))
+    balance, paid = (F.col("_balance") - F.col("_taken")).cast(MONEY), (F.col("_paid") + F.col("_taken")).cast(MONEY)
+    accepted = (F.col("_asked") > 0) & (F.col("_sum") <= F.col("_balance"))
+    settled = sums.where(~F.col("_contested")).select(
+        "request_id", "bill_id", "amount", accepted.alias("accepted"),
+        F.when(~accepted, F.coalesce("static_code", F.lit(ALREADY_PAID))).alias("reason_code"),
+        balance.alias("new_balance"), derived_status_col(balance, paid).alias("new_status"),
     )
+    contested = sums.where("_contested").select(
+        "request_id", "received_at", "bill_id", "amount", "static_code", balance.alias("_balance"), paid.alias("_paid"), "_status"
+    )
+    folded = fold_in_order(contested, "bill_id", ["received_at", "request_id"], _init, _step, DECISION_SCHEMA)
     unknown = req.where(F.col("_bill_known").isNull()).select(
         "request_id",
         "bill_id",
@@ -145,11 +166,14 @@ def payments_apply(t: Tables) -> DataFrame:
         F.lit(None).cast(MONEY).alias("new_balance"),
         F.lit(None).cast("string").alias("new_status"),
     )
-    return folded.unionByName(unknown)
+    return settled.unionByName(folded).unionByName(unknown)
 
 
 def write_payment_outputs(t: Tables, decisions: DataFrame, out: ChangeOutputs) -> dict[str, str]:
-    """Write updated bills, accepted payments, audit rows and rejected requests."""
+    """Write the bills that changed, accepted payments and audit rows as one version, and the rejected requests.
+
+    ``VersionedTables(out.root)`` reads the tables with these changes.
+    """
     req = payment_requests(t).select("request_id", "received_at", "actor_user_id", "method", "reference", "paid_at")
     d = decisions.join(req, "request_id")
     accepted = d.where(F.col("accepted"))
@@ -169,15 +193,10 @@ def write_payment_outputs(t: Tables, decisions: DataFrame, out: ChangeOutputs) -
     per_bill = new_payments.groupBy("bill_id").agg(
         F.sum("amount").alias("_add"), F.max("request_id").alias("_last_request"), F.max_by("actor_user_id", F.struct("received_at", "request_id")).alias("_actor")
     )
-    bills = t.bills.join(per_bill, "bill_id", "left")
-    paid = (F.col("paid_amount") + F.coalesce("_add", F.lit(0))).cast(MONEY)
-    balance = (F.col("balance") - F.coalesce("_add", F.lit(0))).cast(MONEY)
-    new_bills = bills.select(
-        "bill_id", "patient_id", "appointment_id", "total_amount",
-        paid.alias("paid_amount"), balance.alias("balance"),
-        F.when(F.col("_add").isNotNull(), derived_status_col(balance, paid)).otherwise(F.col("bill_status")).alias("bill_status"),
-        "created_date",
-    )
+    changed = t.bills.join(per_bill, "bill_id")
+    paid = (F.col("paid_amount") + F.col("_add")).cast(MONEY)
+    balance = (F.col("balance") - F.col("_add")).cast(MONEY)
+    new_bills = changed.withColumns({"paid_amount": paid, "balance": balance, "bill_status": derived_status_col(balance, paid)})
     audit_logs = t.read("audit_logs")
     now = run_instant()
     pay_audit = audit_frame(
@@ -190,7 +209,6 @@ def write_payment_outputs(t: Tables, decisions: DataFrame, out: ChangeOutputs) -
         kv_text([("PaymentID", F.col("payment_id")), ("BillID", F.col("bill_id")), ("Amount", F.col("amount")), ("Method", F.col("payment_method"))]),
         now,
     )
-    changed = bills.where(F.col("_add").isNotNull())
     bill_audit = audit_frame(
         changed,
         audit_ids(audit_logs, "paid bills", F.col("_last_request")),
@@ -201,10 +219,11 @@ def write_payment_outputs(t: Tables, decisions: DataFrame, out: ChangeOutputs) -
         kv_text([("BillID", F.col("bill_id")), ("PaidAmount", paid), ("Balance", balance), ("Status", derived_status_col(balance, paid))]),
         now,
     )
+    written = VersionedTables(out.root).change(t.spark, {"bills": new_bills, "payments": new_payments, "audit_logs": pay_audit.unionByName(bill_audit)})
     return {
-        "bills": out.write(new_bills, "bills"),
-        "payments_added": out.write(new_payments.drop("actor_user_id", "received_at", "request_id"), "payments_added"),
-        "audit": out.write(pay_audit.unionByName(bill_audit), "audit"),
+        "bills": written["bills"],
+        "payments_added": written["payments"],
+        "audit": written["audit_logs"],
         "rejected": out.write(d.where(~F.col("accepted")).select("request_id", "bill_id", "amount", "reason_code"), "rejected"),
     }
 
@@ -274,28 +293,23 @@ def payment_corrections(t: Tables) -> DataFrame:
 
 
 def write_corrections(t: Tables, decisions: DataFrame, out: ChangeOutputs) -> dict[str, str]:
-    """Write payments and bills as the accepted edits leave them, and audit rows of real changes."""
+    """Write the payments and bills that the accepted edits changed, and audit rows, as one version."""
     real = decisions.where("changed")
     order = F.struct("received_at", "edit_id")
     last = real.groupBy("payment_id").agg(F.max_by(F.struct("new_amount", "new_method", "new_date"), order).alias("_new"))
-    now = lambda field, stored: F.when(F.col("_new").isNotNull(), F.col(f"_new.{field}")).otherwise(F.col(stored)).alias(stored)
-    payments = unique_payments(t)
-    changes = {"amount": now("new_amount", "amount"), "payment_method": now("new_method", "payment_method"), "payment_date": now("new_date", "payment_date")}
-    payments = payments.join(last, "payment_id", "left").select(*[changes.get(c, F.col(c)) for c in payments.columns])
+    payments = unique_payments(t).join(last, "payment_id").withColumns({"amount": F.col("_new.new_amount"), "payment_method": F.col("_new.new_method"), "payment_date": F.col("_new.new_date")})
 
     totals = real.groupBy(F.col("account").alias("bill_id")).agg(F.max_by("new_paid", order).alias("_sum"))
-    paid = F.coalesce("_sum", "paid_amount").cast(MONEY)
-    balance = F.when(F.col("_sum").isNull(), F.col("balance")).otherwise(F.col("total_amount") - F.col("_sum")).cast(MONEY)
-    status = F.when(F.col("_sum").isNull(), F.col("bill_status")).otherwise(derived_status_col(balance, paid))
-    changes = {"paid_amount": paid, "balance": balance, "bill_status": status}
-    bills = t.bills.join(totals, "bill_id", "left").select(*[changes.get(c, F.col(c)).alias(c) for c in t.bills.columns])
+    paid, balance = F.col("_sum").cast(MONEY), (F.col("total_amount") - F.col("_sum")).cast(MONEY)
+    bills = t.bills.join(totals, "bill_id").withColumns({"paid_amount": paid, "balance": balance, "bill_status": derived_status_col(balance, paid)})
 
     audit_logs, at = t.read("audit_logs"), run_instant()
     text = lambda side: kv_text([("PaymentID", F.col("payment_id")), ("Amount", F.col(f"{side}_amount")), ("Method", F.col(f"{side}_method")), ("Date", F.col(f"{side}_date"))])
     of_payments = audit_frame(real, audit_ids(audit_logs, "corrected payments", F.col("edit_id")), F.col("actor_user_id"), "Payments", "UPDATE", text("old"), text("new"), at)
     text = lambda side: kv_text([("BillID", F.col("account")), ("PaidAmount", F.col(f"{side}_paid"))])
     of_bills = audit_frame(real.where("old_paid <> new_paid"), audit_ids(audit_logs, "corrected bills", F.col("edit_id")), F.col("actor_user_id"), "Bills", "UPDATE", text("old"), text("new"), at)
-    return {"payments": out.write(payments, "payments"), "bills": out.write(bills, "bills"), "audit": out.write(of_payments.unionByName(of_bills), "audit")}
+    written = VersionedTables(out.root).change(t.spark, {"payments": payments, "bills": bills, "audit_logs": of_payments.unionByName(of_bills)})
+    return {"payments": written["payments"], "bills": written["bills"], "audit": written["audit_logs"]}
 
 
 # ---------------------------------------------------------------- jobs over a data folder

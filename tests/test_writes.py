@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from carelake.plans import export, quality
 from carelake.plans.changes import accounts, appointments, payments, records
+from carelake.sinks.versions import VersionedTables
 from carelake.sinks.writes import ChangeOutputs
 from carelake.sources.schemas import SCHEMAS
 from carelake.sources.tables import Tables
@@ -24,7 +25,15 @@ def test_payment_outputs_are_consistent(spark, sf01, scratch_dir):
     audit = spark.read.parquet(paths["audit"])
     rejected = spark.read.parquet(paths["rejected"])
     accepted = decisions.where("accepted")
-    assert bills.count() == t.bills.count()
+    # Only changed bills are written; merged with the stored ones they make up the whole table.
+    changed = accepted.select("bill_id").distinct()
+    assert bills.count() == changed.count() and bills.join(changed, "bill_id", "left_anti").count() == 0
+    merged = VersionedTables(scratch_dir).tables(t)
+    want = t.bills.join(accepted.groupBy("bill_id").agg(F.sum("amount").alias("add")), "bill_id", "left").fillna(0, ["add"])
+    rows = lambda df: sorted(map(tuple, df.collect()))
+    assert rows(merged.bills.select("bill_id", "paid_amount", "balance")) == rows(want.selectExpr("bill_id", "paid_amount + add", "balance - add"))
+    assert rows(merged.bills.join(changed, "bill_id", "left_anti")) == rows(t.bills.join(changed, "bill_id", "left_anti"))
+    assert merged.payments.count() == t.unique("payments").count() + accepted.count()
     assert added.count() == accepted.count()
     assert rejected.count() == decisions.count() - accepted.count()
     assert added.where(F.col("reference_number").isNull()).count() == 0
