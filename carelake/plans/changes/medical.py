@@ -25,14 +25,14 @@ from pyspark.sql import types as T
 
 from carelake.operators.ordered import fold_in_order
 from carelake.session import ensure_checkpoint_dir, new_run_dir
-from carelake.sinks.writes import ChangeOutputs, audit_frame, audit_ids, kv_text, run_instant
+from carelake.sinks.writes import ChangeOutputs, audit_frame, audit_ids, kv_text
 from carelake.sources.tables import Tables
 
 DELETE_WINDOW_DAYS = 7
 FIELDS = ("diagnosis", "notes", "treatment_plan")
 DECISION_SCHEMA = (
     "edit_id long, action string, record_id long, visit long, received_at timestamp_ntz, actor_user_id long, reason string, "
-    "diagnosis string, notes string, treatment_plan string, created_date timestamp_ntz"
+    "diagnosis string, notes string, treatment_plan string, created_date timestamp_ntz, old_diagnosis string"
 )
 
 
@@ -76,7 +76,7 @@ def _apply(state: dict, row: dict, window: dt.timedelta) -> tuple[dict, dict]:
     if reason is None:
         state = {k: v for k, v in state.items() if k != record} if action == "DELETE" else state | {record: after}
     names = ("edit_id", "action", "record_id", "visit", "received_at", "actor_user_id")
-    return state, {name: row[name] for name in names} | {"reason": reason} | after
+    return state, {name: row[name] for name in names} | {"reason": reason, "old_diagnosis": found and found["diagnosis"]} | after
 
 
 def medical_record_changes(t: Tables, delete_window_days: int = DELETE_WINDOW_DAYS) -> DataFrame:
@@ -118,8 +118,9 @@ def write_record_changes(t: Tables, decisions: DataFrame, out: ChangeOutputs) ->
     # A record that was deleted and entered again keeps no prescriptions of the old one.
     new["prescriptions"] = F.when(F.col("_new.created_date").eqNullSafe(F.col("created_date")), F.col("prescriptions")).otherwise(none)
     final = final.select(*[F.when(F.col("_new").isNotNull(), new[c]).otherwise(F.col(c)).alias(c) if c in new else F.col(c) for c in stored.columns])
-    text = kv_text([("RecordID", F.col("record_id")), ("AppointmentID", F.col("visit")), ("Diagnosis", F.col("diagnosis"))])
-    audit = audit_frame(ok, audit_ids(t.read("audit_logs"), "record edits", F.col("edit_id")), F.col("actor_user_id"), "MedicalRecords", F.col("action"), None, text, run_instant())
+    text = lambda diagnosis: kv_text([("RecordID", F.col("record_id")), ("AppointmentID", F.col("visit")), ("Diagnosis", F.coalesce(diagnosis, F.lit("")))])
+    old, new_text = F.when(F.col("action") != "INSERT", text("old_diagnosis")), F.when(F.col("action") != "DELETE", text("diagnosis"))
+    audit = audit_frame(ok, audit_ids(t.read("audit_logs"), "record edits", F.col("edit_id")), F.col("actor_user_id"), "MedicalRecords", F.col("action"), old, new_text, F.col("received_at"))
     return {"medical_records": out.write(final, "medical_records"), "audit": out.write(audit, "audit")}
 
 

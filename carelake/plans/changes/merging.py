@@ -41,8 +41,11 @@ def merge_summary(t: Tables, members: DataFrame, merged: DataFrame) -> DataFrame
     )
 
 
-def write_merge(t: Tables, members: DataFrame, merged: DataFrame, out: ChangeOutputs) -> dict[str, str]:
-    """Write patients, visits and bills after the merge, and an audit row per merged record."""
+def write_merge(t: Tables, members: DataFrame, merged: DataFrame, out: ChangeOutputs, actor_user_id: int = 1) -> dict[str, str]:
+    """Write patients, visits and bills after the merge, and an audit row per merged record.
+
+    ``actor_user_id`` is the account that merges, by default the integration account.
+    """
     gone = members.where("patient_id <> survivor")
     new = merged.select(F.col("survivor").alias("patient_id"), F.col("coverage").alias("_coverage"))
     patients = t.patients.join(gone, "patient_id", "left_anti").join(new, "patient_id", "left").withColumn("coverage", F.coalesce("_coverage", "coverage"))
@@ -53,7 +56,7 @@ def write_merge(t: Tables, members: DataFrame, merged: DataFrame, out: ChangeOut
         return out.write(moved.select(rows.columns), name)
 
     audit = audit_frame(
-        gone, audit_ids(t.read("audit_logs"), "merged patients", F.col("patient_id")), F.lit(None), "Patients", "DELETE",
+        gone, audit_ids(t.read("audit_logs"), "merged patients", F.col("patient_id")), F.lit(actor_user_id), "Patients", "DELETE",
         kv_text([("PatientID", F.col("patient_id"))]), kv_text([("PatientID", F.col("survivor"))]), run_instant(),
     )
     return {

@@ -8,6 +8,7 @@ from decimal import Decimal
 import pytest
 
 from carelake.plans.changes import eligibility, medical, payments
+from carelake.plans.history import record_history
 from carelake.plans.retention import read_if_written
 from carelake.sinks.writes import ChangeOutputs
 from carelake.sources.schemas import SCHEMAS
@@ -80,7 +81,12 @@ def test_record_edits_meet_the_state_before_them(spark, table, scratch_dir):
     paths = medical.write_record_changes(t, got, ChangeOutputs(scratch_dir))
     rows = {r.record_id: (r.appointment_id, r.diagnosis, r.notes, r.created_date) for r in spark.read.parquet(paths["medical_records"]).collect()}
     assert rows == {101: (2, "Old", "", at(-24 * 30)), 200: (1, "Cold", "Seen", at(3))}
-    assert spark.read.parquet(paths["audit"]).count() == 3
+    audit = spark.read.parquet(paths["audit"])
+    assert audit.count() == 3
+    # The audit rows tell what each record was before, so its history shows updates and ends with the delete.
+    assert {a.action_type: (a.old_value is None, a.new_value is None) for a in audit.collect()} == {"INSERT": (True, False), "UPDATE": (False, False), "DELETE": (False, True)}
+    history = record_history(t.with_frames(audit_logs=audit)).where("field = 'Diagnosis'").collect()
+    assert [(h.record_key, h.value, h.valid_from, h.valid_to) for h in history] == [("200", "Cold", at(3), None)]
 
 
 def test_only_accepted_bookings_become_visits(spark, sf01, scratch_dir):
