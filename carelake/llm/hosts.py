@@ -1,13 +1,13 @@
 """URL filter: explicit rules, and trust spread over the links between hosts.
 
-Pages name other hosts in links and addresses, and every host belongs to its
-parent domain; together these give a graph of hosts. Trust starts at hosts with
-allowed pages and follows the edges; distrust starts at hosts with blocked
-pages and follows them backwards, since who points at bad hosts is suspect. Both
-are personalised PageRank vectors. Where no rule decides, a host is blocked if
-distrust outweighs its trust by more than a threshold, and if enough of its pages
-give cause: a few blocked pages or links do not condemn a large host. Column
-expressions only.
+Pages name other hosts in links and addresses, which gives a weighted graph: a
+surfer takes a page of a host at random and follows one of the hosts it names.
+Two personalised PageRank vectors are spread over this graph. Trust starts at
+allowed pages and follows the edges. Distrust starts at blocked pages and follows
+them backwards: it is the chance that a surfer from the host ends at a blocked
+page. Both are taken per page of a host, so that a few blocked pages or links do
+not condemn a large one. Where no rule decides, a host is blocked if its distrust
+exceeds its trust by more than a threshold. Column expressions only.
 """
 
 from __future__ import annotations
@@ -62,99 +62,76 @@ def fitting_rule(host: Column, path: Column, rules: tuple[Rule, ...]) -> Column:
 
 
 def host_edges(pages: DataFrame) -> DataFrame:
-    """Distinct edges (source, target, share) between hosts, from ``host`` and ``html``.
+    """Edges (source, target, weight) between hosts, from ``host`` and ``html``.
 
-    ``share`` is the part of the source's pages that name the target; 0 for a
-    parent domain that none of them names.
+    The weight is the chance to get from a random page of the source to the
+    target; the weights of a source add up to its share of pages with links.
     """
     known = pages.where("host <> ''")
-    named = known.select("host", F.explode(F.array_distinct(F.regexp_extract_all(F.col("html").cast("string"), F.lit(_NAMED_HOST), F.lit(1)))).alias("target"))
-    named = named.select(F.col("host").alias("source"), F.translate("target", _UPPER, _LOWER).alias("target")).groupBy("source", "target").agg(F.count(F.lit(1)).alias("naming"))
+    named = F.array_distinct(F.regexp_extract_all(F.translate(F.col("html").cast("string"), _UPPER, _LOWER), F.lit(_NAMED_HOST), F.lit(1)))
+    linked = known.select("host", F.array_remove(named, F.col("host")).alias("named")).select("host", F.explode("named").alias("target"), (1 / F.size("named")).alias("part"))
     sizes = known.groupBy(F.col("host").alias("source")).agg(F.count(F.lit(1)).alias("pages"))
-    named = named.join(sizes, "source").select("source", "target", F.least(F.lit(1.0), F.col("naming") / F.col("pages")).alias("share"))
-    hosts = known.select(F.col("host").alias("name")).unionByName(named.select(F.col("target").alias("name"))).distinct()
-    # a.b.c belongs to b.c; a name of two parts has no parent.
-    parents = hosts.select(F.col("name").alias("source"), F.expr("explode(transform(sequence(2, greatest(2, size(split(name, '[.]')) - 1)), n -> substring_index(name, '.', -n)))").alias("target"), F.lit(0.0).alias("share"))
-    return named.unionByName(parents).where("source <> target").groupBy("source", "target").agg(F.max("share").alias("share"))
+    edges = linked.groupBy(F.col("host").alias("source"), "target").agg(F.sum("part").alias("part"))
+    return edges.join(sizes, "source").select("source", "target", (F.col("part") / F.col("pages")).alias("weight"))
 
 
-def propagate(edges: DataFrame, seeds: DataFrame, damping: float = 0.85, tolerance: float = 1e-4) -> DataFrame:
-    """Trust along the edges and distrust against them, from ``seeds`` (host, trust, distrust).
+def propagate(edges: DataFrame, seeds: DataFrame, damping: float = 0.85, tolerance: float = 1e-3) -> DataFrame:
+    """Spread trust along the edges and distrust against them.
 
-    Each is a personalised PageRank vector: with ``1 - damping`` a walk restarts
-    at the seeds in proportion to their weights. Rounds end when the vectors
-    change by less than ``tolerance`` in sum. Returns (host, trust, distrust).
+    ``seeds`` has every host once: host, pages, and trust and distrust, the shares
+    of its pages that are allowed and blocked. With ``1 - damping`` a surfer stops
+    at every step. Returns (host, trust, distrust) per page; trust is the number
+    of visits by surfers who started at an allowed page. Rounds end when no
+    host changes by more than ``tolerance``.
     """
     ensure_checkpoint_dir(edges.sparkSession)
-    ahead = edges.groupBy("source").agg(F.count(F.lit(1)).alias("n"))
-    back = edges.groupBy("target").agg(F.count(F.lit(1)).alias("n"))
-    steps = (
-        edges.join(ahead, "source").select(F.col("source").alias("host"), F.col("target").alias("next"), (F.lit(damping) / F.col("n")).alias("trusting"), F.lit(0.0).alias("doubting"))
-        .unionByName(edges.join(back, "target").select(F.col("target").alias("host"), F.col("source").alias("next"), F.lit(0.0).alias("trusting"), (F.lit(damping) / F.col("n")).alias("doubting")))
-        .checkpoint()
-    )
-    total = seeds.agg(F.greatest(F.sum("trust"), F.lit(1e-9)).alias("t"), F.greatest(F.sum("distrust"), F.lit(1e-9)).alias("d")).first()
-    start = seeds.select("host", (F.col("trust") / (total.t or 1.0)).alias("trust"), (F.col("distrust") / (total.d or 1.0)).alias("distrust")).checkpoint()
-    restart = start.select("host", *((F.col(c) * (1 - damping)).alias(c) for c in ("trust", "distrust")))
-    ranks = start
+    leaving = edges.groupBy(F.col("source").alias("host")).agg(F.sum("weight").alias("leaving"))
+    # A surfer who stops, or finds no link, meets what the host itself holds.
+    stays = 1 - damping * F.coalesce("leaving", F.lit(0.0))
+    start = seeds.join(leaving, "host", "left").select("host", "pages", F.col("trust"), (F.col("distrust") * stays).alias("distrust")).checkpoint()
+    sizes = start.select("host", "pages")
+    weighted = edges.join(sizes.withColumnsRenamed({"host": "source", "pages": "from"}), "source").join(sizes.withColumnsRenamed({"host": "target", "pages": "to"}), "target")
+    ahead = weighted.select(F.col("source").alias("host"), F.col("target").alias("next"), (damping * F.col("weight") * F.col("from") / F.col("to")).alias("trusting"), F.lit(0.0).alias("doubting"))
+    back = weighted.select(F.col("target").alias("host"), F.col("source").alias("next"), F.lit(0.0).alias("trusting"), (damping * F.col("weight")).alias("doubting"))
+    steps = ahead.unionByName(back).checkpoint()
+    own = start.select("host", "trust", "distrust")
+    ranks = own
     while True:
         moved = ranks.join(steps, "host").select(F.col("next").alias("host"), (F.col("trust") * F.col("trusting")).alias("trust"), (F.col("distrust") * F.col("doubting")).alias("distrust"))
-        after = moved.unionByName(restart).groupBy("host").agg(F.sum("trust").alias("trust"), F.sum("distrust").alias("distrust")).checkpoint()
+        after = moved.unionByName(own).groupBy("host").agg(F.sum("trust").alias("trust"), F.sum("distrust").alias("distrust")).checkpoint()
         change = (
             after.unionByName(ranks.select("host", (-F.col("trust")).alias("trust"), (-F.col("distrust")).alias("distrust")))
-            .groupBy("host").agg(F.sum("trust").alias("t"), F.sum("distrust").alias("d"))
-            .agg(F.sum(F.abs("t") + F.abs("d")).alias("change")).first().change
+            .groupBy("host").agg(F.greatest(F.abs(F.sum("trust")), F.abs(F.sum("distrust"))).alias("change"))
+            .agg(F.max("change")).first()[0]
         )
         ranks = after
         if (change or 0.0) < tolerance:
             return ranks
 
 
-def suspects(edges: DataFrame, seeds: DataFrame, minimum: float, damping: float = 0.85) -> DataFrame:
-    """Hosts with cause for distrust in more than ``minimum`` of their pages.
-
-    The cause of a host is the share of its pages that rules block (``distrust``
-    of ``seeds``), or what it has from a host that its pages name: that host's
-    cause times the share of pages naming it times ``damping``. So it shrinks
-    with every step, and the rounds end when none is left above the minimum.
-    """
-    found = latest = seeds.select("host", F.col("distrust").alias("cause")).where(F.col("cause") > minimum).checkpoint()
-    while not latest.isEmpty():
-        passed = edges.join(latest, F.col("target") == F.col("host")).select(F.col("source").alias("host"), (F.col("cause") * F.col("share") * damping).alias("cause"))
-        latest = passed.where(F.col("cause") > minimum).groupBy("host").agg(F.max("cause").alias("cause")).checkpoint()
-        found = found.unionByName(latest)
-    return found.select("host").distinct()
-
-
-def judge_urls(pages: DataFrame, rules: tuple[Rule, ...] = RULES, threshold: float = 0.5, minimum: float = 0.5) -> DataFrame:
+def judge_urls(pages: DataFrame, rules: tuple[Rule, ...] = RULES, threshold: float = 0.5) -> DataFrame:
     """Allow or block every page by its URL.
 
     ``pages`` needs page_id, url and html. Returns page_id, host, path, rule
     (the longest that fits, or null), verdict (that rule's; otherwise block if
-    distrust makes up more than ``threshold`` of what its host received and
-    more than ``minimum`` of the host's pages give cause for it) and
-    distrust_share (null for a host that received neither, which is allowed).
-    Null and odd URLs have an empty host and path and are allowed. Repeated
-    pages are judged one by one.
+    the distrust of its host exceeds the trust by more than ``threshold``), trust
+    and distrust (null without a host). Hosts that are only named by others count
+    as one page with the path ``/``. Null and odd URLs have an empty host and
+    path and are allowed. Repeated pages are judged one by one.
     """
     host, path = host_and_path(F.col("url"))
     split = pages.select("page_id", host.alias("host"), path.alias("path"), "html")
     ruled = split.withColumn("fit", fitting_rule(F.col("host"), F.col("path"), rules))
-    share = lambda verdict: F.avg(F.coalesce(F.col("fit.verdict") == verdict, F.lit(False)).cast("double"))
-    seeds = ruled.groupBy("host").agg(share("allow").alias("trust"), share("block").alias("distrust")).where("trust + distrust > 0")
     ensure_checkpoint_dir(pages.sparkSession)
     edges = host_edges(split).checkpoint()
-    ranks = propagate(edges, seeds)
-    scores = ranks.select("host", F.expr("try_divide(distrust, trust + distrust)").alias("distrust_share"))
-    scores = scores.join(suspects(edges, seeds, minimum).withColumn("suspect", F.lit(True)), "host", "left")
-    return (
-        ruled.drop("html")
-        .join(scores, "host", "left")
-        .select(
-            "page_id", "host", "path", F.col("fit.rule").alias("rule"),
-            F.coalesce("fit.verdict", F.when(F.col("suspect") & (F.col("distrust_share") > threshold), "block").otherwise("allow")).alias("verdict"),
-            "distrust_share",
-        )
+    share = lambda verdict: F.avg(F.coalesce(F.col("fit.verdict") == verdict, F.lit(False)).cast("double")).alias({"allow": "trust", "block": "distrust"}[verdict])
+    seen = ruled.where("host <> ''").groupBy("host").agg(F.count(F.lit(1)).alias("pages"), share("allow"), share("block")).checkpoint()
+    named = edges.select(F.col("target").alias("host")).distinct().join(seen, "host", "left_anti")
+    named = named.withColumn("fit", fitting_rule(F.col("host"), F.lit("/"), rules)).groupBy("host").agg(F.count(F.lit(1)).alias("pages"), share("allow"), share("block"))
+    scores = propagate(edges, seen.unionByName(named))
+    distrusted = F.coalesce(F.col("distrust") - F.col("trust") > threshold, F.lit(False))
+    return ruled.drop("html").join(scores, "host", "left").select(
+        "page_id", "host", "path", F.col("fit.rule").alias("rule"), F.coalesce("fit.verdict", F.when(distrusted, "block").otherwise("allow")).alias("verdict"), "trust", "distrust"
     )
 
 

@@ -15,6 +15,8 @@ import re
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from carelake.llm.matches import matches
+
 #: Everything between words: ASCII other than digits and a-z.
 _GAP = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
@@ -101,13 +103,27 @@ NOTICES = [
     ("(?:{}) licen[sc]e", 0.6),
 ]
 
-#: Parts of words without which no notice can match.
-_HINTS = ("licen", " under ", "governed by", "covered by", "subject to")
+#: Sentences that open or mark the license texts themselves: label, keyword, wording.
+TEXTS = [
+    ("boost-1", "organization", "permission is hereby granted free of charge to any person or organization obtaining a copy of the software and accompanying documentation"),
+    ("mit", "hereby", "permission is hereby granted free of charge to any person obtaining a copy of this software and associated documentation files"),
+    ("bsd-3-clause", "neither", "neither the name of .{1,200}? may be used to endorse or promote products derived from this software"),
+    ("bsd", "redistribution", "redistribution and use in source and binary forms with or without modification are permitted"),
+    ("isc", "fee", "permission to use copy modify and (?:or )?distribute this software for any purpose with or without fee is hereby granted"),
+    ("zlib", "altered", "altered source versions must be plainly marked as such and must not be misrepresented as being the original software"),
+    ("unlicense", "unencumbered", "this is free and unencumbered software released into the public domain"),
+    ("gpl", "redistribute", "this program is free software you can redistribute it and or modify it under the terms of the gnu general public license"),
+]
+
+#: Parts of words without which no rule can match.
+_HINTS = ("licen", " under ", "governed by", "covered by", "subject to", "permission", "redistribut", "endorse", "altered source", "unencumbered")
 
 
 def signature_rules() -> list[tuple[str, str, str, float]]:
     """All rules in order of priority: label, keyword, regular expression, confidence."""
-    return [(label, keyword, "(?<= )" + _notice_of(notice, name) + "(?= )", sure) for notice, sure in NOTICES for label, keyword, name in LICENSES]
+    texts = [(label, keyword, wording, 0.95) for label, keyword, wording in TEXTS]
+    notices = [(label, keyword, _notice_of(notice, name), sure) for notice, sure in NOTICES for label, keyword, name in LICENSES]
+    return [(label, keyword, f"(?<= ){pattern}(?= )", sure) for label, keyword, pattern, sure in texts + notices]
 
 
 def _notice_of(notice: str, name: str) -> str:
@@ -122,25 +138,19 @@ def _blanks(text: Column) -> Column:
     return F.length(text) - F.length(F.replace(text, F.lit(" "), F.lit("")))
 
 
-def _rule_labels(line: str) -> str:
-    """SQL for the labels and best confidence of the places in ``line`` that no other place covers."""
-    quote = lambda s: "'" + s.replace("\\", "\\\\").replace("'", "\\'") + "'"
-    rules = ", ".join(
-        f"named_struct('rank', {i}, 'label', {quote(label)}, 'word', {quote(f' {word} ')}, 'pattern', {quote(pattern)}, 'sure', {sure}D)"
+def _rule_labels(line: Column) -> Column:
+    """Labels and best confidence of the places in ``line`` that no other place covers."""
+    rules = F.array(*(
+        F.struct(F.lit(i).alias("rank"), F.lit(label).alias("label"), F.lit(f" {word} ").alias("word"), F.lit(pattern).alias("pattern"), F.lit(sure).alias("sure"))
         for i, (label, word, pattern, sure) in enumerate(signature_rules())
-    )
-    place = "array<struct<start: int, back: int, rank: int, label: string, sure: double>>"
-    places = f"""
-        transform(filter(array({rules}), r -> instr({line}, r.word) > 0), r -> aggregate(
-          zip_with(split({line}, r.pattern), regexp_extract_all({line}, r.pattern, 0), (gap, hit) -> named_struct('gap', length(gap), 'hit', length(hit))),
-          named_struct('at', 0, 'found', cast(array() as {place})),
-          (a, x) -> if(x.hit is null, a, named_struct('at', a.at + x.gap + x.hit, 'found', concat(a.found, array(
-            named_struct('start', a.at + x.gap, 'back', -(a.at + x.gap + x.hit), 'rank', r.rank, 'label', r.label, 'sure', r.sure))))),
-          a -> a.found))"""
+    ))
     # In order of start, longest first: a place is covered if an earlier one reaches as far.
-    return f"""
-        aggregate(array_sort(flatten({places})), named_struct('reach', 0, 'labels', cast(array() as array<string>), 'sure', 0D),
-          (a, p) -> if(-p.back <= a.reach, a, named_struct('reach', -p.back, 'labels', array_union(a.labels, array(p.label)), 'sure', greatest(a.sure, p.sure))))"""
+    place = lambda r, start, hit: F.struct(start.alias("start"), (-start - F.length(hit)).alias("back"), r["rank"].alias("rank"), r.label.alias("label"), r.sure.alias("sure"))
+    of_rule = lambda r: matches(line, r.pattern, lambda hits, gaps, starts: F.transform(starts, lambda start, i: place(r, start, hits[i])))
+    places = F.transform(F.filter(rules, lambda r: F.contains(line, r.word)), lambda r: F.coalesce(of_rule(r), F.array()))
+    nothing = F.struct(F.lit(0).alias("reach"), F.array().cast("array<string>").alias("labels"), F.lit(0.0).alias("sure"))
+    wider = lambda a, p: F.struct((-p.back).alias("reach"), F.array_union(a.labels, F.array(p.label)).alias("labels"), F.greatest(a.sure, p.sure).alias("sure"))
+    return F.aggregate(F.array_sort(F.flatten(places)), nothing, lambda a, p: F.when(-p.back <= a.reach, a).otherwise(wider(a, p)))
 
 
 def scan_licenses(docs: DataFrame) -> DataFrame:
@@ -163,7 +173,7 @@ def scan_licenses(docs: DataFrame) -> DataFrame:
     hinted = " or ".join(f"instr(line, '{h}') > 0" for h in _HINTS)
     return (
         lines.withColumn("base", F.filter(F.array(*found), lambda x: x.isNotNull()))
-        .withColumn("rules", F.expr(f"case when {hinted} then {_rule_labels('line')} end"))
+        .withColumn("rules", F.when(F.expr(hinted), _rule_labels(line)))
         .select(
             "doc_id",
             "n_words",

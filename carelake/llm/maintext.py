@@ -13,6 +13,7 @@ to be wrappers around the article or most of the text.
 from __future__ import annotations
 
 import re
+from collections import defaultdict
 from collections.abc import Iterator
 from html import unescape
 from math import e, log
@@ -70,11 +71,22 @@ def parse(html: str) -> tuple[Node, list[Node]]:
     """The tree of blocks below the body, and its nodes with parents first."""
     root = Node("body", None)
     nodes, node, open_tags, skipped, links, at = [root], root, [], 0, 0, 0
+    places: dict[str, list[int]] = defaultdict(list)  # where in open_tags each tag stands
+    scopes: list[int] = []
+
+    def opened(tag: str, is_node: bool, skips: int) -> None:
+        places[tag].append(len(open_tags))
+        if tag in SCOPES:
+            scopes.append(len(open_tags))
+        open_tags.append((tag, is_node, skips))
 
     def close(upto: int) -> None:
         nonlocal node, skipped, links
         while len(open_tags) > upto:
             tag, is_node, skips = open_tags.pop()
+            places[tag].pop()
+            if tag in SCOPES:
+                scopes.pop()
             skipped -= skips
             links -= tag == "a"
             if is_node:
@@ -95,10 +107,8 @@ def parse(html: str) -> tuple[Node, list[Node]]:
             continue
         tag = tag.lower()
         if closing:
-            for i in range(len(open_tags) - 1, -1, -1):
-                if open_tags[i][0] == tag:
-                    close(i)
-                    break
+            if places[tag]:
+                close(places[tag][-1])
             continue
         if tag in ("html", "body"):
             if tag == "body":  # an unclosed head ends here
@@ -107,17 +117,14 @@ def parse(html: str) -> tuple[Node, list[Node]]:
         if tag in RAW:
             end = re.compile(rf"</{tag}[\s/>]", re.I).search(html, at)
             at = end.start() if end else len(html)
-            open_tags.append((tag, False, 1))
+            opened(tag, False, 1)
             skipped += 1
             continue
         ends = {"p"} if tag in BLOCKS else CLOSES.get(tag, ())
         for wanted in (ends, CLOSES.get(tag, ())):
-            for i in range(len(open_tags) - 1, -1, -1):
-                if open_tags[i][0] in wanted:
-                    close(i)
-                    break
-                if open_tags[i][0] in SCOPES:
-                    break
+            last = max((places[t][-1] for t in wanted if places[t]), default=-1)
+            if last >= max(0, scopes[-1] if scopes else 0):
+                close(last)
         if not skipped:
             node.tags += 1
             node.link_tags += tag == "a"
@@ -126,8 +133,7 @@ def parse(html: str) -> tuple[Node, list[Node]]:
                 node.parts.append(" " if tag != "hr" else Node("hr", node))
             continue
         names = {w for m in _NAMES.findall(attributes) for w in re.split(r"[^a-z0-9]+", "".join(m).lower())} if attributes else set()
-        inside_article = any(x[0] == "article" for x in open_tags)
-        skips = int(tag in ASIDE or (tag == "header" and not inside_article))
+        skips = int(tag in ASIDE or (tag == "header" and not places["article"]))
         marked = tag == "form" or (tag not in ("article", "main") and not names.isdisjoint(ASIDE_NAMES))
         is_node = (tag in BLOCKS or marked) and not skipped and not skips
         if is_node:
@@ -136,7 +142,7 @@ def parse(html: str) -> tuple[Node, list[Node]]:
             nodes.append(node)
         elif tag in BLOCKS and not skipped:  # a left-out block still ends the text before it
             node.parts.append(Node(tag, node))
-        open_tags.append((tag, is_node, skips))
+        opened(tag, is_node, skips)
         skipped += skips
         links += tag == "a"
     text(html[at:])

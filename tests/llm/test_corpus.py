@@ -184,6 +184,31 @@ def test_license_names_contain_their_keyword():
         assert all(keyword in alternative.split() for alternative in name.split("|"))
 
 
+def test_license_places_match_a_plain_word_search(spark):
+    r = random.Random(8)
+    words = ["under", "the", "MIT", "license", "Apache", "version", "2", "cc", "by", "nc", "x", "mit."]
+    texts = [None, "", "under the mit license " * 20_000, *("".join(r.choice(words) + r.choice([" ", "-", ", "]) for _ in range(r.randint(1, 60))) for _ in range(800))]
+    got = {x.doc_id: x for x in licenses.scan_licenses(spark.createDataFrame([(i, t, "x") for i, t in enumerate(texts)], "doc_id long, text string, line string")).collect()}
+    for i, text in enumerate(texts):
+        w = word_list(text)
+        places = [(at, label) for phrase, label in licenses.PHRASES.items() for at in range(len(w)) if w[at : at + len(phrase.split())] == phrase.split()]
+        starts = [at for at, _ in places]
+        labels = ",".join(sorted({label for _, label in places}))
+        assert (got[i].n_words, got[i].n_base, got[i].first_word, got[i].last_word, got[i].base_labels) == (len(w), len(places), min(starts, default=None), max(starts, default=None), labels)
+
+
+def test_license_texts_are_known_by_their_wording(spark):
+    wanted = {
+        "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files (the \"Software\")": "mit",
+        "Redistribution and use in source and binary forms, with or without modification, are permitted": "bsd",
+        "Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products derived from this software": "bsd-3-clause",
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted": "isc",
+        "The permission to enter is granted to any person.": "",
+    }
+    rows = spark.createDataFrame(list(enumerate(wanted)), "doc_id long, text string")
+    assert [r.labels for r in licenses.scan_licenses(rows).orderBy("doc_id").collect()] == list(wanted.values())
+
+
 def test_license_versions(spark):
     wanted = {
         "Licensed under the Expat license": "mit", "licensed under the GPL v3": "gpl-3", "General Public License v3": "gpl-3", "under the GNU General Public License v2.0": "gpl-2",
@@ -215,6 +240,37 @@ def test_few_blocked_pages_do_not_condemn_a_host(spark):
     assert got == {("large.example.com", "allow"), ("worse.example.com", "block"), ("once.example.org", "allow"), *((f"farm{i}.example.org", "block") for i in range(5))}
 
 
+def test_trust_and_distrust_equal_a_plain_iteration(spark):
+    r = random.Random(6)
+    names = [f"h{i}.example" for i in range(12)]
+    pages = [(i, r.choice(names), " ".join(f'<a href="http://{h}/">' for h in r.sample(names, r.choice([0, 0, 1, 3])))) for i in range(200)]
+    states = {h: r.choice(["", "", "allow", "block"]) for h in names}
+    rules = tuple(hosts.Rule(h, "/x", verdict) for h, verdict in states.items() if verdict)
+    rows = spark.createDataFrame([(i, f"http://{h}/{'x' if i % 3 else 'y'}", html, "z") for i, h, html in pages], "page_id long, url string, html string, host string")
+    got = {x.host: (x.trust, x.distrust) for x in hosts.judge_urls(rows, rules).collect()}
+
+    own = {h: [p for p in pages if p[1] == h] for h in names}
+    link = np.zeros((12, 12))
+    for a, h in enumerate(names):
+        for _, _, html in own[h]:
+            named = [n for n in names if n != h and f"//{n}/" in html]
+            for n in named:
+                link[a, names.index(n)] += 1 / len(named) / len(own[h])
+    share = lambda verdict: np.array([sum(i % 3 > 0 for i, *_ in own[h]) / len(own[h]) * (states[h] == verdict) for h in names])
+    size = np.array([len(own[h]) for h in names])
+    trust, distrust = share("allow") * size, share("block")
+    for _ in range(300):
+        trust = share("allow") * size + 0.85 * link.T @ trust
+        distrust = share("block") * (1 - 0.85 * link.sum(axis=1)) + 0.85 * link @ distrust
+    for a, h in enumerate(names):
+        assert got[h] == pytest.approx((trust[a] / size[a], distrust[a]), abs=0.01)
+
+
+def test_main_text_of_badly_nested_pages():
+    for tag in ("b", "h1", "li", "td"):
+        assert maintext.main_text(f"<{tag}>x " * 50_000).count("x") == 50_000
+
+
 def test_main_text():
     page = (
         '<html><head><title>T</title><script>var a="</p>";</script></head><body><nav><a href="/">Menu</a></nav><div class="ad">Buy</div>'
