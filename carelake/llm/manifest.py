@@ -100,9 +100,10 @@ def merkle_manifest(rows: DataFrame, source: str, key: str, digest: Column, carr
     ensure_checkpoint_dir(rows.sparkSession)
     no_steps = F.array().cast("array<struct<before: string, after: string>>")
     named = F.col(source).cast("string")
+    # Written before the rows are sorted, since a sort in ranges reads its input twice.
     own = rows.select(
         F.coalesce(F.concat(F.lit("="), named), F.lit("")).alias("tree"), named.alias("source"), F.col(key).alias("key"), digest.alias("digest"), (F.lit(None) if carried is None else carried).alias("carried")
-    )
+    ).checkpoint()
     levels = _grown(_leaves(own, "key", "digest"))
     subroots = levels[-1].select(F.lit("").alias("tree"), F.col("tree").alias("name"), "digest")
     upper = _grown(_leaves(subroots, "name"))
