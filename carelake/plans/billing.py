@@ -120,8 +120,8 @@ def unpaid_bills(
     depts = visit_departments(t).select("appointment_id", "department_name")
     days = F.datediff(date_lit(as_of), F.to_date("created_date"))
     out = (
-        bills.join(depts, "appointment_id", "left")
-        .join(pay, "bill_id", "left")
+        bills.join(pay, "bill_id", "left")  # before bills are dealt by visit
+        .join(depts, "appointment_id", "left")
         .select(
             "bill_id",
             "patient_id",
@@ -359,20 +359,21 @@ def monthly_revenue(t: Tables, year: int = 2025, department: str | None = None)
     out-of-pocket payments."""
     start, stop = dt.datetime(year, 1, 1), dt.datetime(year + 1, 1, 1)
     in_year = (F.col("created_date") >= ts_lit(start)) & (F.col("created_date") < ts_lit(stop))
-    bills = with_department(t, t.bills.where(in_year))
-    if department is not None:
-        bills = bills.where(F.col("department_name") == department)
+    bills = t.bills.where(in_year)
     ins = F.col("payment_method") == "Insurance"
     pay = (
         bill_payments(t)
-        .join(t.bills.where(in_year).select("bill_id"), "bill_id", "left_semi")
+        .join(bills.select("bill_id"), "bill_id", "left_semi")
         .groupBy("bill_id")
         .agg(
             F.sum(F.when(ins, F.col("amount"))).alias("ins"),
             F.sum(F.when(~ins, F.col("amount"))).alias("oop"),
         )
     )
-    rows = bills.join(pay, "bill_id", "left").select(
+    bills = with_department(t, bills.join(pay, "bill_id", "left"))
+    if department is not None:
+        bills = bills.where(F.col("department_name") == department)
+    rows = bills.select(
         F.month("created_date").alias("month"),
         "department_name",
         "patient_id",

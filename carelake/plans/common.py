@@ -29,8 +29,11 @@ def bill_payments(t: Tables) -> DataFrame:
     """Payments laid out by bill, with resent copies removed.
 
     Copies name the same bill, so this one shuffle also serves every join and
-    sum by bill that follows.
+    sum by bill that follows. Curated payments have no copies and are stored by
+    bill, so they need none.
     """
+    if "payments" in t.clean:
+        return t.read("payments")
     return t.read("payments").repartition("bill_id").dropDuplicates(["bill_id", "payment_id"])
 
 

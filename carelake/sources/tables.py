@@ -10,7 +10,7 @@ are identical, so keeping any one of them is exact.
 from __future__ import annotations
 
 import os
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -46,10 +46,12 @@ class Tables:
         root: str | None = None,
         frames: Mapping[str, DataFrame] | None = None,
         strict: bool = False,
+        clean: Iterable[str] = (),
     ):
         self.spark = spark
         self.root = root
         self.strict = strict
+        self.clean = frozenset(clean)  # tables known to hold no copies
         self._frames: dict[str, DataFrame] = dict(frames or {})
 
     def path(self, name: str) -> str:
@@ -89,7 +91,7 @@ class Tables:
         df = self.read(name)
         if where is not None:
             df = df.where(where)
-        if name in REPLAYED or name not in SCHEMAS:
+        if name not in self.clean and (name in REPLAYED or name not in SCHEMAS):
             return df.dropDuplicates([KEYS.get(name, df.columns[0])])
         return df
 
@@ -102,7 +104,7 @@ class Tables:
         """A copy of this handle with some tables replaced."""
         merged = dict(self._frames)
         merged.update(frames)
-        return Tables(self.spark, self.root, merged, self.strict)
+        return Tables(self.spark, self.root, merged, self.strict, self.clean - frames.keys())
 
 
 def read_if_written(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame | None:

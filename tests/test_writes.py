@@ -7,8 +7,9 @@ import os
 
 from pyspark.sql import functions as F
 
-from carelake.plans import export, quality
+from carelake.plans import billing, export, quality
 from carelake.plans.changes import accounts, appointments, payments, records
+from carelake.sinks import buckets
 from carelake.sinks.versions import VersionedTables
 from carelake.sinks.writes import ChangeOutputs
 from carelake.sources.schemas import SCHEMAS
@@ -92,6 +93,25 @@ def test_curated_tables_and_quarantine(spark, odd_dir, scratch_dir):
     assert labs.where(F.col("status") == "In-Progress").count() == 0
 
 
+def test_curated_bills_meet_their_payments_without_a_shuffle(spark, sf01, scratch_dir):
+    quality.write_curated(Tables(spark, sf01), scratch_dir, buckets=5)
+    curated, plain = quality.curated_tables(spark, scratch_dir), Tables(spark, os.path.join(scratch_dir, "curated"))
+    by_bill = "hashpartitioning(bill_id"
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as for tables too large to be sent to all tasks
+    try:
+        for report in (billing.unpaid_bills, billing.monthly_revenue):
+            plans = [report(t)._jdf.queryExecution().executedPlan().toString() for t in (curated, plain)]
+            assert by_bill not in plans[0] and by_bill in plans[1]
+            assert sorted(map(str, report(curated).collect())) == sorted(map(str, report(plain).collect()))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    # Another session finds the tables in the same folder.
+    other = quality.curated_tables(spark.newSession(), scratch_dir)
+    spark.sql(f"DROP TABLE {buckets._name(os.path.join(scratch_dir, 'curated', 'bills.parquet'))}")
+    assert other.bills.count() == quality.curated_tables(spark, scratch_dir).bills.count() == plain.bills.count()
+
+
 def test_export_writes_rows_and_metadata(spark, sf01, scratch_dir):
     t = Tables(spark, sf01)
     meta = export.export_report(t, "unpaid_bills", scratch_dir, aging="90+ Days").collect()[0]
