@@ -162,8 +162,10 @@ LEFT JOIN pb ON pb.bill_id = b.bill_id
 
 
 # ---------------------------------------------------------------- payment detail
-def payment_detail(t: Tables, start=None, end=None, method: str | None = None) -> DataFrame:
-    """Every payment with its bill, patient name and department."""
+def payment_detail(
+    t: Tables, start=None, end=None, method: str | None = None, department: str | None = None, page: int | None = None, page_size: int | None = None
+) -> DataFrame:
+    """Every payment with its bill, patient name and department. With ``page``, one page, latest payments first."""
     pred = within_days(F.col("payment_date"), start, end)
     if method is not None:
         by_method = F.col("payment_method") == method
@@ -172,7 +174,7 @@ def payment_detail(t: Tables, start=None, end=None, method: str | None = None) -
     bills = t.bills.select("bill_id", "patient_id", "appointment_id")
     pats = t.patients.select("patient_id", full_name(F.col("first_name"), F.col("last_name")).alias("patient_name"))
     depts = visit_departments(t).select("appointment_id", "department_name")
-    return (
+    out = (
         p.join(bills, "bill_id", "inner")
         .join(pats, "patient_id", "left")
         .join(depts, "appointment_id", "left")
@@ -187,6 +189,9 @@ def payment_detail(t: Tables, start=None, end=None, method: str | None = None) -
             "payment_method",
         )
     )
+    if department is not None:
+        out = out.where(F.col("department_name") == department)
+    return out if page is None else paginate(out, [F.col("payment_date").desc()], ["payment_id"], page, page_size)
 
 
 PAYMENT_DETAIL_SQL = """

@@ -48,6 +48,40 @@ FROM u WHERE is_active AND user_id <> 1 AND (last_login IS NULL OR d >= 90)
 """
 
 
+#: Why a run of the policy is refused, by the code that callers know.
+REFUSALS = {
+    50020: "the acting user's id must be positive",
+    50021: "the acting user is unknown",
+    50022: "the acting user's account is inactive",
+    50023: "the days of inactivity must not be negative",
+    50024: "unknown risk tier",
+}
+TIERS = ("Critical", "High Risk", "Medium Risk", "Low Risk", "Disabled")
+
+
+class PolicyRefused(ValueError):
+    """The policy may not run; ``code`` tells why."""
+
+    def __init__(self, code: int):
+        super().__init__(f"{code}: {REFUSALS[code]}")
+        self.code = code
+
+
+def _check_call(t: Tables, min_inactive_days: int, actor_user_id: int, tier: str | None) -> None:
+    """Refuse a run with bad limits or by a user who may not start it."""
+    if actor_user_id is None or actor_user_id <= 0:
+        raise PolicyRefused(50020)
+    if min_inactive_days < 0:
+        raise PolicyRefused(50023)
+    if tier is not None and tier not in TIERS:
+        raise PolicyRefused(50024)
+    actor = t.staff_users.where(F.col("user_id") == actor_user_id).select("is_active").first()
+    if actor is None:
+        raise PolicyRefused(50021)
+    if not actor.is_active:
+        raise PolicyRefused(50022)
+
+
 def enforce_inactivity_policy(
     t: Tables,
     out: ChangeOutputs | None,
@@ -55,13 +89,18 @@ def enforce_inactivity_policy(
     min_inactive_days: int = 90,
     actor_user_id: int = 1,
     dry_run: bool = False,
+    tier: str | None = None,
 ) -> DataFrame:
     """Deactivate the qualifying accounts (unless dry run) and return a summary row.
 
+    Raises :class:`PolicyRefused` if the acting user is unknown or inactive, or
+    if a limit makes no sense. ``tier`` limits the run to accounts of one risk tier.
+
     A dry run writes nothing. Otherwise the users snapshot is written with
     those accounts inactive, and one audit row per account is appended.
     """
-    hits = inactivity_policy(t, as_of, min_inactive_days, actor_user_id)
+    _check_call(t, min_inactive_days, actor_user_id, tier)
+    hits = inactivity_policy(t, as_of, min_inactive_days, actor_user_id, tier)
     if not dry_run:
         flagged = hits.select("user_id", F.lit(True).alias("_off"))
         users = t.staff_users.join(flagged, "user_id", "left")

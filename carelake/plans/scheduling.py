@@ -24,6 +24,7 @@ from carelake.functions.semantics import (
 )
 from carelake.functions.sqltext import pct_sql
 from carelake.operators.grouping import count_where, duplicate_groups, share_of_total
+from carelake.operators.paging import paginate
 from carelake.sources.tables import Tables
 
 
@@ -34,9 +35,11 @@ def _with_department(t: Tables, visits: DataFrame) -> DataFrame:
 
 
 # ---------------------------------------------------------------- doctor performance
-def doctor_performance(t: Tables, start=None, end=None, min_appointments: int = 0, department=None) -> DataFrame:
+def doctor_performance(
+    t: Tables, start=None, end=None, min_appointments: int = 0, department=None, page: int | None = None, page_size: int | None = None
+) -> DataFrame:
     """Per doctor on the roster: visits by status, completion and no-show
-    rates, distinct patients and last completed visit."""
+    rates, distinct patients and last completed visit. With ``page``, one page, busiest doctors first."""
     visits = where_opt(t.appointments, within_days(F.col("appointment_date"), start, end))
     per = visits.groupBy("doctor_id").agg(
         F.count(F.lit(1)).alias("total"),
@@ -55,7 +58,7 @@ def doctor_performance(t: Tables, start=None, end=None, min_appointments: int =
     cols = {c: F.coalesce(c, zero) for c in ("total", "completed", "cancelled", "no_show", "scheduled", "unique_patients")}
     out = out.select("doctor_id", "department_name", *[v.alias(k) for k, v in cols.items()], "last_completed")
     out = out.where(F.col("total") >= min_appointments)
-    return out.select(
+    out = out.select(
         "doctor_id",
         "department_name",
         "total",
@@ -68,6 +71,7 @@ def doctor_performance(t: Tables, start=None, end=None, min_appointments: int =
         "unique_patients",
         "last_completed",
     )
+    return out if page is None else paginate(out, [F.col("total").desc()], ["doctor_id"], page, page_size)
 
 
 DOCTOR_PERFORMANCE_SQL = f"""
@@ -92,10 +96,10 @@ FROM d WHERE total >= 0
 
 # ---------------------------------------------------------------- upcoming visits
 def upcoming_appointments(
-    t: Tables, as_of: dt.datetime = DEFAULT_AS_OF, days_ahead: int = 7, doctor_id=None, department=None
+    t: Tables, as_of: dt.datetime = DEFAULT_AS_OF, days_ahead: int = 7, doctor_id=None, department=None, page: int | None = None, page_size: int | None = None
 ) -> DataFrame:
     """Scheduled visits from the as-of instant up to (not including) as-of
-    plus ``days_ahead`` days, with countdown and reminder priority."""
+    plus ``days_ahead`` days, with countdown and reminder priority. With ``page``, one page, next visits first."""
     days_ahead = max(1, int(days_ahead))
     stop = as_of + dt.timedelta(days=days_ahead)
     v = t.appointments.where(
@@ -108,7 +112,7 @@ def upcoming_appointments(
         v = v.where(F.col("department_name") == department)
     pats = t.patients.select("patient_id", full_name(F.col("first_name"), F.col("last_name")).alias("patient_name"))
     days = F.datediff(F.to_date("appointment_date"), date_lit(as_of))
-    return v.join(pats, "patient_id", "left").select(
+    out = v.join(pats, "patient_id", "left").select(
         "appointment_id",
         "patient_id",
         "patient_name",
@@ -118,6 +122,7 @@ def upcoming_appointments(
         days.alias("days_until"),
         reminder_priority(days).alias("reminder"),
     )
+    return out if page is None else paginate(out, ["appointment_date"], ["appointment_id"], page, page_size)
 
 
 UPCOMING_APPOINTMENTS_SQL = """
@@ -133,11 +138,12 @@ FROM v LEFT JOIN patients p ON p.patient_id = v.patient_id LEFT JOIN doctors doc
 
 # ---------------------------------------------------------------- missed visits
 def missed_appointments(
-    t: Tables, as_of: dt.datetime = DEFAULT_AS_OF, start=None, end=None, status=None, department=None, max_other_missed: int | None = None
+    t: Tables, as_of: dt.datetime = DEFAULT_AS_OF, start=None, end=None, status=None, department=None, max_other_missed: int | None = None,
+    page: int | None = None, page_size: int | None = None,
 ) -> DataFrame:
     """No-show and cancelled visits with contact details, the patient's other
     missed visits (any date) and an insurance flag. ``max_other_missed`` leaves
-    out patients who missed more visits than that besides."""
+    out patients who missed more visits than that besides. With ``page``, one page, latest visits first."""
     missed = t.appointments.where(F.col("status").isin(*MISSED_STATUSES))
     others = missed.groupBy("patient_id").agg((F.count(F.lit(1)) - 1).alias("other_missed"))
     if max_other_missed is not None:
@@ -157,7 +163,7 @@ def missed_appointments(
         .when(F.col("_expiry") >= date_lit(as_of), "Yes")
         .otherwise("Expired")
     )
-    return (
+    out = (
         v.join(others, "patient_id", "left")
         .join(pats, "patient_id", "left")
         .select(
@@ -172,12 +178,14 @@ def missed_appointments(
             insurance.alias("insurance"),
         )
     )
+    return out if page is None else paginate(out, [F.col("appointment_date").desc()], ["appointment_id"], page, page_size)
 
 
 # DuckDB: the primary policy is the is_primary entry with the highest policy_id
 # (structs sort by their first field, policy_id).
 PRIMARY_POLICY_SQL = "list_sort(list_filter(coverage, lambda x: x.is_primary), 'DESC')[1]"
 
+
 MISSED_APPOINTMENTS_SQL = f"""
 WITH m AS (SELECT * FROM appointments WHERE status IN ('No-Show', 'Cancelled')),
 o AS (SELECT patient_id, count(*) - 1 AS other_missed FROM m GROUP BY 1),

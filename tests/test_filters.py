@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from carelake.plans import billing, scheduling, security
-from carelake.plans.changes import records
+from carelake.plans.changes import accounts, records
 from carelake.sinks.writes import AUDIT_SOURCES, ChangeOutputs, audit_ids
 from carelake.sources.schemas import SCHEMAS
 from carelake.sources.tables import Tables
@@ -154,3 +154,33 @@ def test_audit_ids_of_different_sources_never_meet(spark, clinic):
     numbers = spark.range(50)
     ids = [r[0] for source in AUDIT_SOURCES for r in numbers.select(audit_ids(clinic.audit_logs, source, F.col("id"))).collect()]
     assert len(set(ids)) == 50 * len(AUDIT_SOURCES) and min(ids) > 4
+
+
+def test_pages_of_reports_add_up(clinic):
+    for report, key, size in (
+        (scheduling.doctor_performance, "doctor_id", 1), (scheduling.upcoming_appointments, "appointment_id", 1),
+        (scheduling.missed_appointments, "appointment_id", 2), (billing.payment_detail, "payment_id", 2),
+    ):
+        whole = {r[key]: r for r in report(clinic).collect()}
+        pages = [report(clinic, page=n, page_size=size).collect() for n in range(1, len(whole) // size + 3)]
+        assert all(len(p) <= size for p in pages) and not pages[-1]
+        assert {r[key]: r for p in pages for r in p} == whole and sum(map(len, pages)) == len(whole)
+    dates = [r.payment_date for r in billing.payment_detail(clinic, page=1, page_size=50).collect()]
+    assert dates == sorted(dates, reverse=True)
+
+
+def test_payments_of_a_department(clinic):
+    rows = billing.payment_detail(clinic).collect()
+    for name in {r.department_name for r in rows}:
+        assert sorted(billing.payment_detail(clinic, department=name).collect()) == sorted(r for r in rows if r.department_name == name)
+
+
+@pytest.mark.parametrize(
+    ("code", "call"),
+    [(50020, {"actor_user_id": 0}), (50021, {"actor_user_id": 99}), (50022, {"actor_user_id": 2}), (50023, {"min_inactive_days": -1}), (50024, {"tier": "Odd"})],
+)
+def test_policy_runs_are_refused(spark, code, call):
+    users = spark.createDataFrame([(1, "a", 1, "Admin", True, None), (2, "b", 1, "Admin", False, None)], SCHEMAS["staff_users"])
+    with pytest.raises(accounts.PolicyRefused) as refused:
+        accounts.enforce_inactivity_policy(Tables(spark, frames={"staff_users": users}), None, **call)
+    assert refused.value.code == code
