@@ -3,19 +3,16 @@ and deletes.
 
 Requests on one appointment apply in (received_at, request_id) order, each
 from the state left by the requests accepted before it. An outcome ends a
-visit, so its first valid request decides; lifecycle moves can follow each
-other and run through ``fold_in_order``. Checks that do not depend on order are
-column expressions evaluated before it.
+visit, so its first valid request decides. Lifecycle moves only ever lead forward,
+from Scheduled over In Progress to an end, so the state before any request follows
+from the times of at most two moves of its visit.
 """
 
 from __future__ import annotations
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from carelake.operators.ordered import fold_in_order
 from carelake.session import ensure_checkpoint_dir, new_run_dir
 from carelake.sinks.writes import ChangeOutputs, audit_frame, audit_ids, kv_text, run_instant
 from carelake.sources.requests import requests_of, text_time
@@ -25,16 +22,11 @@ STATUSES = ("Scheduled", "In Progress", "Completed", "Cancelled", "No-Show")
 TERMINAL = ("Completed", "Cancelled", "No-Show")
 OUTCOMES = ("Completed", "No-Show", "Cancelled")
 
-# Legal lifecycle moves (from, to). Scheduled -> Scheduled is a reschedule and
-# needs a new date.
+# Where a visit may move from each state. A scheduled visit can also be
+# scheduled again (a reschedule), which needs a new date and keeps the state.
 MOVES = {
-    ("Scheduled", "In Progress"),
-    ("Scheduled", "Cancelled"),
-    ("Scheduled", "No-Show"),
-    ("In Progress", "Completed"),
-    ("In Progress", "Cancelled"),
-    ("In Progress", "No-Show"),
-    ("Scheduled", "Scheduled"),
+    "Scheduled": ("In Progress", "Cancelled", "No-Show"),
+    "In Progress": TERMINAL,
 }
 
 
@@ -126,73 +118,54 @@ def appointment_outcomes(t: Tables) -> DataFrame:
 
 
 # ---------------------------------------------------------------- lifecycle moves
-TRANSITION_SCHEMA = T.StructType(
-    [
-        T.StructField("request_id", T.LongType()),
-        T.StructField("appointment_id", T.LongType()),
-        T.StructField("from_status", T.StringType()),
-        T.StructField("to_status", T.StringType()),
-        T.StructField("accepted", T.BooleanType()),
-        T.StructField("reason", T.StringType()),
-        T.StructField("new_date", T.TimestampNTZType()),
-    ]
-)
-
-
-def _missing(v) -> bool:
-    return v is None or v is pd.NaT or (isinstance(v, float) and v != v)
-
-
-def _transition_step(state: dict, row: dict) -> tuple[dict, dict]:
-    to = None if _missing(row["to_status"]) else row["to_status"]
-    new_date = None if _missing(row["new_date"]) else row["new_date"]
-    before = state["status"]
-    if to is None:
-        reason = "unknown_status"
-    elif before in TERMINAL:
-        reason = "terminal_state"
-    elif (before, to) not in MOVES or (to == "Scheduled" and new_date is None):
-        reason = "invalid_transition"
-    elif to == "Scheduled" and new_date < row["received_at"]:
-        reason = "back_dated"
-    else:
-        reason = None
-        state = {"status": to}
-    out = {
-        "request_id": row["request_id"],
-        "appointment_id": row["appointment_id"],
-        "from_status": before,
-        "to_status": to,
-        "accepted": reason is None,
-        "reason": reason,
-        "new_date": new_date if reason is None else None,
-    }
-    return state, out
+def first_move(requests: DataFrame, state: str) -> DataFrame:
+    """Per visit, when (``_at``) and where (``_to``) the first legal request moves it on from ``state``."""
+    return (
+        requests.where(F.col("to_status").isin(*MOVES[state]))
+        .groupBy("appointment_id")
+        .agg(F.min("_turn").alias("_at"), F.min_by("to_status", "_turn").alias("_to"))
+    )
 
 
 def appointment_status_changes(t: Tables) -> DataFrame:
-    """Apply status changes and reschedules under the lifecycle state machine."""
-    req = status_requests(t).withColumn("to_status", canonical_status(F.col("new_status")))
-    folded = fold_in_order(
-        req.where(F.col("_known").isNotNull()).select(
-            "request_id", "received_at", "appointment_id", "to_status", "new_date", "_cur_status"
-        ),
-        "appointment_id",
-        ["received_at", "request_id"],
-        lambda row: {"status": row["_cur_status"]},
-        _transition_step,
-        TRANSITION_SCHEMA,
+    """Apply status changes and reschedules under the lifecycle state machine.
+
+    The first legal request moves a scheduled visit on; if that starts the visit, the
+    first legal one after it ends it. Both moves are plain minima, so a visit with
+    very many requests is summed up in every task before any shuffle.
+    """
+    ensure_checkpoint_dir(t.spark)
+    req = status_requests(t).select(
+        "request_id", "received_at", "appointment_id", "new_date", "_cur_status", "_known",
+        canonical_status(F.col("new_status")).alias("to_status"),
+        F.struct("received_at", "request_id").alias("_turn"),
+    ).checkpoint()
+    left = first_move(req.where(F.col("_cur_status") == "Scheduled"), "Scheduled")
+    req = req.join(left.select("appointment_id", F.col("_at").alias("_left"), F.col("_to").alias("_left_to")), "appointment_id", "left")
+    started = (F.col("_cur_status") == "In Progress") | ((F.col("_left_to") == "In Progress") & (F.col("_turn") > F.col("_left")))
+    ended = first_move(req.where(started), "In Progress")
+    req = req.join(ended.select("appointment_id", F.col("_at").alias("_ended"), F.col("_to").alias("_ended_to")), "appointment_id", "left")
+
+    before = (
+        F.when(F.col("_turn") > F.col("_ended"), F.col("_ended_to"))
+        .when(F.col("_turn") > F.col("_left"), F.col("_left_to"))
+        .otherwise(F.col("_cur_status"))
     )
-    unknown = req.where(F.col("_known").isNull()).select(
-        "request_id",
-        "appointment_id",
-        F.lit(None).cast("string").alias("from_status"),
-        "to_status",
-        F.lit(False).alias("accepted"),
-        F.lit("unknown_appointment").alias("reason"),
-        F.lit(None).cast("timestamp_ntz").alias("new_date"),
+    to, again = F.col("to_status"), F.col("to_status") == "Scheduled"
+    legal = again & (F.col("from_status") == "Scheduled") & F.col("new_date").isNotNull()
+    for state, targets in MOVES.items():
+        legal = legal | ((F.col("from_status") == state) & to.isin(*targets))
+    reason = (
+        F.when(F.col("_known").isNull(), "unknown_appointment")
+        .when(to.isNull(), "unknown_status")
+        .when(F.col("from_status").isin(*TERMINAL), "terminal_state")
+        .when(~F.coalesce(legal, F.lit(False)), "invalid_transition")
+        .when(again & (F.col("new_date") < F.col("received_at")), "back_dated")
+    )
+    return req.withColumn("from_status", before).withColumn("reason", reason).select(
+        "request_id", "appointment_id", "from_status", "to_status", F.col("reason").isNull().alias("accepted"), "reason",
+        F.when(F.col("reason").isNull(), F.col("new_date")).alias("new_date"),
     )
-    return folded.unionByName(unknown)
 
 
 def write_status_changes(t: Tables, decisions: DataFrame, out: ChangeOutputs) -> dict[str, str]:

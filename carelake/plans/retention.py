@@ -21,6 +21,10 @@ so a run that stopped half way is invisible, and the next run (which leaves
 out every row already archived by a committed run) moves nothing twice. Rows that
 reach the source for a slice already written anew are not seen: load late rows
 before the retention run.
+
+``undo_run`` takes a run back in the same way: it writes the slices that regain rows
+anew, then one history entry that makes them count and the run's archive rows no
+longer. Their files stay on disk, unread, until the storage's own clean-up.
 """
 
 from __future__ import annotations
@@ -52,6 +56,8 @@ WRITE_ORDER = ("bill_items", "payments", "bills", "medical_records", "lab_orders
 #: What each run did: a row for every table it moved rows of, then one for the run itself.
 HISTORY_SCHEMA = "batch string, moved_table string, started timestamp_ntz, ended timestamp_ntz, moved long, remaining long, state string, failure string"
 TABLE_DONE, COMMITTED, FAILED = "table done", "committed", "failed"
+#: State of the row that takes a committed run back; ``batch`` names that run.
+UNDONE = "undone"
 SLICES_SCHEMA = "batch string, moved_table string, slice long"
 #: Ids in one slice of a table without a date, and the slice of rows whose date is null.
 SLICE_IDS, UNDATED = 4_000_000, -1
@@ -206,6 +212,12 @@ SELECT table_name, count(DISTINCT row_id) FILTER (WHERE NOT is_moved) AS active_
 FROM flagged GROUP BY table_name
 """
 
+# Undoing the run up to mid 2021 leaves the archive as the run up to mid 2020 made it.
+RETENTION_UNDO_SQL = f"""
+SELECT table_name, undone.archived_rows - kept.archived_rows AS restored_rows, kept.active_rows, kept.archived_rows
+FROM ({RETENTION_RUN_POLICY_SQL}) undone JOIN ({RETENTION_RUN_POLICY_SQL.replace("2021-07-01", "2020-07-01")}) kept USING (table_name)
+"""
+
 ARCHIVE_READ_THROUGH_SQL = "WITH " + _ELIGIBLE_CTE + """
 SELECT DISTINCT a.appointment_id, a.patient_id, a.doctor_id, a.appointment_date, a.status,
        a.appointment_id IN (SELECT appointment_id FROM e) AS archived
@@ -268,6 +280,11 @@ class RetentionStore:
         """Add rows to the history in one file, so that they appear together."""
         spark.createDataFrame(rows, HISTORY_SCHEMA).coalesce(1).write.mode("append").parquet(self.history_path)
 
+    def record_slices(self, spark: SparkSession, rows: list[tuple]) -> None:
+        """Note which slices a run wrote anew; they count once the run is committed."""
+        if rows:
+            spark.createDataFrame(rows, SLICES_SCHEMA).coalesce(1).write.mode("append").parquet(os.path.join(self.root, "slices"))
+
     @contextmanager
     def failures_recorded(self, spark: SparkSession, run_id: str) -> Iterator[None]:
         """Leave a row with the reason in the history if the run fails, and raise the error."""
@@ -279,8 +296,9 @@ class RetentionStore:
             raise
 
     def committed_runs(self, spark: SparkSession) -> list[str]:
-        """Committed run ids in commit order (a handful of rows: one per run)."""
-        runs = self.history(spark).where(F.col("state") == COMMITTED)
+        """Ids of committed runs not undone since, in commit order (a handful of rows: one per run)."""
+        history = self.history(spark)
+        runs = history.where(F.col("state") == COMMITTED).join(history.where(F.col("state") == UNDONE).select("batch"), "batch", "left_anti")
         return [r.batch for r in runs.orderBy("ended", "batch").select("batch").collect()]
 
     def archived(self, spark: SparkSession, table: str, runs: list[str] | None = None) -> DataFrame | None:
@@ -386,18 +404,70 @@ def _move(source: Tables, store: RetentionStore, moving: dict[str, DataFrame], r
         lost = {} if written is None else {r.slice: r["count"] for r in written.groupBy(slice_of(name).alias("slice")).count().collect()}
         if lost:
             left = source.unique(name, where=in_slices(name, list(lost))).join(written.select(key), key, "left_anti")
-            # Even files: small months share a task, large ones are split.
-            left.withColumn("slice", slice_of(name)).hint("rebalance", "slice").write.partitionBy("slice").parquet(store.active_path(name, run_id))
+            _write_slices(left, name, store.active_path(name, run_id))
             slices += [(run_id, name, number) for number in lost]
         moved = sum(lost.values())
         counts.append((name, moved, before - moved))
         history.append((run_id, name, began[name], utc_now(), moved, before - moved, TABLE_DONE, None))
-    if slices:
-        spark.createDataFrame(slices, SLICES_SCHEMA).coalesce(1).write.mode("append").parquet(os.path.join(store.root, "slices"))
+    store.record_slices(spark, slices)
     store.record(spark, [*history, (run_id, None, started, utc_now(), None, None, COMMITTED, None)])
     return counts
 
 
+def _write_slices(rows: DataFrame, name: str, path: str) -> None:
+    """Write the active rows of some slices in even files: small months share a task, large ones are split."""
+    rows.withColumn("slice", slice_of(name)).hint("rebalance", "slice").write.partitionBy("slice").parquet(path)
+
+
+def undo_run(t: Tables, store: RetentionStore, run_id: str, tables: tuple[str, ...] = ALL_TABLES) -> DataFrame:
+    """Bring every row that a run archived back into the active tables.
+
+    Only the slices that regain rows are written anew, from their present state, so runs
+    made since keep their effect. Nothing counts before the last step, one history
+    entry: an undo that stopped earlier is invisible and can be run again, and undoing a
+    run twice changes nothing. A run must be undone whole, so all tables it moved rows of
+    take part; ``tables`` are those reported, each with restored_rows, active_rows and
+    archived_rows over distinct keys.
+    """
+    spark = t.spark
+    if not store.history(spark).where((F.col("state") == COMMITTED) & (F.col("batch") == run_id)).head(1):
+        raise ValueError(f"no committed retention run {run_id!r}")
+    restored: dict[str, int] = {}
+    if run_id in store.committed_runs(spark):
+        undo_id = uuid.uuid4().hex
+        with store.failures_recorded(spark, undo_id):
+            restored = _restore(store.active_tables(t), store, run_id, undo_id)
+    active = store.active_tables(t)
+    kept = store.archived_ids(spark)
+    counts = []
+    for name in tables:
+        archived = kept[name].distinct().count() if name in kept else 0
+        counts.append((name, restored.get(name, 0), active.unique(name).select(KEYS[name]).distinct().count(), archived))
+    return spark.createDataFrame(counts, "table_name string, restored_rows long, active_rows long, archived_rows long")
+
+
+def _restore(active: Tables, store: RetentionStore, run_id: str, undo_id: str) -> dict[str, int]:
+    """Write the slices that regain rows, then the history that makes them count; returns the rows per table."""
+    spark = active.spark
+    started = utc_now()
+    restored, history, slices = {}, [], []
+    for name in (*CHAIN_TABLES, *LOG_TABLES):
+        began = utc_now()
+        moved = store.archived(spark, name, [run_id])
+        gained = {} if moved is None else {r.slice: r["count"] for r in moved.groupBy(slice_of(name).alias("slice")).count().collect()}
+        if not gained:
+            continue
+        present = active.unique(name, where=in_slices(name, list(gained)))
+        _write_slices(present.unionByName(moved.select(*SCHEMAS[name].fieldNames())), name, store.active_path(name, undo_id))
+        slices += [(undo_id, name, number) for number in gained]
+        restored[name] = sum(gained.values())
+        history.append((undo_id, name, began, utc_now(), -restored[name], None, TABLE_DONE, None))
+    store.record_slices(spark, slices)
+    ended = utc_now()
+    store.record(spark, [*history, (undo_id, None, started, ended, None, None, COMMITTED, None), (run_id, None, started, ended, None, None, UNDONE, None)])
+    return restored
+
+
 def archive_log_run(t: Tables, store: RetentionStore, name: str, as_of: dt.datetime = DEFAULT_AS_OF, run_id: str | None = None) -> DataFrame:
     """Move the old rows of one log table in a run of their own and return them, oldest first."""
     run_id = run_id or uuid.uuid4().hex
@@ -515,3 +585,13 @@ def archive_read_through_job(spark: SparkSession, data_dir: str) -> DataFrame:
     store = RetentionStore(new_run_dir(spark, "retention"))
     run_policy(t, store)
     return read_through(t, store)
+
+
+def retention_undo_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive up to mid 2020, then up to mid 2021, and undo the second run."""
+    t = Tables(spark, data_dir)
+    store = RetentionStore(new_run_dir(spark, "retention_undo"))
+    mistaken = uuid.uuid4().hex
+    run_policy(t, store, dt.datetime(2025, 7, 1))
+    run_policy(t, store, dt.datetime(2026, 7, 1), run_id=mistaken)
+    return undo_run(t, store, mistaken)

@@ -138,3 +138,43 @@ def test_chain_with_an_empty_table(spark, sf01, scratch_dir, empty):
     listed = {row.table_name: row["count"] for row in r.archived_in_run(spark, store, "run").groupBy("table_name").count().collect()}
     assert listed == {name: n for name, n in counts.items() if n} and empty not in listed
     assert bool(listed) == (empty != "appointments")
+
+
+def test_undo_brings_back_exactly_what_the_run_moved(spark, odd_dir, scratch_dir):
+    t = Tables(spark, odd_dir)
+    store = r.RetentionStore(scratch_dir)
+    r.run_policy(t, store, dt.datetime(2025, 7, 1), run_id="first")
+    names = ("appointments", "payments", "bill_items")
+    before = {name: set(store.active_tables(t).read(name).collect()) for name in names}
+    r.run_policy(t, store, dt.datetime(2026, 7, 1), run_id="second")
+
+    # An undo that stopped after writing its slices leaves everything as it was.
+    archived = store.archived(spark, "bills").count()
+    r._write_slices(store.archived(spark, "bills", ["second"]).select(*r.SCHEMAS["bills"].fieldNames()), "bills", store.active_path("bills", "stopped"))
+    store.record_slices(spark, [("stopped", "bills", 0)])
+    assert store.archived(spark, "bills").count() == archived
+
+    assert_same(r.undo_run(t, store, "second"), r.RETENTION_UNDO_SQL, odd_dir)
+    assert store.committed_runs(spark)[0] == "first" and "second" not in store.committed_runs(spark)
+    active = store.active_tables(t)
+    assert {name: set(active.read(name).collect()) for name in names} == before
+    again = r.undo_run(t, store, "second").collect()
+    assert {row.restored_rows for row in again} == {0}
+    with pytest.raises(ValueError):
+        r.undo_run(t, store, "never made")
+
+
+def test_undo_keeps_later_runs(spark, sf001, scratch_dir):
+    """Undoing the older of two runs leaves archived what the newer one moved."""
+    t = Tables(spark, sf001)
+    store = r.RetentionStore(scratch_dir)
+    r.run_policy(t, store, dt.datetime(2025, 7, 1), run_id="first", tables=("audit_logs",))
+    r.run_policy(t, store, dt.datetime(2026, 7, 1), run_id="second", tables=("audit_logs",))
+    later = {row.audit_id for row in store.archived(spark, "audit_logs", ["second"]).collect()}
+    r.undo_run(t, store, "first", tables=("audit_logs",)).collect()
+    assert {row.audit_id for row in store.archived(spark, "audit_logs").collect()} == later
+    active = {row.audit_id for row in store.active_tables(t).read("audit_logs").collect()}
+    assert active == {row.audit_id for row in t.read("audit_logs").collect()} - later
+    # A new run moves the returned rows again.
+    r.run_policy(t, store, dt.datetime(2025, 7, 1), run_id="third", tables=("audit_logs",))
+    assert not active.isdisjoint({row.audit_id for row in store.archived(spark, "audit_logs", ["third"]).collect()})

@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+import random
 from decimal import Decimal as D
 
 from carelake.plans import patients, retention
@@ -197,3 +198,30 @@ def test_retention_moves_only_settled_old_visits(spark):
     ]
     done = {"appointments": spark.createDataFrame([(1,)], "row_id long")}
     assert retention.eligible_visits(t, archived=done["appointments"]).count() == 0
+
+
+def test_many_requests_on_one_visit(spark):
+    """Hundreds of requests on few visits end as they do when applied one by one."""
+    rng = random.Random(5)
+    bodies = [
+        {
+            "appointment_id": rng.choice([1, 1, 1, 2, 3, 4]),
+            "new_status": rng.choice(["Scheduled"] * 60 + ["In Progress", "Completed", "Cancelled", "No-Show", "lost"]),
+            "new_date": rng.choice([None, "2020-01-01 09:00:00", "2030-01-01 09:00:00"]),
+            "reason": "x",
+        }
+        for _ in range(400)
+    ]
+    state = {1: "Scheduled", 2: "In Progress", 3: "Scheduled", 4: "Cancelled"}
+    t = base(spark, appointments=_visits(spark, [(i, T0, s) for i, s in state.items()]), change_requests=requests(spark, "status_change", bodies))
+    legal = {"Scheduled": ("Scheduled", "In Progress", "Cancelled", "No-Show"), "In Progress": ("Completed", "Cancelled", "No-Show")}
+    want = {}
+    for i, body in enumerate(bodies, 1):
+        visit, to, date = body["appointment_id"], body["new_status"], body["new_date"]
+        before = state[visit]
+        ok = to in legal.get(before, ()) and (to != "Scheduled" or date == "2030-01-01 09:00:00")
+        want[i] = (before, ok)
+        state[visit] = to if ok else before
+    got = {r.request_id: (r.from_status, r.accepted) for r in appointments.appointment_status_changes(t).collect()}
+    assert got == want
+    assert len({before for before, _ in want.values()}) > 2
