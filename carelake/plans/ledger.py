@@ -9,11 +9,14 @@ from pyspark.sql import functions as F
 
 from carelake.functions.policies import primary_policy
 from carelake.functions.semantics import DEFAULT_AS_OF, date_lit
-from carelake.plans.common import payments
+from carelake.plans.common import bill_payments, payments
 from carelake.session import new_run_dir
 from carelake.sinks.writes import ChangeOutputs
 from carelake.sources.tables import Tables
 
+#: Classes of open amounts by days since the bill was made.
+DUE_CLASSES = ("due_0_30", "due_31_60", "due_61_90", "due_over_90")
+
 
 def patient_ledger(t: Tables) -> DataFrame:
     """Every charge and payment of a patient in time order, with the balance after it.
@@ -89,6 +92,71 @@ FROM m
 """
 
 
+def receivables_history(t: Tables, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    """What patients owed at the end of every past month, by age of the debt, and how it came about.
+
+    A bill's open amount changes only in months with entries, and its age class at most three times.
+    Each bill therefore adds a few signed steps, and running sums over the months' totals
+    give the stock at every month end, however long a debt stays open.
+    """
+    number = lambda c: F.year(c) * 12 + F.month(c) - 1  # months since year 0
+    end = as_of.year * 12 + as_of.month - 1  # the first month that is not over
+    bills = t.bills.select("bill_id", F.to_date("created_date").alias("_created"), F.col("total_amount").cast("decimal(18,2)").alias("_billed"))
+    none = F.lit(0).cast("decimal(18,2)")
+    charges = bills.select("bill_id", "_created", number("_created").alias("_m"), "_billed", none.alias("_received"))
+    paid = bill_payments(t).select("bill_id", number("payment_date").alias("_m"), F.col("amount").cast("decimal(18,2)").alias("_received"))
+    paid = paid.join(bills.select("bill_id", "_created"), "bill_id").select("bill_id", "_created", "_m", none.alias("_billed"), "_received")
+    entries = charges.unionByName(paid).where(F.col("_m") < end)
+    months = entries.groupBy("bill_id", "_created", "_m").agg(*[F.sum(c).cast("decimal(18,2)").alias(c) for c in ("_billed", "_received")])
+
+    of_bill = Window.partitionBy("bill_id").orderBy("_m")
+    months = months.withColumn("_open", F.sum(F.col("_billed") - F.col("_received")).over(of_bill.rowsBetween(Window.unboundedPreceding, 0)).cast("decimal(18,2)"))
+    months = months.withColumn("_until", F.coalesce(F.lead("_m").over(of_bill), F.lit(end)))
+
+    step = lambda kind, month, amount: F.struct(F.lit(kind).alias("kind"), month.alias("m"), amount.alias("amount"))
+    start, until, owed = F.col("_m"), F.col("_until"), F.col("_open")
+    steps = [step("billed", start, F.col("_billed")), step("received", start, F.col("_received"))]
+    classes = {"credit": (owed < 0, start, until)}
+    older = [number(F.date_add("_created", n)) for n in (31, 61, 91)]  # first month ends at which the debt is in the next class
+    for name, since, before in zip(DUE_CLASSES, [start, *older], [*older, until], strict=True):
+        classes[name] = (owed > 0, F.greatest(start, since), F.least(until, before))
+    for name, (holds, since, before) in classes.items():
+        amount = F.when(holds & (since < before), owed).otherwise(none)
+        steps += [step(name, since, amount), step(name, before, -amount)]
+    moves = months.select(F.explode(F.array(*steps)).alias("s")).select("s.*").where("amount <> 0 or kind = 'billed'")
+    moves = moves.groupBy("m").agg(*[F.sum(F.when(F.col("kind") == c, F.col("amount"))).alias(c) for c in ("billed", "received", *classes)])
+
+    # From here on there is one row per month.
+    every = moves.agg(F.min("m").alias("_from")).where(F.col("_from") < end).select(F.explode(F.sequence("_from", F.lit(end - 1))).alias("m"))
+    so_far = Window.orderBy("m").rowsBetween(Window.unboundedPreceding, 0)
+    money = lambda c: c.cast("decimal(18,2)")
+    in_month = {c: F.coalesce(c, F.lit(0)) for c in ("billed", "received")}
+    closing = F.sum(in_month["billed"] - in_month["received"]).over(so_far)
+    return every.join(moves, "m", "left").select(
+        F.make_date(F.floor(F.col("m") / 12).cast("int"), F.col("m") % 12 + 1, F.lit(1)).alias("month"),
+        money(closing - in_month["billed"] + in_month["received"]).alias("opening"),
+        *[money(c).alias(name) for name, c in in_month.items()],
+        money(closing).alias("closing"),
+        *[money(F.coalesce(F.sum(c).over(so_far), F.lit(0))).alias(c) for c in (*DUE_CLASSES, "credit")],
+    )
+
+
+RECEIVABLES_HISTORY_SQL = """
+WITH p AS (SELECT DISTINCT payment_id, bill_id, payment_date, amount FROM payments WHERE bill_id IN (SELECT bill_id FROM bills)),
+e AS (SELECT bill_id, created_date AS entered, total_amount AS billed, 0 AS received FROM bills UNION ALL SELECT bill_id, payment_date, 0, amount FROM p),
+m AS (SELECT unnest(generate_series(date_trunc('month', min(entered)), TIMESTAMP '2026-06-01', INTERVAL 1 MONTH)) AS month FROM e),
+o AS (SELECT month, bill_id, sum(billed - received) AS owed, sum(billed) FILTER (WHERE entered >= month) AS billed, sum(received) FILTER (WHERE entered >= month) AS received
+      FROM m JOIN e ON entered < month + INTERVAL 1 MONTH GROUP BY ALL),
+a AS (SELECT o.*, date_diff('day', CAST(created_date AS DATE), last_day(month)) AS age FROM o JOIN bills USING (bill_id))
+SELECT CAST(month AS DATE) AS month, coalesce(sum(owed), 0) - coalesce(sum(billed), 0) + coalesce(sum(received), 0) AS opening, coalesce(sum(billed), 0) AS billed,
+       coalesce(sum(received), 0) AS received, coalesce(sum(owed), 0) AS closing,
+       coalesce(sum(owed) FILTER (WHERE owed > 0 AND age <= 30), 0) AS due_0_30, coalesce(sum(owed) FILTER (WHERE owed > 0 AND age BETWEEN 31 AND 60), 0) AS due_31_60,
+       coalesce(sum(owed) FILTER (WHERE owed > 0 AND age BETWEEN 61 AND 90), 0) AS due_61_90, coalesce(sum(owed) FILTER (WHERE owed > 0 AND age > 90), 0) AS due_over_90,
+       coalesce(sum(owed) FILTER (WHERE owed < 0), 0) AS credit
+FROM m LEFT JOIN a USING (month) GROUP BY month
+"""
+
+
 def insurance_claim_check(t: Tables) -> DataFrame:
     """What the primary policy should pay on each bill against what insurance paid.
 
@@ -119,5 +187,9 @@ def collection_speed_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return collection_speed(Tables(spark, data_dir))
 
 
+def receivables_history_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return receivables_history(Tables(spark, data_dir))
+
+
 def insurance_claim_check_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return insurance_claim_check(Tables(spark, data_dir))
