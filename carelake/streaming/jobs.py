@@ -43,6 +43,12 @@ def table_stream(
     return reader.parquet(folder)
 
 
+def stored_stream(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A table of a data folder read as a stream, be it stored as one file or as a folder of files."""
+    # Braces make the path a pattern. Streams refuse the plain path of a single file.
+    return table_stream(spark, os.path.join(data_dir, f"{{{name}}}.parquet"), name)
+
+
 def _overwrite_partitions(df: DataFrame, path: str, *cols: str) -> None:
     df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*cols).parquet(path)
 
@@ -326,7 +332,7 @@ def _run(query: StreamingQuery) -> None:
 def audit_activity_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the audit trail as a stream to the end and return the maintained counts."""
     root = new_run_dir(spark, "audit_activity_stream")
-    _run(start_audit_activity(table_stream(spark, data_dir, "audit_logs", "audit_logs.parquet"), root))
+    _run(start_audit_activity(stored_stream(spark, data_dir, "audit_logs"), root))
     return audit_activity_result(spark, root)
 
 

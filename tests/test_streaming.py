@@ -85,6 +85,19 @@ def test_request_ledger_once_per_id(spark, request, folder, scratch_dir):
     assert decided.count() == decided.select("request_id").distinct().count()
 
 
+@pytest.mark.parametrize("job", ["audit_activity_stream"])
+def test_tables_stored_as_folders_are_streamed(spark, sf001, scratch_dir, job):
+    """A table split into several files below ``<name>.parquet`` gives the rows of the single file."""
+    for entry in os.listdir(sf001):
+        stored = os.path.join(scratch_dir, entry)
+        if entry in ("audit_logs.parquet", "payments.parquet", "change_requests.parquet"):
+            _split(os.path.join(sf001, entry), stored, 3)
+        else:
+            os.symlink(os.path.join(sf001, entry), stored)
+    found = getattr(jobs, f"{job}_job")(spark, scratch_dir)
+    assert assert_same(found, getattr(jobs, f"{job.upper()}_SQL"), sf001)
+
+
 def test_router_state_carries_across_many_batches(spark, sf01, scratch_dir):
     """Twelve micro-batches (state compacted once on the way): each batch's
     payments start from the balances the earlier batches left."""
