@@ -347,5 +347,5 @@ def change_request_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Route the request inbox read as a stream and return its ledger."""
     root = new_run_dir(spark, "change_request_stream")
     t = Tables(spark, data_dir)
-    _run(start_change_requests(t, table_stream(spark, data_dir, "change_requests", "change_requests.parquet"), root))
+    _run(start_change_requests(t, stored_stream(spark, data_dir, "change_requests"), root))
     return ledger(spark, root)
