@@ -27,17 +27,12 @@ from carelake.sources.tables import Tables, read_if_written
 AUDIT_LATENESS: str | None = None
 
 
-def table_stream(
-    spark: SparkSession, folder: str, name: str, pattern: str | None = None, files_per_batch: int | None = None
-) -> DataFrame:
+def table_stream(spark: SparkSession, folder: str, name: str, files_per_batch: int | None = None) -> DataFrame:
     """A clinic table read as a stream of files with its declared schema.
 
-    ``folder`` holds the table's files; ``pattern`` picks them by file name
-    when the folder holds other files too.
+    ``folder`` holds the table's files and no others.
     """
     reader = spark.readStream.schema(SCHEMAS[name])
-    if pattern:
-        reader = reader.option("pathGlobFilter", pattern)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(folder)
@@ -339,7 +334,7 @@ def audit_activity_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def payment_stream_bill_totals_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read payments as a stream to the end and return the running totals per bill."""
     root = new_run_dir(spark, "payment_stream_bill_totals")
-    _run(start_payment_totals(table_stream(spark, data_dir, "payments", "payments.parquet"), root))
+    _run(start_payment_totals(stored_stream(spark, data_dir, "payments"), root))
     return payment_totals_result(spark, root)
 
 

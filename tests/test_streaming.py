@@ -85,7 +85,7 @@ def test_request_ledger_once_per_id(spark, request, folder, scratch_dir):
     assert decided.count() == decided.select("request_id").distinct().count()
 
 
-@pytest.mark.parametrize("job", ["audit_activity_stream", "change_request_stream"])
+@pytest.mark.parametrize("job", ["audit_activity_stream", "payment_stream_bill_totals", "change_request_stream"])
 def test_tables_stored_as_folders_are_streamed(spark, sf001, scratch_dir, job):
     """A table split into several files below ``<name>.parquet`` gives the rows of the single file."""
     for entry in os.listdir(sf001):
