@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 from carelake.sources.tables import Tables
 
+#: Audit rows that one task sorts, about.
+ROWS_PER_TASK = 500_000
+
 
 def _plain(c):
     """Lower case without outer white space."""
@@ -57,22 +60,31 @@ def record_history(t: Tables) -> DataFrame:
     The first pair of an audit text identifies the record. A delete ends all
     values of its record; what is set later starts a new life of it.
     """
-    deletes = F.col("action_type") == "DELETE"
-    rows = t.unique("audit_logs").select(
+    deletes = F.coalesce(F.col("action_type") == "DELETE", F.lit(False))
+    rows = t.audit_logs.select(
         "audit_id", F.col("performed_by_user_id").alias("user_id"), "table_name", F.col("action_date").alias("valid_from"),
-        F.coalesce(deletes, F.lit(False)).alias("deletes"), _pairs(F.when(deletes, F.col("old_value")).otherwise(F.col("new_value"))).alias("pairs"),
+        deletes.alias("deletes"), _pairs(F.when(deletes, F.col("old_value")).otherwise(F.col("new_value"))).alias("pairs"),
     )
     rows = rows.where(F.size("pairs") > 0).withColumn("record_key", F.col("pairs")[0]["value"])
-    record = Window.partitionBy("table_name", "record_key")
-    onward = record.orderBy("valid_from", "audit_id")
-    backward = record.orderBy(F.col("valid_from").desc(), F.col("audit_id").desc()).rowsBetween(Window.unboundedPreceding, -1)
-    rows = rows.withColumn("life", F.sum(F.col("deletes").cast("int")).over(onward))
-    rows = rows.withColumn("end", F.last(F.when(F.col("deletes"), F.col("valid_from")), ignorenulls=True).over(backward))
-    fields = F.expr("slice(pairs, 2, size(pairs))")
-    rows = rows.where(~F.col("deletes")).withColumn("fields", fields)
-    final = F.expr("filter(fields, (f, i) -> not exists(slice(fields, i + 2, size(fields)), g -> g.field = f.field))")
-    values = rows.withColumn("f", F.explode(final)).select("audit_id", "f.field", "table_name", "record_key", "f.value", "user_id", "valid_from", "life", "end")
+    # A longer trail is cut into more parts, so that what one task sorts does not grow with it.
+    parts = t.audit_logs.count() // ROWS_PER_TASK
+    if parts > int(t.spark.conf.get("spark.sql.shuffle.partitions")):
+        rows = rows.repartition(parts, "table_name", "record_key")
+
+    record = Window.partitionBy("table_name", "record_key").orderBy("valid_from", "audit_id")
+    # Resent copies are identical, so they stand side by side in their record.
+    rows = rows.withColumn("copy", F.coalesce(F.lag("audit_id").over(record) == F.col("audit_id"), F.lit(False))).where(~F.col("copy"))
+    # A delete is the end of the life before it. It is kept as a row without a field, which sorts first.
+    ends = F.col("deletes").cast("int")
+    rows = rows.withColumn("life", F.sum(ends).over(record) - ends)
+    final = F.expr("filter(slice(pairs, 2, size(pairs)), (f, i) -> not exists(slice(pairs, i + 3, size(pairs)), g -> g.field = f.field))")
+    nothing = F.array(F.struct(F.lit(None).cast("string").alias("field"), F.lit(None).cast("string").alias("value")))
+    values = rows.withColumn("f", F.explode(F.when(F.col("deletes"), nothing).otherwise(final)))
+    values = values.select("audit_id", "f.field", "table_name", "record_key", "f.value", "user_id", "valid_from", "life", F.when(F.col("deletes"), F.col("valid_from")).alias("deleted"))
+    # Both windows need the same order, so the rows are sorted once for them.
+    life = Window.partitionBy("table_name", "record_key", "life").orderBy("field", "valid_from", "audit_id")
     field = Window.partitionBy("table_name", "record_key", "life", "field").orderBy("valid_from", "audit_id")
+    values = values.withColumn("end", F.first("deleted").over(life)).where("field is not null")
     changes = values.withColumn("before", F.lag("value").over(field)).where("before is null or before <> value")
     return changes.withColumn("valid_to", F.coalesce(F.lead("valid_from").over(field), "end")).select(
         "audit_id", "field", "table_name", "record_key", "value", "user_id", "valid_from", "valid_to"

@@ -87,6 +87,19 @@ def test_record_history(tables):
     }
 
 
+def test_record_history_of_a_long_trail_is_cut_into_more_parts(tables, monkeypatch):
+    at = lambda n: T0 + dt.timedelta(hours=n)
+    rows = [(n, 5, "Bills", "DELETE" if n % 7 == 6 else "UPDATE", at(n), *[f"BillID={n // 7 % 9}; Status={n}; Note=a"] * 2) for n in range(630)]
+    t = tables(audit_logs=rows + rows[::10])
+    few = history.record_history(t)
+    monkeypatch.setattr(history, "ROWS_PER_TASK", 20)
+    many = history.record_history(t)
+    assert many.rdd.getNumPartitions() == 693 // 20
+    assert sorted(map(tuple, many.collect())) == sorted(map(tuple, few.collect()))
+    assert many.where("field = 'Status'").count() == 540 and many.where("field = 'Note'").count() == 90
+    assert many.where("valid_to is null").count() == 0
+
+
 def test_merge_keeps_everything_once(spark, tables, scratch_dir):
     d = Decimal
     t = tables(
