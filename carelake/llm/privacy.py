@@ -1,13 +1,13 @@
 """Removal of personal data, and of the words that give it away.
 
 Identifiers (e-mail addresses, network addresses, card and phone numbers) are
-found by patterns. Each of them is a protected entity. A word beside an identifier
-may reveal it as well: the name that always stands next to the same address, for
-instance. How much a word reveals is measured over the whole corpus: the
-pointwise mutual information of word and entity, as a share of the entity's own
-information content. Words above a limit are masked wherever they stand in a
-document that holds them beside the entity. They are generalised to their initial
-if the initial reveals less than the limit, else removed.
+found by patterns. Each of them is a protected entity. Any other word of a document
+may reveal it as well: the name that always comes with the same address, for
+instance, wherever in the text it stands. How much a word reveals is measured over
+the whole corpus: the pointwise mutual information of word and entity, as a share
+of the entity's own information content. Words above a limit are masked wherever
+they stand in a document that holds the entity. They are generalised to their
+initial if the initial reveals less than the limit, else removed.
 
 Everything is written in column expressions.
 """
@@ -35,10 +35,13 @@ _HINTS = {"email": "@", "ip": ".", "card": "", "phone": "+"}
 _BYTES = r"(?:0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])(?:\.|\z)){4}"
 TERM = "term"
 
-#: Characters on either side of an identifier in which words may reveal it, and the least letters of a word.
-REACH, LETTERS = 60, 3
-#: Different places where a word must stand beside an entity. Copies of a passage are one place.
+#: The least letters of a word.
+LETTERS = 3
+#: Different places that must show a word with an entity: texts that hold both, or passages right around the
+#: identifier. Copies of a passage are one place.
 LEAST_PLACES = 3
+#: What makes up a passage: characters on either side of an identifier, and words on either side of a word.
+REACH, WORDS_AROUND = 60, 5
 #: Share of an entity's information content that a word may reveal.
 LIMIT = 0.9
 
@@ -83,48 +86,88 @@ def _words(text: Column) -> Column:
     return F.regexp_extract_all(F.lower(text), F.lit(rf"(?<=[^\p{{L}}])\p{{L}}{{{LETTERS},}}+(?=[^\p{{L}}])"), F.lit(0))
 
 
+def _replaced(text: Column, pattern: Column, valid: Callable[[Column], Column], mask: Callable[[Column], Column]) -> Column:
+    """The text with every valid match replaced."""
+    swap = lambda gap, hit: F.concat(gap, F.when(hit.isNull(), "").when(valid(hit), mask(hit)).otherwise(hit))
+    # The text is named once: replacements are nested, and each would double the expression.
+    return let(text, lambda t: F.array_join(F.zip_with(F.split(t, pattern, -1), F.regexp_extract_all(t, pattern, F.lit(0)), swap), ""))
+
+
+def _without_identifiers(text: Column, mask: Callable[[str], Column]) -> Column:
+    """The text with every identifier replaced by the mask of its kind."""
+    for kind, expression in PATTERNS.items():
+        text = _replaced(text, F.lit(expression), lambda v: _valid(kind, v), lambda _: mask(kind))
+    return text
+
+
+def _initial(word: Column) -> Column:
+    return F.concat(F.left(word, F.lit(1)), F.lit("."))
+
+
 def _terms(words: Column) -> Column:
     """What is counted of a document or passage: its words, their initials, and the empty term for itself."""
-    return F.array_distinct(F.concat(F.array(F.lit("")), words, F.transform(words, lambda w: F.concat(F.left(w, F.lit(1)), F.lit(".")))))
+    return F.array_distinct(F.concat(F.array(F.lit("")), words, F.transform(words, _initial)))
+
+
+def _plain(text: Column) -> Column:
+    """The text without what is written with digits or an @."""
+    return F.regexp_replace(text, r"(?<!\S)(?=[^\s@0-9]*+[@0-9])\S++", " ")
 
 
 def _mentions(found: DataFrame) -> DataFrame:
-    """Terms beside identifiers: content, entity, term, place (a fingerprint of the passage) and first (1 once a document)."""
+    """Terms right beside identifiers: content, entity, term, place (a fingerprint of the passage) and first (1 once a document)."""
 
     def beside(m: Column) -> Column:
         value = F.when(m.kind == "email", F.lower(m.value)).when(m.kind == "ip", m.value).otherwise(_digits(m.value))
-        near = F.regexp_replace(m.near, r"\S*[@0-9]\S*", " ")
-        return F.transform(_terms(_words(near)), lambda t: F.struct(F.concat(m.kind, F.lit(":"), value).alias("entity"), t.alias("term"), F.xxhash64(m.near).alias("place")))
+        return F.transform(_terms(_words(_plain(m.near))), lambda t: F.struct(F.concat(m.kind, F.lit(":"), value).alias("entity"), t.alias("term"), F.xxhash64(m.near).alias("place")))
 
     first = lambda all_, t, i: F.when((i > 0) & (F.get(all_, i - 1).entity == t.entity) & (F.get(all_, i - 1).term == t.term), 0).otherwise(1)
     marked = let(F.array_sort(F.flatten(F.transform("found", beside))), lambda all_: F.transform(all_, lambda t, i: F.struct(t.entity.alias("entity"), t.term.alias("term"), t.place.alias("place"), first(all_, t, i).alias("first"))))
     return found.select("content", F.inline(marked))
 
 
-def revealing_words(docs: DataFrame, mentions: DataFrame) -> DataFrame:
+def _holders(mentions: DataFrame) -> DataFrame:
+    """The texts that hold an entity: entity, content, copies (documents with this text) and size (documents with the entity).
+
+    Entities seen in too few places for any word to reveal them are left out.
+    """
+    places = mentions.where("term = ''").groupBy("entity", "content", "place").agg(F.sum("first").alias("n"))
+    texts = places.groupBy("entity", "content").agg(F.sum("n").alias("copies"), F.count(F.lit(1)).alias("places"))
+    entities = texts.groupBy("entity").agg(F.sum("copies").alias("size"), F.sum("places").alias("places")).where(F.col("places") >= LEAST_PLACES)
+    return texts.drop("places").join(entities.drop("places"), "entity")
+
+
+def _text_words(texts: DataFrame) -> DataFrame:
+    """All words of whole texts, and their initials: content, term and place (a fingerprint of a passage around it)."""
+    words = _words(F.concat(F.lit(" "), _plain(_without_identifiers(F.col("text"), lambda _: F.lit(" "))), F.lit(" ")))
+    passage = lambda all_, i: F.slice(all_, F.greatest(i - WORDS_AROUND, F.lit(0)) + 1, F.lit(2 * WORDS_AROUND + 1))
+    placed = let(words, lambda all_: F.transform(all_, lambda w, i: F.struct(w.alias("word"), F.xxhash64(passage(all_, i)).alias("place"))))
+    terms = texts.select("content", F.inline(placed)).select("content", F.explode(F.array(F.col("word"), _initial(F.col("word")))).alias("term"), "place")
+    return terms.groupBy("content", "term").agg(F.min("place").alias("place"))
+
+
+def revealing_words(docs: DataFrame, mentions: DataFrame, holders: DataFrame, words: DataFrame) -> DataFrame:
     """The words that reveal an entity: entity, term and mask (what to write instead).
 
     All figures are numbers of documents. ``docs`` holds all texts, ``mentions``
-    the terms beside identifiers.
+    the terms right beside identifiers, ``holders`` the texts that hold an entity
+    and ``words`` all words of these texts.
     """
     everywhere = docs.select(F.explode(_terms(_words(F.concat(F.lit(" "), F.col("text"), F.lit(" "))))).alias("term")).groupBy("term").agg(F.count(F.lit(1)).alias("total")).checkpoint()
     documents = everywhere.where("term = ''").select(F.max("total")).scalar()
-    beside = mentions.groupBy("entity", "term", "place").agg(F.sum("first").alias("n")).groupBy("entity", "term").agg(F.sum("n").alias("beside"), F.count(F.lit(1)).alias("places"))
-    beside = beside.where(F.col("places") >= LEAST_PLACES)
-    entities = beside.where("term = ''").select("entity", F.col("beside").alias("size"))
     # Mutual information log p(entity | term) / p(entity), as a share of the entity's information -log p(entity).
-    share = 1 - F.log(F.col("beside") / F.col("total")) / F.nullif(F.log(F.col("size") / documents), F.lit(0.0))
-    known = beside.where("term <> ''").join(entities, "entity").join(everywhere, "term").select("entity", "term", share.alias("share"))
-    initials = known.where(F.endswith("term", F.lit("."))).select("entity", F.col("term").alias("initial"), F.col("share").alias("initial_share"))
-    words = known.where(~F.endswith("term", F.lit(".")) & (F.col("share") >= LIMIT)).withColumn("initial", F.concat(F.left("term", F.lit(1)), F.lit(".")))
-    return words.join(initials, ["entity", "initial"]).select("entity", "term", F.when(F.col("initial_share") < LIMIT, F.col("initial")).otherwise("").alias("mask"))
-
-
-def _replaced(text: Column, pattern: Column, valid: Callable[[Column], Column], mask: Callable[[Column], Column]) -> Column:
-    """The text with every valid match replaced."""
-    swap = lambda gap, hit: F.concat(gap, F.when(hit.isNull(), "").when(valid(hit), mask(hit)).otherwise(hit))
-    # The text is named once: replacements are nested, and each would double the expression.
-    return let(text, lambda t: F.array_join(F.zip_with(F.split(t, pattern, -1), F.regexp_extract_all(t, pattern, F.lit(0)), swap), ""))
+    share = lambda both: 1 - F.log(both / F.col("total")) / F.nullif(F.log(F.col("size") / documents), F.lit(0.0))
+    initial = F.endswith("term", F.lit("."))
+    # A word too frequent to reveal the entity even if it came with all its documents need not be counted.
+    pairs = words.join(everywhere, "term").join(holders, "content").where(initial | (share(F.least("size", "total")) >= LIMIT))
+    pairs = pairs.groupBy("entity", "term", "place").agg(F.sum("copies").alias("n"), F.max("total").alias("total"), F.max("size").alias("size"))
+    pairs = pairs.groupBy("entity", "term").agg(F.sum("n").alias("both"), F.count(F.lit(1)).alias("places"), F.max("total").alias("total"), F.max("size").alias("size"))
+    known = pairs.select("entity", "term", "places", share(F.col("both")).alias("share"))
+    initials = known.where(initial).select("entity", F.col("term").alias("initial"), F.col("share").alias("initial_share"))
+    beside = mentions.groupBy("entity", "term").agg(F.count_distinct("place").alias("beside"))
+    found = known.where(~initial & (F.col("share") >= LIMIT)).join(beside, ["entity", "term"], "left").where(F.greatest("places", "beside") >= LEAST_PLACES)
+    found = found.withColumn("initial", _initial(F.col("term"))).join(initials, ["entity", "initial"])
+    return found.select("entity", "term", F.when(F.col("initial_share") < LIMIT, F.col("initial")).otherwise("").alias("mask"))
 
 
 def find_private(docs: DataFrame) -> DataFrame:
@@ -151,8 +194,10 @@ def find_private(docs: DataFrame) -> DataFrame:
     private = F.size("found") > 0
     found = written(found.select("doc_id", "found", F.when(private, F.md5("text")).alias("content"), F.when(private, F.col("text")).alias("text")), "identifiers")
 
-    mentions = _mentions(found)
-    masks = mentions.join(revealing_words(texts, mentions), ["entity", "term"]).groupBy("content", "term").agg(F.min("mask").alias("mask"))
+    mentions = written(_mentions(found), "mentions")
+    holders = written(_holders(mentions), "holders")
+    words = written(_text_words(found.join(holders, "content", "left_semi")), "words")
+    masks = words.join(revealing_words(texts, mentions, holders, words), "term").join(holders, ["content", "entity"]).groupBy("content", "term").agg(F.min("mask").alias("mask"))
     # Read back from files, whose size tells Spark whether it may be sent to all tasks.
     masks = written(masks.groupBy("content").agg(F.map_from_entries(F.collect_list(F.struct("term", "mask"))).alias("masks")), "masks")
 
@@ -161,9 +206,7 @@ def find_private(docs: DataFrame) -> DataFrame:
     span = lambda s, rank, kind: F.struct(s.start.alias("start"), rank.alias("rank"), kind.alias("kind"), s.end.alias("end"))
     known = F.transform("found", lambda s: span(s, s["rank"], s.kind))
     terms = F.transform(located(F.col("text"), F.col("pattern")), lambda s: span(s, F.lit(len(PATTERNS)), F.lit(TERM)))
-    clean = F.col("text")
-    for kind, expression in PATTERNS.items():
-        clean = _replaced(clean, F.lit(expression), lambda v: _valid(kind, v), lambda _: F.lit(f"[{kind}]"))
+    clean = _without_identifiers(F.col("text"), lambda kind: F.lit(f"[{kind}]"))
     masked = _replaced(F.col("clean"), F.col("pattern"), lambda _: F.lit(True), lambda v: F.coalesce(F.element_at("masks", F.lower(v)), F.lit("")))
     rows = rows.select("doc_id", F.array_sort(F.concat(known, F.coalesce(terms, F.array()))).alias("spans"), "masks", "pattern", clean.alias("clean"))
     rows = rows.select("doc_id", "spans", F.when(F.col("pattern").isNull(), F.col("clean")).otherwise(masked).alias("sanitised"))

@@ -109,6 +109,20 @@ def test_words_that_reveal_an_address_are_masked(spark):
             assert (row.sanitised is None) == (row.doc_id >= len(private) + len(copies))
 
 
+def test_words_far_from_an_address_are_masked(spark):
+    # All names and addresses are invented.
+    r = random.Random(6)
+    plain = ["".join(r.choices("aeioklmnst", k=5)) for _ in range(60)]
+    filler = lambda n: " ".join(r.choices(plain, k=n))
+    private = [f"{filler(9)} Quimby {filler(300)} q@clinic.example,Lumbry {filler(200)} Ostrey" for _ in range(6)]
+    notice = f"{filler(9)} Zebedee {filler(9)}"  # a copied passage is one place, in whatever text it stands
+    copied = [f"{filler(30)} {notice} {filler(30)} z@clinic.example {filler(20)}" for _ in range(6)]
+    docs = spark.createDataFrame(list(enumerate([*private, *copied, *(filler(40) for _ in range(300))])), "doc_id long, text string")
+    for row in privacy.find_private(docs).collect():
+        text = [*private, *copied, ""][min(row.doc_id, 12)]
+        assert [text[s.start : s.end] for s in row.spans if s.kind == "term"] == (["Quimby", "Lumbry", "Ostrey"] if row.doc_id < 6 else [])
+
+
 def plain_repair(rows):
     """Cheapest edits by trying every edit of every turn in every state, from the end; ties by ASCII order."""
     after = {"": {"s": "s", "u": "u"}, "s": {"u": "u"}, "u": {"a": "a"}, "a": {"u": "u"}}
